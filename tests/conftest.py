@@ -78,3 +78,13 @@ def duck_odd(odd):
 @pytest.fixture()
 def scratch():
     return tempfile.mkdtemp(prefix="run-", dir="/tmp")
+
+
+@pytest.fixture(scope="session")
+def sf01() -> str:
+    return os.path.join(data_root(), "sf0.1")
+
+
+@pytest.fixture(scope="session")
+def duck01(sf01):
+    return duck_for(sf01)
