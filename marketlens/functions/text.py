@@ -48,10 +48,15 @@ def strip_accents(col: Column) -> Column:
     return F.translate(col, src + drop, dst)
 
 
-def fold_key(col: Column | str) -> Column:
-    """Comparison key: trimmed, accents removed, case folded."""
+def strip_space(col: Column | str) -> Column:
+    """Remove outer white space (spaces, tabs, line breaks)."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.lower(strip_accents(F.trim(c)))
+    return F.regexp_replace(c, r"^\s+|\s+$", "")
+
+
+def fold_key(col: Column | str) -> Column:
+    """Comparison key: outer white space removed, accents removed, case folded."""
+    return F.lower(strip_accents(strip_space(col)))
 
 
 def norm_enum(col: Column | str) -> Column:
