@@ -116,3 +116,13 @@ def stream_payment_state(spark: SparkSession, root: str, target: str | None = No
 
     run_to_end(_start(flat, sink, checkpoint))
     return read_partitioned(spark, target, PAYMENT_STATE_SCHEMA).drop("bucket")
+
+
+PAYMENT_STATE_SQL = """
+WITH p AS (SELECT DISTINCT transaction_id, sale_id, transaction_amount, transaction_status, transaction_date FROM payments)
+SELECT sale_id, count(*) AS n_transactions,
+  CAST(coalesce(sum(transaction_amount) FILTER (WHERE lower(trim(transaction_status)) = 'completed'), 0) AS DECIMAL(38,2)) AS paid,
+  lower(trim(arg_max(transaction_status, (transaction_date IS NOT NULL, coalesce(transaction_date, TIMESTAMPTZ '1970-01-01'), transaction_id)))) AS last_status,
+  arg_max(transaction_date, (transaction_date IS NOT NULL, coalesce(transaction_date, TIMESTAMPTZ '1970-01-01'), transaction_id)) AS last_at
+FROM p GROUP BY sale_id
+"""
