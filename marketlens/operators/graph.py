@@ -17,6 +17,10 @@ from pyspark.sql import functions as F
 
 from marketlens.session import cut_lineage
 
+# Rounds between reliable checkpoints; rounds in between are persisted, so
+# a lost executor recomputes at most this many rounds.
+CHECKPOINT_EVERY = 4
+
 
 @dataclass
 class AncestorWalk:
@@ -42,22 +46,24 @@ def ancestor_walk(table: DataFrame, node: str = "category_id", parent: str = "pa
         F.lit(0).alias("distance"), F.array(F.col("_id")).alias("_met")))
     levels = [level.drop("_met")]
     cycle_parts = []
+    rounds = 0
     while True:
+        rounds += 1
         step = (level.join(edges, level["ancestor"] == edges["_child"])
                 .select("node", F.col("_parent").alias("ancestor"),
-                        (F.col("distance") + 1).alias("distance"), "_met",
-                        F.array_contains("_met", F.col("_parent")).alias("_seen")))
-        step = cut_lineage(step)
+                        (F.col("distance") + 1).alias("distance"),
+                        F.array_contains("_met", F.col("_parent")).alias("_seen"),
+                        F.array_append("_met", F.col("_parent")).alias("_met")))
+        if rounds % CHECKPOINT_EVERY == 0:
+            step = cut_lineage(step)
+        else:
+            step = step.persist()
         if step.isEmpty():
             break
         cycle_parts.append(step.where(F.col("_seen") & (F.col("ancestor") == F.col("node")))
-                           .select("node", F.col("_met").alias("cycle")))
-        level = cut_lineage(step.where(~F.col("_seen"))
-                            .select("node", "ancestor", "distance",
-                                    F.array_append("_met", F.col("ancestor")).alias("_met")))
+                           .select("node", F.slice("_met", 1, F.size("_met") - 1).alias("cycle")))
+        level = step.where(~F.col("_seen")).select("node", "ancestor", "distance", "_met")
         levels.append(level.drop("_met"))
-        if level.isEmpty():
-            break
 
     closure = levels[0]
     for part in levels[1:]:

@@ -22,7 +22,7 @@ from marketlens.operators.latest import latest_by
 from marketlens.plans.common import completed_sales, current_posts
 from marketlens.schema import SCHEMAS
 from marketlens.session import fresh_dir, list_names, path_exists, read_marker, write_marker
-from marketlens.sinks.storage import (read_partitioned, read_partitioned_or_empty, stage,
+from marketlens.sinks.storage import (read_partitioned, stage,
                                       swap_in_partitions, write_partitioned)
 from marketlens.sources.tables import read_table
 
@@ -193,12 +193,22 @@ def day_rows(current: DataFrame, day: dt.date, now: dt.datetime) -> DataFrame:
                           F.lit(now).cast("timestamp").alias("recorded_at"))
 
 
+def read_days(spark: SparkSession, table_path: str, days: list[dt.date]) -> DataFrame:
+    """The history rows of ``days``, read from those partition folders only:
+    the rest of the table is neither listed nor scanned."""
+    paths = [f"{table_path}/snapshot_date={d.isoformat()}" for d in days]
+    present = [p for p in paths if path_exists(spark, p)]
+    if not present:
+        return spark.createDataFrame([], HISTORY_SCHEMA)
+    return (spark.read.option("basePath", table_path).schema(HISTORY_SCHEMA).parquet(*present)
+            .select(*HISTORY_COLUMNS))
+
+
 def merged_partition(spark: SparkSession, table_path: str, current: DataFrame, days: list[dt.date],
                      now: dt.datetime) -> DataFrame:
     """The rows ``days`` must hold after the run: existing rows of listings that
     are not current stay; every current listing gets one new row per day."""
-    existing = read_partitioned_or_empty(spark, table_path, HISTORY_SCHEMA) \
-        .where(F.col("snapshot_date").isin([F.lit(d) for d in days]))
+    existing = read_days(spark, table_path, days)
     kept = existing.join(current.select("post_id"), "post_id", "left_anti")
     new = None
     for d in days:
