@@ -225,7 +225,7 @@ def snapshot_day(spark: SparkSession, posts: DataFrame, table_path: str, target_
     day = as_date(target_date) if target_date is not None else now.date()
     current = current_posts(posts, ["post_price", "post_status"])
     staging = fresh_dir(spark, "item-history-stage")
-    stage(merged_partition(spark, table_path, current, [day], now), staging, ["snapshot_date"])
+    stage(merged_partition(spark, table_path, current, [day], now), staging, ["snapshot_date"], ["post_id"])
     swap_in_partitions(spark, staging, table_path, HISTORY_SCHEMA, ["snapshot_date"])
     return day
 
@@ -268,7 +268,7 @@ def backfill_days(spark: SparkSession, posts: DataFrame, table_path: str, first,
     current = spark.read.parquet(frozen)
     staged = f"{state}/staged"
     if read_marker(spark, f"{state}/staged.done") is None:
-        stage(merged_partition(spark, table_path, current, days, now), staged, ["snapshot_date"])
+        stage(merged_partition(spark, table_path, current, days, now), staged, ["snapshot_date"], ["post_id"])
         write_marker(spark, f"{state}/staged.done", "ok")
     done = set(list_names(spark, f"{state}/done"))
     for d in days:

@@ -44,11 +44,15 @@ def read_partitioned_or_empty(spark: SparkSession, path: str, schema: T.StructTy
     return spark.createDataFrame([], schema)
 
 
-def stage(df: DataFrame, staging_path: str, partition_by: Sequence[str] = ()) -> None:
-    writer = df.write.mode("overwrite")
+def stage(df: DataFrame, staging_path: str, partition_by: Sequence[str] = (),
+          cluster_by: Sequence[str] = ()) -> None:
+    """Write ``df`` to a staging folder. Partitioned data is range-partitioned
+    on the partition and cluster columns first, so each partition value is
+    written by few tasks (few files) while a large value still spreads."""
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(staging_path)
+        write_partitioned(df, staging_path, partition_by, cluster_by)
+    else:
+        df.write.mode("overwrite").parquet(staging_path)
 
 
 def swap_in_partitions(spark: SparkSession, staging_path: str, table_path: str,

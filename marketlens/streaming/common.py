@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 
 from marketlens.schema import SCHEMAS
 from marketlens.session import fresh_dir, hadoop_fs, path_exists
-from marketlens.sinks.storage import read_partitioned, stage, swap_in_partitions
+from marketlens.sinks.storage import read_partitioned, stage, swap_in_partitions, write_partitioned
 from marketlens.sources.tables import table_path
 
 
@@ -54,18 +54,20 @@ def _merge(spark: SparkSession, batch: DataFrame, target: str, keys: Sequence[st
            partition_by: Sequence[str], schema: T.StructType) -> None:
     if batch.isEmpty():
         return
-    merged = batch
-    if path_exists(spark, target):
-        # Partitions the batch touches: a small table (at most one row per
-        # partition), so its broadcast is bounded; the semi join on partition
-        # columns lets dynamic partition pruning skip every other partition.
-        touched = batch.select(*partition_by).distinct()
-        existing = read_partitioned(spark, target, schema) \
-            .join(F.broadcast(touched), list(partition_by), "left_semi")
-        kept = existing.join(batch.select(*keys), list(keys), "left_anti")
-        merged = kept.unionByName(batch)
+    if not path_exists(spark, target):
+        # first batch: nothing to merge with and nothing read from the target
+        write_partitioned(batch, target, partition_by, keys)
+        return
+    # Partitions the batch touches: a small table (at most one row per
+    # partition), so its broadcast is bounded; the semi join on partition
+    # columns lets dynamic partition pruning skip every other partition.
+    touched = batch.select(*partition_by).distinct()
+    existing = read_partitioned(spark, target, schema) \
+        .join(F.broadcast(touched), list(partition_by), "left_semi")
+    kept = existing.join(batch.select(*keys), list(keys), "left_anti")
+    merged = kept.unionByName(batch)
     staging = fresh_dir(spark, "upsert-stage")
-    stage(merged, staging, partition_by)
+    stage(merged, staging, partition_by, keys)
     swap_in_partitions(spark, staging, target, schema, partition_by)
 
 
