@@ -13,6 +13,7 @@ from marketlens.functions.dates import as_timestamp, utc_now
 from marketlens.functions.money import exact_total, fits_money
 from marketlens.functions.text import norm_enum
 from marketlens.operators.latest import latest_by
+from marketlens.operators.merge import merge_by_key
 from marketlens.operators.ranking import global_row_number
 from marketlens.plans import quality
 from marketlens.plans.hierarchy import paths_of
@@ -109,27 +110,11 @@ VALUE_COLUMNS = ["product_id", "seller_id", "post_price", "post_status"]
 
 
 def merged_listings(current: DataFrame, batch: DataFrame, now: dt.datetime) -> DataFrame:
-    """Insert new listings, overwrite changed ones and keep the rest; updated_at
-    moves to ``now`` only when a value really changed (null equals null)."""
-    c = current.select(*[F.col(x).alias(f"c_{x}") for x in LISTING_COLUMNS])
-    b = batch.select(*[F.col(x).alias(f"b_{x}") for x in LISTING_COLUMNS])
-    j = c.join(b, c["c_post_id"] == b["b_post_id"], "full")
-    in_c, in_b = F.col("c_post_id").isNotNull(), F.col("b_post_id").isNotNull()
-    changed = None
-    for x in VALUE_COLUMNS:
-        diff = ~F.col(f"c_{x}").eqNullSafe(F.col(f"b_{x}"))
-        changed = diff if changed is None else changed | diff
-    stamp = F.lit(now).cast("timestamp")
-    out = []
-    for x in LISTING_COLUMNS:
-        if x in VALUE_COLUMNS or x == "post_id":
-            out.append(F.when(in_b, F.col(f"b_{x}")).otherwise(F.col(f"c_{x}")).alias(x))
-        elif x == "created_at":
-            out.append(F.when(in_c, F.col("c_created_at")).otherwise(F.col("b_created_at")).alias(x))
-        else:
-            out.append(F.when(in_b & ~in_c, stamp).when(in_b & in_c & changed, stamp)
-                       .otherwise(F.col("c_updated_at")).alias(x))
-    return j.select(*out)
+    """Insert new listings, overwrite changed ones and keep the rest; a listing
+    keeps its created_at, and updated_at moves to ``now`` only when one of its
+    values really changed (null equals null)."""
+    return merge_by_key(current.select(*LISTING_COLUMNS), batch.select(*LISTING_COLUMNS), ["post_id"],
+                        VALUE_COLUMNS, stamp_column="updated_at", now=now)
 
 
 def upsert_listings(spark: SparkSession, table_path: str, batch: DataFrame, now=None) -> None:

@@ -69,3 +69,12 @@ def replace_table(spark: SparkSession, df: DataFrame, table_path: str, staging_p
     stage first, then copy the staged rows over the table."""
     stage(df, staging_path)
     spark.read.schema(schema).parquet(staging_path).write.mode("overwrite").parquet(table_path)
+
+
+def insert_select(df: DataFrame, table_path: str, columns: Sequence[str],
+                  partition_by: Sequence[str] = ()) -> None:
+    """Append a query result into the named columns of a table."""
+    writer = df.select(*columns).write.mode("append")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(table_path)
