@@ -9,7 +9,7 @@ decimal mark; dates are dd/MM/yyyy and only their year is kept.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 REGIONAL_ACCESS = "regional_access.csv"
@@ -55,24 +55,53 @@ def year_field(i: int) -> Column:
     return F.year(F.try_to_date(_stripped(i), "dd/MM/yyyy"))
 
 
+# Typed fields of each file by position: (column, kind, 1-based field, type).
+FIELDS = {
+    REGIONAL_ACCESS: [("locality", "text", 1, None), ("yr", "year", 2, None), ("accesses", "number", 3, "bigint"),
+                      ("population", "number", 4, "bigint"), ("ratio", "number", 5, "decimal(9,4)")],
+    DEVELOPMENT_SERIES: [("yr", "year", 1, None), ("indicator", "text", 2, None), ("geo", "text", 3, None),
+                         ("value", "number", 4, "decimal(20,9)")],
+    DIGITAL_INDICATORS: [("indicator", "text", 1, None), ("geo", "text", 2, None), ("yr", "number", 3, "int"),
+                         ("value", "number", 4, "decimal(20,9)"), ("unit", "text", 5, None)],
+}
+
+
+def typed_fields(file_name: str) -> list[Column]:
+    out = []
+    for name, kind, i, dtype in FIELDS[file_name]:
+        if kind == "text":
+            out.append(text_field(i).alias(name))
+        elif kind == "year":
+            out.append(year_field(i).cast("int").alias(name))
+        else:
+            out.append(number_field(i, dtype).alias(name))
+    return out
+
+
 def parse_regional_access(lines: DataFrame) -> DataFrame:
-    return data_lines(lines, REGIONAL_ACCESS).select(
-        "line_no", text_field(1).alias("locality"), year_field(2).cast("int").alias("yr"),
-        number_field(3, "bigint").alias("accesses"), number_field(4, "bigint").alias("population"),
-        number_field(5, "decimal(9,4)").alias("ratio"))
+    return data_lines(lines, REGIONAL_ACCESS).select("line_no", *typed_fields(REGIONAL_ACCESS))
 
 
 def parse_development_series(lines: DataFrame) -> DataFrame:
-    return data_lines(lines, DEVELOPMENT_SERIES).select(
-        "line_no", year_field(1).cast("int").alias("yr"), text_field(2).alias("indicator"),
-        text_field(3).alias("geo"), number_field(4, "decimal(20,9)").alias("value"))
+    return data_lines(lines, DEVELOPMENT_SERIES).select("line_no", *typed_fields(DEVELOPMENT_SERIES))
 
 
 def parse_digital_indicators(lines: DataFrame) -> DataFrame:
-    return data_lines(lines, DIGITAL_INDICATORS).select(
-        "line_no", text_field(1).alias("indicator"), text_field(2).alias("geo"),
-        number_field(3, "int").alias("yr"), number_field(4, "decimal(20,9)").alias("value"),
-        text_field(5).alias("unit"))
+    return data_lines(lines, DIGITAL_INDICATORS).select("line_no", *typed_fields(DIGITAL_INDICATORS))
+
+
+def read_indicator_file(spark: SparkSession, path: str, file_name: str) -> DataFrame:
+    """Read one indicator file straight from CSV (';', header, no quoting),
+    binding fields by position, with the same typed columns as the line parsers
+    (without line numbers). Spark's CSV reader drops the byte-order mark and
+    handles CRLF line ends."""
+    width = max(i for _, _, i, _ in FIELDS[file_name])
+    raw = (spark.read.option("sep", ";").option("header", True).option("quote", "\u0000")
+           .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+           .option("mode", "PERMISSIVE")
+           .schema(", ".join(f"_c{i} string" for i in range(1, width + 1))).csv(path))
+    fields = F.array(*[F.coalesce(F.col(f"_c{i}"), F.lit("")) for i in range(1, width + 1)])
+    return raw.select(fields.alias("_f")).select(*typed_fields(file_name))
 
 
 PARSERS = {

@@ -34,3 +34,21 @@ def test_yearly_change_skips_conflicting_keys(spark, sf001):
             assert r.change is None
         else:
             assert r.change == r.value - r.previous_value
+
+
+def test_csv_file_reader_matches_line_parser(spark, sf001, scratch):
+    import os
+
+    from marketlens.sources.indicators import INDICATOR_FILES, PARSERS, read_indicator_file
+    from marketlens.sources.tables import read_table
+    from tests.compare import norm_rows, spark_rows
+
+    lines = read_table(spark, sf001, "indicator_lines")
+    for name in INDICATOR_FILES:
+        rows = sorted((r.line_no, r.line) for r in lines.where(lines.file_name == name).collect())
+        path = os.path.join(scratch, name)
+        with open(path, "w", encoding="utf-8", newline="") as out:
+            out.write("\r\n".join(text for _, text in rows))
+        from_file = read_indicator_file(spark, "file://" + path, name)
+        from_lines = PARSERS[name](lines).drop("line_no")
+        assert norm_rows(spark_rows(from_file)) == norm_rows(spark_rows(from_lines))
