@@ -433,3 +433,44 @@ CATALOG_RUN_DIFF_SQL = _jb(CATALOG_RUN_DIFF_SQL)
 RESPONSE_REJECTIONS_SQL = _jb(RESPONSE_REJECTIONS_SQL)
 CATALOG_PRICE_HISTORY_SQL = _jb(CATALOG_PRICE_HISTORY_SQL)
 CATALOG_DISCOUNTS_SQL = _jb(CATALOG_DISCOUNTS_SQL)
+
+
+_EXPORT_SQL = _PAGES_SQL + f""",
+v AS (SELECT run_stamp, item_id, arg_max(body, (fetched_at, response_id)) AS body
+      FROM api_responses WHERE endpoint = 'item' AND ({_REASON_SQL}) IS NULL GROUP BY 1, 2),
+dh AS (SELECT DISTINCT run_stamp, term, item_id FROM hits),
+export AS (SELECT DISTINCT dh.run_stamp, dh.term, json_extract_string(v.body, '$.id') AS id,
+                  json_extract_string(v.body, '$.seller.id') AS seller
+           FROM dh JOIN v ON v.run_stamp = dh.run_stamp AND v.item_id = dh.item_id)
+"""
+
+CATALOG_COLLECTION_SUMMARY_SQL = "WITH " + _EXPORT_SQL + f""",
+rej AS (SELECT * FROM (SELECT run_stamp, endpoint, term, item_id, {_REASON_SQL} AS reason FROM api_responses)
+        WHERE reason IS NOT NULL),
+terms AS (SELECT DISTINCT run_stamp, term FROM api_responses WHERE endpoint = 'search'),
+items AS (SELECT run_stamp, term, count(*) AS n FROM export GROUP BY 1, 2),
+se AS (SELECT run_stamp, term, count(*) AS n FROM rej WHERE endpoint = 'search' GROUP BY 1, 2),
+ie AS (SELECT dh.run_stamp, dh.term, count(*) AS n FROM rej r
+       JOIN dh ON r.endpoint = 'item' AND r.run_stamp = dh.run_stamp AND r.item_id = dh.item_id GROUP BY 1, 2),
+pt AS (SELECT t.run_stamp, t.term, coalesce(items.n, 0) AS n_items, coalesce(se.n, 0) + coalesce(ie.n, 0) AS n_errors
+       FROM terms t LEFT JOIN items ON items.run_stamp = t.run_stamp AND items.term = t.term
+       LEFT JOIN se ON se.run_stamp = t.run_stamp AND se.term = t.term
+       LEFT JOIN ie ON ie.run_stamp = t.run_stamp AND ie.term = t.term),
+rr AS (SELECT run_stamp, count(*) AS n FROM rej GROUP BY 1)
+SELECT run_stamp, term, n_items, n_errors, n_items > 0 AS processed FROM pt
+UNION ALL
+SELECT pt.run_stamp, NULL, sum(n_items), coalesce(max(rr.n), 0), bool_or(n_items > 0)
+FROM pt LEFT JOIN rr ON rr.run_stamp = pt.run_stamp GROUP BY pt.run_stamp
+"""
+
+CATALOG_SELLER_CONCENTRATION_SQL = "WITH " + _EXPORT_SQL + """,
+per AS (SELECT run_stamp, term, seller, count(*) AS k FROM export WHERE seller IS NOT NULL GROUP BY 1, 2, 3),
+tot AS (SELECT run_stamp, term, count(*) AS n_items FROM export GROUP BY 1, 2)
+SELECT tot.run_stamp, tot.term, n_items, count(per.seller) AS n_sellers,
+       coalesce(max(per.k)::DOUBLE / n_items, 0.0) AS top_share
+FROM tot LEFT JOIN per ON per.run_stamp = tot.run_stamp AND per.term = tot.term
+GROUP BY tot.run_stamp, tot.term, n_items
+"""
+
+CATALOG_COLLECTION_SUMMARY_SQL = _jb(CATALOG_COLLECTION_SUMMARY_SQL)
+CATALOG_SELLER_CONCENTRATION_SQL = _jb(CATALOG_SELLER_CONCENTRATION_SQL)

@@ -191,3 +191,8 @@ SELECT mes, posicao, vendedor_id, total_vendido FROM (
   SELECT mes, row_number() OVER (PARTITION BY mes ORDER BY total DESC, seller_id) AS posicao,
          seller_id AS vendedor_id, total AS total_vendido FROM agg) WHERE posicao <= 5
 """
+
+CATEGORY_CYCLES_SQL = f"""WITH {_WALK_SQL}
+SELECT w.node AS category_id, list_min(w.met) AS cycle_id, CAST(len(w.met) AS INTEGER) AS cycle_length
+FROM walk w JOIN categories c ON c.category_id = w.ancestor WHERE c.parent_id = w.node
+"""

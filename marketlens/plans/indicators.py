@@ -161,3 +161,43 @@ c AS (SELECT *, CASE WHEN population <> 0 THEN
              // (2 * abs(population))::HUGEINT) / 10000 AS DECIMAL(10,4)) END AS computed_ratio FROM r)
 SELECT line_no, locality, yr, computed_ratio, ratio AS stated_ratio, computed_ratio = ratio AS matches FROM c
 """
+
+_PARSED_SQL = f"""
+ra AS ({REGIONAL_ACCESS_SCAN_SQL}),
+ds AS ({DEVELOPMENT_SERIES_SCAN_SQL}),
+di AS ({DIGITAL_INDICATORS_SCAN_SQL}),
+keyed AS (
+  SELECT 'regional_access.csv' AS file_name,
+         coalesce(locality, '') || '|' || coalesce(CAST(yr AS VARCHAR), '') AS natural_key,
+         struct_pack(locality, yr, accesses, population, ratio) AS r FROM ra
+  UNION ALL
+  SELECT 'development_series.csv', coalesce(indicator, '') || '|' || coalesce(geo, '') || '|' || coalesce(CAST(yr AS VARCHAR), ''),
+         struct_pack(yr, indicator, geo, value, unit := NULL::VARCHAR) FROM ds
+  UNION ALL
+  SELECT 'digital_indicators.csv', coalesce(indicator, '') || '|' || coalesce(geo, '') || '|' || coalesce(CAST(yr AS VARCHAR), ''),
+         struct_pack(yr, indicator, geo, value, unit) FROM di)
+"""
+
+INDICATOR_KEY_CONFLICTS_SQL = f"""WITH {_PARSED_SQL.replace("struct_pack(locality, yr, accesses, population, ratio)", "CAST(struct_pack(locality, yr, accesses, population, ratio) AS VARCHAR)").replace("struct_pack(yr, indicator, geo, value, unit := NULL::VARCHAR)", "CAST(struct_pack(yr, indicator, geo, value) AS VARCHAR)").replace("struct_pack(yr, indicator, geo, value, unit)", "CAST(struct_pack(yr, indicator, geo, value, unit) AS VARCHAR)")}
+SELECT file_name, natural_key, count(*) AS n_lines, count(DISTINCT r) AS n_distinct
+FROM keyed GROUP BY 1, 2 HAVING count(*) > 1
+"""
+
+INDICATOR_LOAD_SQL = f"""WITH {_PARSED_SQL.replace("struct_pack(locality, yr, accesses, population, ratio)", "CAST(struct_pack(locality, yr, accesses, population, ratio) AS VARCHAR)").replace("struct_pack(yr, indicator, geo, value, unit := NULL::VARCHAR)", "CAST(struct_pack(yr, indicator, geo, value) AS VARCHAR)").replace("struct_pack(yr, indicator, geo, value, unit)", "CAST(struct_pack(yr, indicator, geo, value, unit) AS VARCHAR)")},
+files AS (SELECT * FROM (VALUES ('regional_access.csv'), ('development_series.csv'), ('digital_indicators.csv')) f(file_name)),
+lines AS (SELECT file_name, count(*) AS n_lines FROM indicator_lines WHERE line_no > 1 GROUP BY 1),
+per_key AS (SELECT file_name, natural_key, count(DISTINCT r) AS d FROM keyed GROUP BY 1, 2),
+stats AS (SELECT file_name, sum(d) AS n_rows, count(*) FILTER (WHERE d > 1) AS n_conflicts FROM per_key GROUP BY 1)
+SELECT f.file_name, coalesce(l.n_lines, 0) AS n_lines, coalesce(s.n_rows, 0) AS n_rows, coalesce(s.n_conflicts, 0) AS n_conflicts
+FROM files f LEFT JOIN lines l USING (file_name) LEFT JOIN stats s USING (file_name)
+"""
+
+INDICATOR_YEARLY_CHANGE_SQL = f"""WITH ds AS ({DEVELOPMENT_SERIES_SCAN_SQL}), di AS ({DIGITAL_INDICATORS_SCAN_SQL}),
+s AS (SELECT 'development_series.csv' AS file_name, indicator, geo, yr, value FROM ds
+      UNION ALL SELECT 'digital_indicators.csv', indicator, geo, yr, value FROM di),
+c AS (SELECT file_name, indicator, geo, yr, min(value) AS value FROM s
+      WHERE indicator IS NOT NULL AND geo IS NOT NULL AND yr IS NOT NULL AND value IS NOT NULL
+      GROUP BY 1, 2, 3, 4 HAVING count(DISTINCT value) = 1)
+SELECT a.file_name, a.indicator, a.geo, a.yr, a.value, b.value AS previous_value, a.value - b.value AS change
+FROM c a LEFT JOIN c b ON b.file_name = a.file_name AND b.indicator = a.indicator AND b.geo = a.geo AND b.yr = a.yr - 1
+"""

@@ -321,3 +321,17 @@ SELECT carrier_id, year(shipping_date) AS yr, month(shipping_date) AS mes, count
            AND estimated_delivery IS NOT NULL THEN (actual_delivery - estimated_delivery)::DOUBLE END) AS avg_delay_days
 FROM shipments WHERE shipping_date IS NOT NULL GROUP BY 1, 2, 3
 """
+
+
+BIRTHDAY_SELLERS_SQL = """
+WITH m AS (SELECT DISTINCT customer_id, first_name, last_name, birth_date, customer_email FROM members
+           WHERE coalesce(is_seller, false) AND month(birth_date) = month(current_date)
+             AND day(birth_date) = day(current_date)),
+sales AS (SELECT DISTINCT sale_id, post_id FROM purchases
+          WHERE lower(trim(sale_status)) = 'completed' AND sale_date BETWEEN DATE '2020-01-01' AND DATE '2020-01-31'
+            AND quantity > 0 AND unit_price > 0 AND quantity * unit_price <= 99999999.99),
+lp AS (SELECT post_id, arg_max(seller_id, updated_at) AS seller_id FROM posts GROUP BY post_id),
+n AS (SELECT seller_id, count(*) AS n FROM sales JOIN lp USING (post_id) GROUP BY 1)
+SELECT customer_id, first_name, last_name, birth_date, customer_email
+FROM m LEFT JOIN n ON n.seller_id = m.customer_id WHERE coalesce(n.n, 0) > 1500
+"""
