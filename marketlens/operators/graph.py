@@ -5,7 +5,8 @@ is one join of the walks still open against the edge table; the rounds stop
 when no walk is open, so their number is the depth of the deepest chain, not
 the size of the table. Each walk carries the nodes it has met, which ends it on
 a cycle; a walk that comes back to its own start node proves that node lies
-on a cycle. Every round is checkpointed so the plan stays flat.
+on a cycle. Rounds are persisted and checkpointed every few rounds so the
+plan stays flat and a lost executor recomputes little.
 """
 
 from __future__ import annotations

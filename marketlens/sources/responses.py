@@ -43,13 +43,12 @@ def search_hits(responses: DataFrame) -> DataFrame:
     """One row per result element with a non-empty string id on a successful
     search page: response_id, run_stamp, term, page_offset, position, item_id.
     Positions count every element, with or without a usable id."""
-    pages = responses.where(
-        (F.col("endpoint") == "search") & (F.col("status") == 200)
-        & is_object(parse_doc("body"), F.col("body")))
+    pages = (responses.where((F.col("endpoint") == "search") & (F.col("status") == 200))
+             .select("response_id", "run_stamp", "term", "page_offset", "body", parse_doc("body").alias("_doc"))
+             .where(is_object(F.col("_doc"), F.col("body"))))
     elems = pages.select(
         "response_id", "run_stamp", "term", "page_offset",
-        F.posexplode(F.try_variant_get(parse_doc("body"), "$.results", "array<variant>"))
-        .alias("_pos", "_elem"))
+        F.posexplode(F.try_variant_get("_doc", "$.results", "array<variant>")).alias("_pos", "_elem"))
     return elems.select(
         "response_id", "run_stamp", "term", "page_offset",
         (F.col("_pos") + 1).cast("int").alias("position"),
