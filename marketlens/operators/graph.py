@@ -5,8 +5,8 @@ is one join of the walks still open against the edge table; the rounds stop
 when no walk is open, so their number is the depth of the deepest chain, not
 the size of the table. Each walk carries the nodes it has met, which ends it on
 a cycle; a walk that comes back to its own start node proves that node lies
-on a cycle. Rounds are persisted and checkpointed every few rounds so the
-plan stays flat and a lost executor recomputes little.
+on a cycle. Every round is checkpointed to the shared checkpoint folder, so
+the plan stays flat and a lost executor recomputes at most one round.
 """
 
 from __future__ import annotations
@@ -18,9 +18,6 @@ from pyspark.sql import functions as F
 
 from marketlens.session import cut_lineage
 
-# Rounds between reliable checkpoints; rounds in between are persisted, so
-# a lost executor recomputes at most this many rounds.
-CHECKPOINT_EVERY = 4
 
 
 @dataclass
@@ -47,18 +44,13 @@ def ancestor_walk(table: DataFrame, node: str = "category_id", parent: str = "pa
         F.lit(0).alias("distance"), F.array(F.col("_id")).alias("_met")))
     levels = [level.drop("_met")]
     cycle_parts = []
-    rounds = 0
     while True:
-        rounds += 1
         step = (level.join(edges, level["ancestor"] == edges["_child"])
                 .select("node", F.col("_parent").alias("ancestor"),
                         (F.col("distance") + 1).alias("distance"),
                         F.array_contains("_met", F.col("_parent")).alias("_seen"),
                         F.array_append("_met", F.col("_parent")).alias("_met")))
-        if rounds % CHECKPOINT_EVERY == 0:
-            step = cut_lineage(step)
-        else:
-            step = step.persist()
+        step = cut_lineage(step)
         if step.isEmpty():
             break
         cycle_parts.append(step.where(F.col("_seen") & (F.col("ancestor") == F.col("node")))
