@@ -474,3 +474,31 @@ GROUP BY tot.run_stamp, tot.term, n_items
 
 CATALOG_COLLECTION_SUMMARY_SQL = _jb(CATALOG_COLLECTION_SUMMARY_SQL)
 CATALOG_SELLER_CONCENTRATION_SQL = _jb(CATALOG_SELLER_CONCENTRATION_SQL)
+
+
+def catalog_csv_export(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Write each collector run's export as a spreadsheet-friendly CSV file
+    under ``<out_root>/<run_stamp>_output`` (runs without items write nothing)
+    and return the written rows read back, with the run they belong to."""
+    from marketlens.session import fresh_dir
+    from marketlens.sinks.export import export_run
+
+    out_root = out_root or fresh_dir(spark, "catalog-export")
+    export = item_catalog_export(spark, root)
+    fields = [c for c in export.columns if c != "run_stamp"]
+    runs = [r[0] for r in export.select("run_stamp").distinct().orderBy("run_stamp").collect()]
+    written = []
+    for run in runs:
+        path = export_run(export.where(F.col("run_stamp") == run).select(*[F.col(f"`{c}`") for c in fields]),
+                          out_root, run)
+        if path is not None:
+            written.append((run, path))
+    schema = ", ".join(f"`{c}` string" for c in fields)
+    frames = [spark.read.option("header", True).option("escape", '"').option("encoding", "UTF-8")
+              .schema(schema).csv(path).withColumn("run_stamp", F.lit(run)) for run, path in written]
+    if not frames:
+        return spark.createDataFrame([], f"run_stamp string, {schema}")
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out.select("run_stamp", *[F.col(f"`{c}`") for c in fields])

@@ -50,3 +50,13 @@ def test_empty_run_writes_nothing(spark, scratch):
     df = spark.createDataFrame([], "id string")
     assert export_run(df, "file://" + scratch, "20210101000000") is None
     assert not os.path.exists(os.path.join(scratch, "20210101000000_output"))
+
+
+def test_catalog_csv_export_round_trip(spark, sf01, scratch):
+    out = "file://" + scratch + "/export"
+    back = catalog.catalog_csv_export(spark, sf01, out)
+    export = catalog.item_catalog_export(spark, sf01)
+    as_text = export.select(*[export[f"`{c}`"].cast("string").alias(c) for c in export.columns])
+    assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, as_text.collect()), key=repr)
+    runs = sorted(r.run_stamp for r in export.select("run_stamp").distinct().collect())
+    assert sorted(os.listdir(scratch + "/export")) == [f"{r}_output" for r in runs]
