@@ -31,9 +31,12 @@ def connected_components(pairs: DataFrame, entity: str = "entity", key: str = "k
     for _ in range(max_rounds):
         key_label = links.join(labels, "e").groupBy("k").agg(F.min("label").alias("kl"))
         proposed = links.join(key_label, "k").groupBy("e").agg(F.min("kl").alias("nl"))
-        updated = cut_lineage(labels.join(proposed, "e", "left")
-                              .select("e", F.least("label", F.coalesce("nl", "label")).alias("label"),
-                                      (F.coalesce("nl", "label") < F.col("label")).alias("_changed")))
+        stepped = labels.join(proposed, "e", "left") \
+            .select("e", "label", F.least("label", F.coalesce("nl", "label")).alias("_l1"))
+        jumped = stepped.join(stepped.select(F.col("e").alias("_l1"), F.col("_l1").alias("_l2")), "_l1", "left")
+        updated = cut_lineage(jumped.select(
+            "e", F.least("_l1", F.coalesce("_l2", "_l1")).alias("label_new"), "label")
+            .select("e", F.col("label_new").alias("label"), (F.col("label_new") < F.col("label")).alias("_changed")))
         labels = updated.select("e", "label")
         if updated.where("_changed").isEmpty():
             break

@@ -114,3 +114,13 @@ def test_member_clusters_chain_through_links(spark):
     df = spark.createDataFrame(rows, "customer_id long, customer_email string, customer_phone string")
     got = {r.customer_id: (r.cluster_id, r.cluster_size) for r in members.duplicate_clusters_of(df).collect()}
     assert got == {1: (1, 3), 2: (1, 3), 3: (1, 3)}
+
+
+def test_long_chain_converges(spark):
+    from marketlens.operators.components import connected_components
+
+    # made-up chain 1-2-3-...-60 through shared keys, plus a separate pair
+    pairs = [(i, f"k{i}") for i in range(1, 61)] + [(i + 1, f"k{i}") for i in range(1, 60)] + [(100, "z"), (101, "z")]
+    df = spark.createDataFrame(pairs, "entity long, key string")
+    got = {r.entity: r.component for r in connected_components(df).collect()}
+    assert got == {**{i: 1 for i in range(1, 61)}, 100: 100, 101: 100}
