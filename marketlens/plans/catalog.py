@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.json import has_key, is_number, is_object, parse_doc
 from marketlens.functions.money import round_half_away
+from marketlens.session import cut_lineage
 from marketlens.sources.responses import classified, read_responses, search_hits, valid_items
 from marketlens.sources.tables import read_table
 
@@ -288,7 +289,8 @@ def catalog_discounts(spark: SparkSession, root: str) -> DataFrame:
 def item_field_discovery(spark: SparkSession, root: str) -> DataFrame:
     """Dotted field paths of the item documents, with how many documents hold
     each and how many hold JSON null there. Objects are entered one level per
-    round until no level has objects left; arrays are leaves."""
+    round until no level has objects left; arrays are leaves. Each level is
+    checkpointed, so the documents are parsed once whatever their depth."""
     rows = _responses(spark, root)
     docs = rows.where((F.col("endpoint") == "item") & (F.col("status") == 200)) \
         .select("response_id", parse_doc("body").alias("doc"), "body") \
@@ -299,8 +301,8 @@ def item_field_discovery(spark: SparkSession, root: str) -> DataFrame:
     while True:
         kv = level.select("response_id", "prefix",
                           F.explode(F.try_variant_get("node", "$", "map<string,variant>")).alias("k", "v"))
-        kv = kv.select("response_id", F.concat("prefix", "k").alias("path"), "v",
-                       F.try_variant_get("v", "$", "map<string,variant>").isNotNull().alias("_obj"))
+        kv = cut_lineage(kv.select("response_id", F.concat("prefix", "k").alias("path"), "v",
+                                   F.try_variant_get("v", "$", "map<string,variant>").isNotNull().alias("_obj")))
         leaves = kv.where(~F.col("_obj")).select("response_id", "path", F.is_variant_null("v").alias("_null"))
         found.append(leaves)
         level = kv.where(F.col("_obj")).select("response_id", F.concat("path", F.lit(".")).alias("prefix"),

@@ -13,9 +13,8 @@ from pyspark.sql import functions as F
 from marketlens.functions.money import round_half_away
 from marketlens.session import fresh_dir
 from marketlens.sources.indicators import (DEVELOPMENT_SERIES, DIGITAL_INDICATORS, INDICATOR_FILES,
-                                           NATURAL_KEYS, PARSERS, REGIONAL_ACCESS, data_lines,
-                                           parse_development_series, parse_digital_indicators,
-                                           parse_regional_access)
+                                           NATURAL_KEYS, PARSERS, parse_development_series,
+                                           parse_digital_indicators, parse_regional_access)
 from marketlens.sources.tables import read_table
 
 
