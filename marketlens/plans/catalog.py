@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.json import has_key, is_number, is_object, parse_doc
 from marketlens.functions.money import round_half_away
-from marketlens.session import cut_lineage
+from marketlens.session import cut_lineage, fresh_dir
+from marketlens.sinks.export import export_run
 from marketlens.sources.responses import classified, read_responses, search_hits, valid_items
 from marketlens.sources.tables import read_table
 
@@ -482,9 +483,6 @@ def catalog_csv_export(spark: SparkSession, root: str, out_root: str | None = No
     """Write each collector run's export as a spreadsheet-friendly CSV file
     under ``<out_root>/<run_stamp>_output`` (runs without items write nothing)
     and return the written rows read back, with the run they belong to."""
-    from marketlens.session import fresh_dir
-    from marketlens.sinks.export import export_run
-
     out_root = out_root or fresh_dir(spark, "catalog-export")
     export = item_catalog_export(spark, root)
     fields = [c for c in export.columns if c != "run_stamp"]

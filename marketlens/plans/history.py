@@ -210,11 +210,12 @@ def merged_partition(spark: SparkSession, table_path: str, current: DataFrame, d
     are not current stay; every current listing gets one new row per day."""
     existing = read_days(spark, table_path, days)
     kept = existing.join(current.select("post_id"), "post_id", "left_anti")
-    new = None
-    for d in days:
-        part = day_rows(current, d, now)
-        new = part if new is None else new.unionByName(part)
-    return kept.unionByName(new).select(*HISTORY_COLUMNS)
+    # one new row per current listing and day, generated by exploding the
+    # (bounded) list of days on each listing row, not by a join
+    new = current.select(
+        "post_id", F.explode(F.array(*[F.lit(d) for d in days])).alias("snapshot_date"), "post_price",
+        "post_status", F.lit(now).cast("timestamp").alias("recorded_at"))
+    return kept.unionByName(new.select(*HISTORY_COLUMNS)).select(*HISTORY_COLUMNS)
 
 
 def snapshot_day(spark: SparkSession, posts: DataFrame, table_path: str, target_date=None,
