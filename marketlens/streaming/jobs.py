@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from marketlens.functions.money import exact_total, fits_money
 from marketlens.functions.text import norm_enum
 from marketlens.plans.common import current_posts
-from marketlens.session import fresh_dir
+from marketlens.session import cut_lineage, fresh_dir
 from marketlens.sinks.storage import read_partitioned
 from marketlens.sources.tables import read_table
 from marketlens.streaming.common import run_to_end, stream_table, upsert_batch
@@ -51,7 +51,9 @@ def stream_seller_revenue(spark: SparkSession, root: str, target: str | None = N
     as a stream. A sale_id seen before is ignored; late sales still count."""
     target = target or fresh_dir(spark, "seller-revenue")
     checkpoint = checkpoint or f"{target}_checkpoint"
-    listings = current_posts(read_table(spark, root, "posts"), ["seller_id"])
+    # posts is read whole once; the current listings are checkpointed so that
+    # no micro-batch recomputes them from the version feed
+    listings = cut_lineage(current_posts(read_table(spark, root, "posts"), ["seller_id"]))
     revenue = exact_total("quantity", "unit_price")
     sales = (stream_table(spark, root, "purchases", max_files_per_trigger)
              .where((norm_enum("sale_status") == "completed") & F.col("sale_date").isNotNull()
