@@ -4,7 +4,10 @@ import datetime as dt
 import json
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
 from marketlens.plans import catalog, indicators, sales
+from marketlens.sources.tables import read_table
 from tests.tables import write_tables
 
 D = dt.date
@@ -136,3 +139,46 @@ def test_access_ratio_edges(spark, scratch):
            for r in indicators.access_ratio(spark, root).collect()}
     assert got == {2: (Decimal("1.0500"), Decimal("1.0500"), True), 3: (None, None, None),
                    4: (Decimal("0.3333"), Decimal("0.3333"), True), 5: (Decimal("0.6667"), Decimal("0.6666"), False)}
+
+
+def test_snapshot_rerun_and_missing_listing(spark, scratch):
+    from marketlens.plans import history
+    from marketlens.session import fresh_dir
+    from marketlens.sinks.storage import read_partitioned
+    from tests.tables import write_tables
+
+    root = write_tables(spark, "file://" + scratch, {"item_history": [
+        {"post_id": 9, "snapshot_date": "2021-05-01", "post_price": "1.00", "post_status": "active",
+         "recorded_at": "2021-05-01 10:00:00"}]})
+    table = history.import_history(spark, root)
+    first = spark.createDataFrame([(1, 1, 1, "10.00", "active"), (2, 1, 1, "20.00", "active")],
+                                  "post_id long, product_id long, seller_id long, post_price string, post_status string")
+    first = first.withColumn("post_price", first.post_price.cast("decimal(10,2)")) \
+        .withColumn("created_at", F.lit(dt.datetime(2021, 1, 1))).withColumn("updated_at", F.lit(dt.datetime(2021, 1, 1)))
+    history.snapshot_day(spark, first, table, "2021-05-01", dt.datetime(2021, 5, 1, 12))
+    # the price of listing 1 changes; listing 2 is missing from the rerun's input
+    second = first.where("post_id = 1").withColumn("post_price", F.lit(Decimal("12.50")))
+    history.snapshot_day(spark, second, table, "2021-05-01", dt.datetime(2021, 5, 1, 18))
+    rows = {(r.post_id, str(r.snapshot_date)): (r.post_price, r.recorded_at)
+            for r in read_partitioned(spark, table, history.HISTORY_SCHEMA).collect()}
+    assert rows == {(1, "2021-05-01"): (Decimal("12.50"), dt.datetime(2021, 5, 1, 18)),
+                    (2, "2021-05-01"): (Decimal("20.00"), dt.datetime(2021, 5, 1, 12)),
+                    (9, "2021-05-01"): (Decimal("1.00"), dt.datetime(2021, 5, 1, 10))}
+    assert fresh_dir(spark, "x") != fresh_dir(spark, "x")
+
+
+def test_integrity_edges(spark, scratch):
+    from marketlens.plans import quality
+
+    purchases = [_sale(1, 11, "2020-01-01", qty=2, price="99999999.99"), _sale(2, 11, "2020-01-01")]
+    categories = [{"category_id": 1, "category_name": "A", "parent_id": None, "created_at": "2019-01-01 00:00:00"},
+                  {"category_id": 2, "category_name": "B", "parent_id": 77, "created_at": "2019-01-01 00:00:00"}]
+    root = write_tables(spark, "file://" + scratch, {"purchases": purchases, "categories": categories})
+    tables = {name: read_table(spark, root, name) for name in ("purchases", "categories")}
+    bounds = quality.row_checks_of(tables, [quality.bound_rules]).collect()
+    assert [(r.rule, r.row_key) for r in bounds] == [("range:sale_total", "1")]
+    from marketlens.schema import MARKETPLACE_TABLES, SCHEMAS
+
+    everything = {name: tables.get(name, spark.createDataFrame([], SCHEMAS[name])) for name in MARKETPLACE_TABLES}
+    orphans = quality.orphan_references_of(everything).where(F.col("table_name") == "categories").collect()
+    assert [(r.rule, r.row_key) for r in orphans] == [("foreign_key:parent_id", "2")]
