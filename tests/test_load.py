@@ -43,6 +43,16 @@ def test_marketplace_load_accounts_for_every_key(spark, sf0001, scratch):
     assert posts.groupBy("post_id").count().where("count > 1").count() == 0
     q = spark.read.parquet(target + "/_quarantine")
     assert q.where(F.array_contains("rules", "foreign_key:post_id")).count() > 0
+    # every reduced row is either loaded or quarantined, never both
+    reduced = {"purchases": read_table(spark, sf0001, "purchases").distinct().count(),
+               "posts": read_table(spark, sf0001, "posts").select("post_id").distinct().count(),
+               "item_history": read_table(spark, sf0001, "item_history")
+               .select("post_id", "snapshot_date").distinct().count()}
+    for t, n in reduced.items():
+        assert summary[t].n_loaded + summary[t].n_quarantined == n
+    loaded_keys = {r.sale_id for r in spark.read.parquet(target + "/purchases").collect()}
+    quarantined_keys = {r.row_key for r in q.where(F.col("table_name") == "purchases").collect()}
+    assert not {str(k) for k in loaded_keys} & quarantined_keys
 
 
 def test_surrogate_keys_continue_above_maximum(spark):
