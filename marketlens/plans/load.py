@@ -19,7 +19,7 @@ from marketlens.plans import quality
 from marketlens.plans.hierarchy import paths_of
 from marketlens.schema import (DEFAULTS, ENUMS, FOREIGN_KEYS, MARKETPLACE_TABLES, PRIMARY_KEYS, SCHEMAS,
                                STORED_COLUMNS)
-from marketlens.session import fresh_dir
+from marketlens.session import fresh_dir, remove_own_dir
 from marketlens.sinks.storage import replace_table
 from marketlens.sources.tables import read_table
 
@@ -182,10 +182,14 @@ def marketplace_load(spark: SparkSession, root: str, target: str | None = None,
                              F.array_append("_rules", F.lit(f"foreign_key:{column}")))
             .otherwise(F.col("_rules"))).drop("_ref", "_orphan")
 
+    # Each table's flagged rows are computed once and landed, then split into
+    # the loaded table and its quarantined rows.
     quarantine_path = f"{target}/_quarantine"
-    counts = []
+    flagged_root = fresh_dir(spark, "load-flagged")
+    counts, rejected = [], []
     for t in MARKETPLACE_TABLES:
-        f = flagged[t]
+        flagged[t].write.mode("overwrite").parquet(f"{flagged_root}/{t}")
+        f = spark.read.parquet(f"{flagged_root}/{t}")
         good = f.where(F.size("_rules") == 0).drop("_rules")
         if t == "purchases":
             total = exact_total("quantity", "unit_price")
@@ -194,13 +198,17 @@ def marketplace_load(spark: SparkSession, root: str, target: str | None = None,
             good = good.join(paths_of(good).select("category_id", "hierarchy_path"), "category_id", "left")
         schema = declared_schema(t, SCHEMAS[t])
         good.select(*[x.name for x in schema.fields]).write.mode("overwrite").parquet(f"{target}/{t}")
-        bad = f.where(F.size("_rules") > 0).select(
+        rejected.append(f.where(F.size("_rules") > 0).select(
             F.lit(t).alias("table_name"), quality.row_key(t).alias("row_key"), F.col("_rules").alias("rules"),
-            F.to_json(F.struct(*[F.col(c) for c in prepared[t].columns])).alias("row"))
-        bad.write.mode("append").parquet(quarantine_path)
+            F.to_json(F.struct(*[F.col(c) for c in prepared[t].columns])).alias("row")))
         counts.append(raw[t].select(F.lit(t).alias("table_name"), F.lit(1).alias("i"), F.lit(0).alias("l")))
         counts.append(spark.read.parquet(f"{target}/{t}")
                       .select(F.lit(t).alias("table_name"), F.lit(0).alias("i"), F.lit(1).alias("l")))
+    quarantine = rejected[0]
+    for r in rejected[1:]:
+        quarantine = quarantine.unionByName(r)
+    quarantine.write.mode("overwrite").parquet(quarantine_path)
+    remove_own_dir(spark, flagged_root)
     out = counts[0]
     for c in counts[1:]:
         out = out.unionByName(c)
