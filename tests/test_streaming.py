@@ -70,3 +70,28 @@ def test_stream_payment_state_matches_batch(spark, sf0001, scratch):
         want.append((sale_id, len(ps), paid, last.transaction_status.strip().lower() if last.transaction_status else None,
                      last.transaction_date))
     assert norm_rows(spark_rows(got)) == norm_rows(want)
+
+
+def test_upsert_batch_is_idempotent_and_touches_only_its_partitions(spark, scratch):
+    import datetime as dt
+
+    from marketlens.sinks.storage import read_partitioned
+    from marketlens.streaming.common import upsert_batch
+    from marketlens.streaming.jobs import HISTORY_MERGE_SCHEMA
+
+    target = "file://" + scratch + "/merged"
+    first = spark.createDataFrame(
+        [(1, dt.date(2021, 1, 1), None, "active", dt.datetime(2021, 1, 1), 1),
+         (2, dt.date(2021, 1, 2), None, "active", dt.datetime(2021, 1, 2), 1)], HISTORY_MERGE_SCHEMA)
+    upsert_batch(first, target, ["post_id", "snapshot_date"], ["snapshot_date"], HISTORY_MERGE_SCHEMA)
+    untouched = sorted(os.listdir(scratch + "/merged/snapshot_date=2021-01-02"))
+    update = spark.createDataFrame(
+        [(1, dt.date(2021, 1, 1), None, "inactive", dt.datetime(2021, 1, 1, 5), 2),
+         (3, dt.date(2021, 1, 1), None, "active", dt.datetime(2021, 1, 1, 6), 1)], HISTORY_MERGE_SCHEMA)
+    upsert_batch(update, target, ["post_id", "snapshot_date"], ["snapshot_date"], HISTORY_MERGE_SCHEMA)
+    once = norm_rows(spark_rows(read_partitioned(spark, target, HISTORY_MERGE_SCHEMA)))
+    upsert_batch(update, target, ["post_id", "snapshot_date"], ["snapshot_date"], HISTORY_MERGE_SCHEMA)
+    again = norm_rows(spark_rows(read_partitioned(spark, target, HISTORY_MERGE_SCHEMA)))
+    assert once == again
+    assert len(once) == 3
+    assert sorted(os.listdir(scratch + "/merged/snapshot_date=2021-01-02")) == untouched
