@@ -32,8 +32,11 @@ def top_k_per_group(df: DataFrame, partition: Sequence[str], order: Sequence[Col
 
 
 def global_row_number(df: DataFrame, group: Sequence[str], order: Sequence[Column | str],
-                      name: str = "row_number", num_partitions: int | None = None) -> DataFrame:
-    """Number the rows of each ``group`` 1, 2, ... by ``order``.
+                      name: str = "row_number", num_partitions: int | None = None,
+                      size_name: str | None = None) -> DataFrame:
+    """Number the rows of each ``group`` 1, 2, ... by ``order``; with
+    ``size_name``, also give each row its group's number of rows (taken from
+    the same per-partition counts, so the input is not aggregated again).
 
     ``order`` must be a total order within each group (end it with a unique key);
     the numbering is then the same on every recomputation.
@@ -46,6 +49,11 @@ def global_row_number(df: DataFrame, group: Sequence[str], order: Sequence[Colum
     counts = ranged.groupBy("_pid", *group).agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(*group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_pid", *group, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    if size_name:
+        whole = Window.partitionBy(*group)
+        offsets = counts.select("_pid", *group,
+                                F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"),
+                                F.sum("_n").over(whole).cast("long").alias(size_name))
     local = ranged.withColumn(
         "_local", F.row_number().over(Window.partitionBy("_pid", *group).orderBy(*order_cols)))
     numbered = local.join(offsets, ["_pid", *group], "inner")

@@ -150,9 +150,8 @@ def seller_revenue_rank(spark: SparkSession, root: str) -> DataFrame:
     """
     yearly = (seller_monthly_totals(spark, root)
               .groupBy("yr", "seller_id").agg(F.sum("total_sales").alias("total_sales")))
-    ranked = global_row_number(yearly, ["yr"], [F.desc("total_sales"), F.asc("seller_id")], "position")
-    sizes = yearly.groupBy("yr").agg(F.count(F.lit(1)).alias("n_sellers"))
-    out = ranked.join(F.broadcast(sizes), "yr")
+    out = global_row_number(yearly, ["yr"], [F.desc("total_sales"), F.asc("seller_id")], "position",
+                            size_name="n_sellers")
     pct = F.when(F.col("n_sellers") > 1,
                  (F.col("position") - 1).cast("double") / (F.col("n_sellers") - 1).cast("double")) \
         .otherwise(F.lit(0.0))

@@ -69,3 +69,10 @@ def test_fold_key(spark):
                                 ("Ação",), ("\tÇÃO\n",)], "s string")
     got = [r[0] for r in df.select(fold_key("s")).collect()]
     assert got == ["smartphones android", "smartphones android", "smartphones  android", "acao", "cao"]
+
+
+def test_global_row_number_group_sizes(spark):
+    df = spark.createDataFrame([(g, i) for g in range(4) for i in range(g * 10 + 1)], "g int, i int")
+    rows = global_row_number(df, ["g"], ["i"], "rn", 5, size_name="n").collect()
+    assert all(r.n == r.g * 10 + 1 for r in rows)
+    assert all(r.rn == r.i + 1 for r in rows)
