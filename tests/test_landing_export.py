@@ -60,3 +60,15 @@ def test_catalog_csv_export_round_trip(spark, sf01, scratch):
     assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, as_text.collect()), key=repr)
     runs = sorted(r.run_stamp for r in export.select("run_stamp").distinct().collect())
     assert sorted(os.listdir(scratch + "/export")) == [f"{r}_output" for r in runs]
+
+
+def test_insert_select_appends_named_columns(spark, scratch):
+    from marketlens.sinks.storage import insert_select
+
+    path = "file://" + scratch + "/hist"
+    df = spark.createDataFrame([(1, "2021-01-01", "9.99", "x")], "post_id long, day string, price string, extra string")
+    insert_select(df, path, ["post_id", "price", "day"], ["day"])
+    insert_select(df.withColumn("post_id", df.post_id + 1), path, ["post_id", "price", "day"], ["day"])
+    rows = sorted((r.post_id, r.price, str(r.day)) for r in spark.read.parquet(path).collect())
+    assert rows == [(1, "9.99", "2021-01-01"), (2, "9.99", "2021-01-01")]
+    assert "extra" not in spark.read.parquet(path).columns
