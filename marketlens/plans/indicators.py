@@ -117,6 +117,23 @@ def indicator_yearly_change(spark: SparkSession, root: str) -> DataFrame:
                          (F.col("value") - F.col("previous_value")).cast("decimal(21,9)").alias("change"))
 
 
+def regional_access_change(spark: SparkSession, root: str) -> DataFrame:
+    """Year-over-year change of each locality's recomputed access ratio.
+
+    Keys (locality, year) carried by lines that disagree on the ratio are
+    dropped rather than repaired; the previous value is the same locality's
+    ratio one year earlier when that key remains."""
+    ratios = access_ratio(spark, root).where(
+        F.col("locality").isNotNull() & F.col("yr").isNotNull() & F.col("computed_ratio").isNotNull())
+    clean = (ratios.groupBy("locality", "yr")
+             .agg(F.min("computed_ratio").alias("ratio"), F.max("computed_ratio").alias("_max"))
+             .where(F.col("ratio") == F.col("_max")).drop("_max"))
+    prev = clean.select("locality", (F.col("yr") + 1).alias("yr"), F.col("ratio").alias("previous_ratio"))
+    return (clean.join(prev, ["locality", "yr"], "left")
+            .select("locality", "yr", "ratio", "previous_ratio",
+                    (F.col("ratio") - F.col("previous_ratio")).cast("decimal(11,4)").alias("change")))
+
+
 # --- SQL statements of the same results, used to test the jobs -----------------------------
 
 _SPLIT_SQL = """
@@ -200,3 +217,11 @@ c AS (SELECT file_name, indicator, geo, yr, min(value) AS value FROM s
 SELECT a.file_name, a.indicator, a.geo, a.yr, a.value, b.value AS previous_value, a.value - b.value AS change
 FROM c a LEFT JOIN c b ON b.file_name = a.file_name AND b.indicator = a.indicator AND b.geo = a.geo AND b.yr = a.yr - 1
 """
+
+REGIONAL_ACCESS_CHANGE_SQL = f"""WITH r AS ({ACCESS_RATIO_SQL}),
+c AS (SELECT locality, yr, min(computed_ratio) AS ratio FROM r
+      WHERE locality IS NOT NULL AND yr IS NOT NULL AND computed_ratio IS NOT NULL
+      GROUP BY 1, 2 HAVING count(DISTINCT computed_ratio) = 1)
+SELECT a.locality, a.yr, a.ratio, b.ratio AS previous_ratio, a.ratio - b.ratio AS change
+FROM c a LEFT JOIN c b ON b.locality = a.locality AND b.yr = a.yr - 1
+"""

@@ -9,6 +9,7 @@ CASES = [
     (indicators.indicator_key_conflicts, indicators.INDICATOR_KEY_CONFLICTS_SQL),
     (indicators.indicator_load, indicators.INDICATOR_LOAD_SQL),
     (indicators.indicator_yearly_change, indicators.INDICATOR_YEARLY_CHANGE_SQL),
+    (indicators.regional_access_change, indicators.REGIONAL_ACCESS_CHANGE_SQL),
     (hierarchy.category_cycles, hierarchy.CATEGORY_CYCLES_SQL),
     (sales.birthday_sellers, sales.BIRTHDAY_SELLERS_SQL),
 ]
