@@ -36,7 +36,10 @@ def monthly_category_ranking(sales: DataFrame, posts: DataFrame, products: DataF
     per_post = sales_by_post_month(sales)
     in_scope = (products.select("product_id", "category_id")
                 .join(category_ids, "category_id", "left_semi"))
-    listings = current_posts(posts).join(in_scope, "product_id", "left_semi")
+    # Only listings that sold in the period need their latest version: the
+    # version feed is narrowed to those ids before the latest-version aggregate.
+    sold = per_post.select("post_id").distinct()
+    listings = current_posts(posts.join(sold, "post_id", "left_semi")).join(in_scope, "product_id", "left_semi")
     per_seller = (per_post.join(listings, "post_id")
                   .groupBy("mes", "seller_id")
                   .agg(F.sum("total_sales").alias("total_sales")))
@@ -87,7 +90,8 @@ WHERE posicao <= 5 ORDER BY mes, posicao
 def seller_sale_counts(sales: DataFrame, posts: DataFrame) -> DataFrame:
     """Completed sales per seller (rows, not units)."""
     per_post = sales.groupBy("post_id").agg(F.count(F.lit(1)).alias("n"))
-    return (per_post.join(current_posts(posts, ["seller_id"]), "post_id")
+    sold = posts.join(per_post.select("post_id"), "post_id", "left_semi")
+    return (per_post.join(current_posts(sold, ["seller_id"]), "post_id")
             .groupBy("seller_id").agg(F.sum("n").alias("n_sales")))
 
 
