@@ -171,7 +171,8 @@ def present_fields(export: DataFrame) -> list[str]:
 def item_catalog_export(spark: SparkSession, root: str) -> DataFrame:
     """The collector's export for every run: the chosen fields that some
     document holds, in the chosen order, plus the run stamp."""
-    export = export_rows(_responses(spark, root))
+    # materialised once: the column check and the result read the same rows
+    export = cut_lineage(export_rows(_responses(spark, root)))
     fields = present_fields(export)
     return export.select("run_stamp", *[F.col(f"`{f}`") for f in fields])
 
