@@ -495,7 +495,7 @@ def catalog_csv_export(spark: SparkSession, root: str, out_root: str | None = No
         if path is not None:
             written.append((run, path))
     schema = ", ".join(f"`{c}` string" for c in fields)
-    frames = [spark.read.option("header", True).option("escape", '"').option("encoding", "UTF-8")
+    frames = [spark.read.option("header", True).option("escape", '"').option("multiLine", True)
               .schema(schema).csv(path).withColumn("run_stamp", F.lit(run)) for run, path in written]
     if not frames:
         return spark.createDataFrame([], f"run_stamp string, {schema}")
