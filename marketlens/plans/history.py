@@ -221,7 +221,10 @@ def merged_partition(spark: SparkSession, table_path: str, current: DataFrame, d
 def snapshot_day(spark: SparkSession, posts: DataFrame, table_path: str, target_date=None,
                  now=None) -> dt.date:
     """Record every listing's current price and status for one date into the
-    history table at ``table_path``; safe to rerun. Returns the date written."""
+    history table at ``table_path``; safe to rerun. Returns the date written.
+
+    A past date receives today's values for every current listing (the job
+    snapshots the present; it is not a reconstruction of the past)."""
     now = as_timestamp(now) if now is not None else utc_now()
     day = as_date(target_date) if target_date is not None else now.date()
     current = current_posts(posts, ["post_price", "post_status"])
