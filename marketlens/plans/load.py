@@ -218,3 +218,10 @@ def marketplace_load(spark: SparkSession, root: str, target: str | None = None,
     return per_table.join(quarantined, "table_name", "left").select(
         "table_name", F.col("n_input").cast("long"), F.col("n_loaded").cast("long"),
         F.coalesce("n_quarantined", F.lit(0)).cast("long").alias("n_quarantined"))
+
+
+FILL_LOAD_DEFAULTS_SQL = """
+SELECT sale_id, buyer_id, post_id, quantity, unit_price,
+       coalesce(sale_date, CAST(timezone('UTC', current_timestamp) AS DATE)) AS sale_date, sale_status
+FROM purchases
+"""

@@ -327,8 +327,9 @@ FROM shipments WHERE shipping_date IS NOT NULL GROUP BY 1, 2, 3
 
 BIRTHDAY_SELLERS_SQL = """
 WITH m AS (SELECT DISTINCT customer_id, first_name, last_name, birth_date, customer_email FROM members
-           WHERE coalesce(is_seller, false) AND month(birth_date) = month(current_date)
-             AND day(birth_date) = day(current_date)),
+           WHERE coalesce(is_seller, false)
+             AND month(birth_date) = month(CAST(timezone('UTC', current_timestamp) AS DATE))
+             AND day(birth_date) = day(CAST(timezone('UTC', current_timestamp) AS DATE))),
 sales AS (SELECT DISTINCT sale_id, post_id FROM purchases
           WHERE lower(trim(sale_status)) = 'completed' AND sale_date BETWEEN DATE '2020-01-01' AND DATE '2020-01-31'
             AND quantity > 0 AND unit_price > 0 AND quantity * unit_price <= 99999999.99),

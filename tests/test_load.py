@@ -63,3 +63,9 @@ def test_surrogate_keys_continue_above_maximum(spark):
     assert got == {70: 10, 50: 11, 100: 12}
     none = spark.createDataFrame([], "product_id long")
     assert {r.new_id for r in load.assign_surrogate_keys(new, none).collect()} == {1, 2, 3}
+
+
+def test_fill_load_defaults_matches_sql(spark, sf001, duck001):
+    from tests.compare import assert_same
+
+    assert_same(load.fill_load_defaults(spark, sf001), duck001, load.FILL_LOAD_DEFAULTS_SQL)
