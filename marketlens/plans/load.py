@@ -225,3 +225,23 @@ SELECT sale_id, buyer_id, post_id, quantity, unit_price,
        coalesce(sale_date, CAST(timezone('UTC', current_timestamp) AS DATE)) AS sale_date, sale_status
 FROM purchases
 """
+
+RESET_MARKETPLACE_TABLES_SQL = """
+WITH base AS (
+  SELECT table_name, ordinal_position AS pos, column_name,
+         CASE data_type WHEN 'BIGINT' THEN 'bigint' WHEN 'INTEGER' THEN 'int' WHEN 'VARCHAR' THEN 'string'
+           WHEN 'BOOLEAN' THEN 'boolean' WHEN 'DATE' THEN 'date' WHEN 'TIMESTAMP WITH TIME ZONE' THEN 'timestamp'
+           WHEN 'TIMESTAMP' THEN 'timestamp' ELSE lower(data_type) END AS data_type
+  FROM information_schema.columns
+  WHERE table_name IN ('members', 'categories', 'products', 'posts', 'purchases', 'item_history',
+                       'payment_methods', 'payments', 'carriers', 'shipments')),
+placed AS (
+  SELECT table_name,
+         CASE WHEN table_name = 'purchases' AND pos > 5 THEN pos + 1
+              WHEN table_name = 'categories' AND pos > 3 THEN pos + 1 ELSE pos END AS position,
+         column_name, data_type FROM base
+  UNION ALL SELECT 'purchases', 6, 'sale_total', 'decimal(10,2)'
+  UNION ALL SELECT 'categories', 4, 'hierarchy_path', 'string')
+SELECT table_name, CAST(position AS INTEGER) AS position, column_name, data_type, CAST(0 AS BIGINT) AS n_rows
+FROM placed
+"""

@@ -69,3 +69,10 @@ def test_fill_load_defaults_matches_sql(spark, sf001, duck001):
     from tests.compare import assert_same
 
     assert_same(load.fill_load_defaults(spark, sf001), duck001, load.FILL_LOAD_DEFAULTS_SQL)
+
+
+def test_reset_tables_matches_sql(spark, sf001, duck001):
+    from tests.compare import assert_same
+
+    assert_same(load.reset_marketplace_tables(spark, sf001, "marketlens_sql_db"), duck001,
+                load.RESET_MARKETPLACE_TABLES_SQL)
