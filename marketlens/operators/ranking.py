@@ -59,3 +59,29 @@ def global_row_number(df: DataFrame, group: Sequence[str], order: Sequence[Colum
     numbered = local.join(offsets, ["_pid", *group], "inner")
     return numbered.withColumn(name, (F.col("_offset") + F.col("_local")).cast("long")) \
         .drop("_pid", "_offset", "_local")
+
+
+def global_running_sum(df: DataFrame, group: Sequence[str], order: Sequence[Column | str], weight: str,
+                       name: str = "running", num_partitions: int | None = None,
+                       total_name: str | None = None) -> DataFrame:
+    """Running sum of ``weight`` within each ``group`` in ``order`` (the row's
+    own weight included), numbered across range partitions like
+    ``global_row_number``; with ``total_name``, also the group's total.
+    ``order`` must be a total order within each group."""
+    spark = df.sparkSession
+    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    order_cols = _cols(order)
+    ranged = df.repartitionByRange(n, *[F.col(g) for g in group], *order_cols) \
+        .withColumn("_pid", F.spark_partition_id())
+    sums = ranged.groupBy("_pid", *group).agg(F.sum(weight).alias("_s"))
+    before = Window.partitionBy(*group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    cols = ["_pid", *group, F.coalesce(F.sum("_s").over(before), F.lit(0)).alias("_offset")]
+    if total_name:
+        cols.append(F.sum("_s").over(Window.partitionBy(*group)).alias(total_name))
+    offsets = sums.select(*cols)
+    local_w = Window.partitionBy("_pid", *group).orderBy(*order_cols) \
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = ranged.withColumn("_local", F.sum(weight).over(local_w))
+    return (local.join(offsets, ["_pid", *group], "inner")
+            .withColumn(name, F.col("_offset") + F.col("_local"))
+            .drop("_pid", "_offset", "_local"))

@@ -124,3 +124,10 @@ def test_long_chain_converges(spark):
     df = spark.createDataFrame(pairs, "entity long, key string")
     got = {r.entity: r.component for r in connected_components(df).collect()}
     assert got == {**{i: 1 for i in range(1, 61)}, 100: 100, 101: 100}
+
+
+def test_price_quantiles_match_exact_sql(spark, sf001, duck001, odd, duck_odd):
+    from tests.compare import assert_same
+
+    assert_same(approx.approx_price_quantiles(spark, sf001), duck001, approx.PRICE_QUANTILES_SQL)
+    assert_same(approx.approx_price_quantiles(spark, odd), duck_odd, approx.PRICE_QUANTILES_SQL)

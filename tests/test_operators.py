@@ -76,3 +76,18 @@ def test_global_row_number_group_sizes(spark):
     rows = global_row_number(df, ["g"], ["i"], "rn", 5, size_name="n").collect()
     assert all(r.n == r.g * 10 + 1 for r in rows)
     assert all(r.rn == r.i + 1 for r in rows)
+
+
+def test_global_running_sum_brute_force(spark):
+    from marketlens.operators.ranking import global_running_sum
+
+    rows = [(g, v, (v * 7) % 5 + 1) for g in range(3) for v in range(40 + g)]
+    df = spark.createDataFrame(rows, "g int, v int, w int")
+    got = {(r.g, r.v): (r.cum, r.total) for r in global_running_sum(df, ["g"], ["v"], "w", "cum", 6, "total").collect()}
+    for g in range(3):
+        members = sorted((r for r in rows if r[0] == g), key=lambda r: r[1])
+        total = sum(r[2] for r in members)
+        acc = 0
+        for r in members:
+            acc += r[2]
+            assert got[(g, r[1])] == (acc, total)
