@@ -32,8 +32,3 @@ def earliest_by(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str
     packed = F.struct(*[F.col(c) for c in columns])
     picked = df.groupBy(*keys).agg(F.min_by(packed, ordering).alias("_first"))
     return picked.select(*keys, *[F.col(f"_first.{c}").alias(c) for c in columns])
-
-
-def distinct_on(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per key where rows equal on the key are copies of each other."""
-    return df.dropDuplicates(list(keys))
