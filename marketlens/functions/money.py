@@ -20,6 +20,7 @@ def exact_total(quantity: Column | str, unit_price: Column | str) -> Column:
 
 
 def fits_money(amount: Column) -> Column:
+    """The amount fits ``decimal(10,2)`` (absolute value at most 99999999.99)."""
     return F.abs(amount) <= F.lit(MONEY_MAX).cast("decimal(10,2)")
 
 

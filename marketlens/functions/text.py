@@ -43,6 +43,7 @@ def accent_table() -> tuple[str, str, str]:
 
 
 def strip_accents(col: Column) -> Column:
+    """Accented letters replaced by their base letter; combining marks removed."""
     src, dst, drop = accent_table()
     # translate() deletes characters of ``from`` that have no counterpart in ``to``.
     return F.translate(col, src + drop, dst)
@@ -66,5 +67,6 @@ def norm_enum(col: Column | str) -> Column:
 
 
 def digits_only(col: Column | str) -> Column:
+    """Only the digits of the text (phone numbers compare on these)."""
     c = F.col(col) if isinstance(col, str) else col
     return F.regexp_replace(c, r"[^0-9]", "")

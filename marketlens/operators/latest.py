@@ -28,6 +28,7 @@ def latest_by(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str],
 
 def earliest_by(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str],
                 columns: Sequence[str]) -> DataFrame:
+    """Per ``keys``, the ``columns`` of the row with the smallest ``order``."""
     ordering = F.struct(*[F.col(c) if isinstance(c, str) else c for c in order])
     packed = F.struct(*[F.col(c) for c in columns])
     picked = df.groupBy(*keys).agg(F.min_by(packed, ordering).alias("_first"))

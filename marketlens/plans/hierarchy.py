@@ -34,6 +34,7 @@ def category_name_match(spark: SparkSession, root: str, name: str = DEFAULT_CATE
 
 
 def paths_of(categories: DataFrame, separator: str = PATH_SEPARATOR) -> DataFrame:
+    """category_id, hierarchy_path, depth for every category whose parent chain reaches a root."""
     walk = ancestor_walk(categories).closure
     info = categories.select(F.col("category_id").alias("ancestor"), "category_name",
                              F.col("parent_id").isNull().alias("_root"))

@@ -189,6 +189,7 @@ FROM s LEFT JOIN m USING (sale_id) LEFT JOIN h ON h.post_id = s.post_id AND h.sn
 
 
 def day_rows(current: DataFrame, day: dt.date, now: dt.datetime) -> DataFrame:
+    """One snapshot row per current listing for ``day``, recorded at ``now``."""
     return current.select("post_id", F.lit(day).alias("snapshot_date"), "post_price", "post_status",
                           F.lit(now).cast("timestamp").alias("recorded_at"))
 

@@ -18,6 +18,7 @@ MIN_PHONE_DIGITS = 8
 
 
 def duplicate_clusters_of(members: DataFrame) -> DataFrame:
+    """customer_id, cluster_id, cluster_size for members linked by e-mail or phone into groups of two or more."""
     accounts = members.select("customer_id", "customer_email", "customer_phone") \
         .where(F.col("customer_id").isNotNull())
     email = fold_key("customer_email")

@@ -67,6 +67,7 @@ FIELDS = {
 
 
 def typed_fields(file_name: str) -> list[Column]:
+    """The file's typed columns, read by position from the split fields."""
     out = []
     for name, kind, i, dtype in FIELDS[file_name]:
         if kind == "text":
@@ -79,14 +80,17 @@ def typed_fields(file_name: str) -> list[Column]:
 
 
 def parse_regional_access(lines: DataFrame) -> DataFrame:
+    """Typed rows of the regional access file: line_no, locality, yr, accesses, population, ratio."""
     return data_lines(lines, REGIONAL_ACCESS).select("line_no", *typed_fields(REGIONAL_ACCESS))
 
 
 def parse_development_series(lines: DataFrame) -> DataFrame:
+    """Typed rows of the development series file: line_no, yr, indicator, geo, value."""
     return data_lines(lines, DEVELOPMENT_SERIES).select("line_no", *typed_fields(DEVELOPMENT_SERIES))
 
 
 def parse_digital_indicators(lines: DataFrame) -> DataFrame:
+    """Typed rows of the digital indicators file: line_no, indicator, geo, yr, value, unit."""
     return data_lines(lines, DIGITAL_INDICATORS).select("line_no", *typed_fields(DIGITAL_INDICATORS))
 
 

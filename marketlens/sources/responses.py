@@ -19,6 +19,7 @@ REASONS = ["http_status", "no_body", "bad_json", "no_results", "no_id"]
 
 
 def rejection_reason(status: Column, body: Column, endpoint: Column, doc: Column) -> Column:
+    """The first reason a landed response cannot be used, or null when it can."""
     results = F.try_variant_get(doc, "$.results", "array<variant>")
     return (F.when(status.isNull() | (status != 200), F.lit("http_status"))
             .when(body.isNull() | F.coalesce(body.rlike(r"^\s*$"), F.lit(True)), F.lit("no_body"))
@@ -36,6 +37,7 @@ def classified(responses: DataFrame) -> DataFrame:
 
 
 def read_responses(spark: SparkSession, root: str) -> DataFrame:
+    """The landed responses under ``root``, classified."""
     return classified(read_table(spark, root, "api_responses"))
 
 
