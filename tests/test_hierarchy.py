@@ -39,3 +39,50 @@ def test_walk_handles_cycles_self_parents_and_unknown_parents(spark):
     sub = {(r.root_id, r.category_id, r.distance)
            for r in hierarchy.subtree_of(cats, cats.where("category_id = 4")).collect()}
     assert sub == {(4, 4, 0), (4, 5, 1), (4, 6, 2)}
+
+
+def _brute_walks(parents):
+    walks = {}
+    for node in parents:
+        met = [node]
+        cur = node
+        cycle = None
+        while True:
+            p = parents.get(cur)
+            if p is None or p not in parents:
+                break
+            if p in met:
+                if p == node:
+                    cycle = list(met)
+                break
+            met.append(p)
+            cur = p
+        walks[node] = (met, cycle)
+    return walks
+
+
+def test_walk_matches_brute_force_on_random_forests(spark):
+    import random
+
+    rng = random.Random(11)
+    parents = {}
+    for node in range(1, 121):
+        roll = rng.random()
+        if roll < 0.15:
+            parents[node] = None
+        elif roll < 0.2:
+            parents[node] = 500 + node  # unknown parent
+        else:
+            parents[node] = rng.randint(1, 120)
+    cats = _tree(spark, [(k, f"n{k}", v) for k, v in parents.items()])
+    walk = ancestor_walk(cats)
+    want = _brute_walks(parents)
+    got_closure = {(r.node, r.ancestor): r.distance for r in walk.closure.collect()}
+    want_closure = {(n, a): i for n, (met, _) in want.items() for i, a in enumerate(met)}
+    assert got_closure == want_closure
+    got_cycles = {r.node: sorted(r.cycle) for r in walk.cycles.collect()}
+    assert got_cycles == {n: sorted(c) for n, (_, c) in want.items() if c is not None}
+    paths = {r.category_id: (r.hierarchy_path, r.depth) for r in hierarchy.paths_of(cats).collect()}
+    want_paths = {n: (" > ".join(f"n{a}" for a in reversed(met)), len(met) - 1)
+                  for n, (met, _) in want.items() if parents[met[-1]] is None}
+    assert paths == want_paths
