@@ -20,6 +20,7 @@ from marketlens.functions.text import fold_key, norm_enum
 from marketlens.operators.latest import latest_by
 from marketlens.operators.ranking import global_row_number, top_k_per_group
 from marketlens.plans.common import completed_sales, current_posts, sales_by_post_month
+from marketlens.session import cut_lineage
 from marketlens.sources.tables import read_table
 
 DEFAULT_CATEGORY = "Smartphones Android"
@@ -33,7 +34,9 @@ def categories_named(categories: DataFrame, name: str) -> DataFrame:
 def monthly_category_ranking(sales: DataFrame, posts: DataFrame, products: DataFrame,
                              category_ids: DataFrame, k: int) -> DataFrame:
     """Top ``k`` sellers per month among sales whose product lies in ``category_ids``."""
-    per_post = sales_by_post_month(sales)
+    # The pre-aggregated sales are small and read twice (for the listing ids
+    # and for the totals), so they are materialised once: one pass over sales.
+    per_post = cut_lineage(sales_by_post_month(sales))
     in_scope = (products.select("product_id", "category_id")
                 .join(category_ids, "category_id", "left_semi"))
     # Only listings that sold in the period need their latest version: the
