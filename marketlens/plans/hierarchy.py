@@ -16,8 +16,7 @@ from pyspark.sql import functions as F
 
 from marketlens.operators.graph import ancestor_walk
 from marketlens.plans.common import completed_sales, current_posts, sales_by_post_month
-from marketlens.plans.sales import DEFAULT_CATEGORY, categories_named, monthly_category_ranking
-from marketlens.functions.dates import in_year
+from marketlens.plans.sales import DEFAULT_CATEGORY, categories_named, monthly_category_ranking, year_sales
 from marketlens.sources.tables import read_table
 
 PATH_SEPARATOR = " > "
@@ -120,8 +119,7 @@ def top_sellers_category_subtree(spark: SparkSession, root: str, name: str = DEF
     category together with all its descendants."""
     categories = _categories(spark, root)
     subtree = subtree_of(categories, categories_named(categories, name)).select("category_id").distinct()
-    sales = completed_sales(read_table(spark, root, "purchases").where(in_year("sale_date", year)))
-    return monthly_category_ranking(sales, read_table(spark, root, "posts"),
+    return monthly_category_ranking(year_sales(spark, root, year), read_table(spark, root, "posts"),
                                     read_table(spark, root, "products"), subtree, k)
 
 

@@ -61,12 +61,17 @@ def top_sellers_monthly(spark: SparkSession, root: str, name: str = DEFAULT_CATE
 
     Columns: mes, posicao, vendedor_id, total_vendido; ordered by mes, posicao.
     """
-    sales = completed_sales(read_table(spark, root, "purchases").where(in_year("sale_date", year)))
     category_ids = categories_named(read_table(spark, root, "categories"), name).select("category_id")
-    return monthly_category_ranking(sales, read_table(spark, root, "posts"),
+    return monthly_category_ranking(year_sales(spark, root, year), read_table(spark, root, "posts"),
                                     read_table(spark, root, "products"), category_ids, k)
 
 
+def year_sales(spark: SparkSession, root: str, year: int) -> DataFrame:
+    """Completed sales of one calendar year; the year is a date range that the
+    Parquet scan uses to skip row groups."""
+    return completed_sales(read_table(spark, root, "purchases").where(in_year("sale_date", year)))
+
+
 TOP_SELLERS_MONTHLY_SQL = """
 WITH sales AS (
   SELECT DISTINCT sale_id, post_id, quantity, unit_price, sale_date FROM purchases

@@ -7,6 +7,7 @@ import io
 import pytest
 
 from marketlens.plans import catalog, history, hierarchy, quality, sales
+from marketlens.plans.common import sales_by_post_month
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF")
 
@@ -19,12 +20,17 @@ def plan_of(df) -> str:
 
 
 def test_top_sellers_plan(spark, sf001):
+    # the year's sales are pre-aggregated and materialised first; their scan
+    # carries the date range and reads only the columns the job uses
+    sales_plan = plan_of(sales_by_post_month(sales.year_sales(spark, sf001, 2020)))
+    assert "GreaterThanOrEqual(sale_date,2020-01-01)" in sales_plan
+    assert "LessThan(sale_date,2021-01-01)" in sales_plan
+    scan = [line for line in sales_plan.splitlines() if "ReadSchema" in line and "sale_id" in line][0]
+    assert "buyer_id" not in scan
     plan = plan_of(sales.top_sellers_monthly(spark, sf001))
-    assert "GreaterThanOrEqual(sale_date,2020-01-01)" in plan
-    assert "LessThan(sale_date,2021-01-01)" in plan
     assert "WindowGroupLimit" in plan
-    scan = [line for line in plan.splitlines() if "ReadSchema" in line and "sale_id" in line][0]
-    assert "buyer_id" not in scan
+    scans = [line for line in plan.splitlines() if line.startswith("(") and "Scan parquet" in line]
+    assert len(scans) == 3
 
 
 def test_pre_aggregation_before_listing_join(spark, sf001):
