@@ -91,7 +91,6 @@ def test_null_target_date_is_date_of_now(spark, sf0001):
 
 def test_backfill_equals_daily_runs_and_survives_restart(spark, sf0001):
     import os
-    import shutil
 
     now = dt.datetime(2021, 6, 1, 12, 0, 0)
     days = [dt.date(2021, 2, 26) + dt.timedelta(days=i) for i in range(4)]
@@ -110,4 +109,3 @@ def test_backfill_equals_daily_runs_and_survives_restart(spark, sf0001):
     history.backfill_days(spark, posts, table, days[0], days[-1], now)
     again = history.read_partitioned(spark, table, history.HISTORY_SCHEMA)
     assert norm_rows(spark_rows(again)) == norm_rows(spark_rows(want))
-    assert shutil is not None
