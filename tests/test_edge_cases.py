@@ -182,3 +182,27 @@ def test_integrity_edges(spark, scratch):
     everything = {name: tables.get(name, spark.createDataFrame([], SCHEMAS[name])) for name in MARKETPLACE_TABLES}
     orphans = quality.orphan_references_of(everything).where(F.col("table_name") == "categories").collect()
     assert [(r.rule, r.row_key) for r in orphans] == [("foreign_key:parent_id", "2")]
+
+
+def test_run_diff_and_retries(spark, scratch):
+    def page(ids):
+        return json.dumps({"results": [{"id": i} for i in ids]})
+
+    rows = [
+        _resp(1, "search", 200, page(["A", "B"]), term="red", offset=0, run="20210101000000"),
+        # every page of the second run failed: its set is empty
+        _resp(2, "search", 500, "{}", term="red", offset=0, run="20210201000000"),
+        _resp(3, "search", 200, page(["A"]), term="red", offset=0, run="20210301000000"),
+        # a retried item request: 503, then 200
+        _resp(4, "item", 503, "{}", item="A", run="20210301000000"),
+        _resp(5, "item", 200, json.dumps({"id": "A"}), item="A", run="20210301000000"),
+    ]
+    rows[4]["request_url"] = rows[3]["request_url"] = "https://catalog.example/items/A"
+    root = write_tables(spark, "file://" + scratch, {"api_responses": rows})
+    diff = sorted((r.run_stamp, r.item_id, r.change) for r in catalog.catalog_run_diff(spark, root).collect())
+    assert diff == [("20210201000000", "A", "removed"), ("20210201000000", "B", "removed"),
+                    ("20210301000000", "A", "added")]
+    outcomes = {r.request_url: (r.attempts, r.first_status, r.last_status, r.succeeded, r.recovered)
+                for r in catalog.http_retry_outcomes(spark, root).collect()}
+    assert outcomes["https://catalog.example/items/A"] == (2, 503, 200, True, True)
+    assert outcomes["u2"] == (1, 500, 500, False, False)
