@@ -206,3 +206,26 @@ def test_run_diff_and_retries(spark, scratch):
                 for r in catalog.http_retry_outcomes(spark, root).collect()}
     assert outcomes["https://catalog.example/items/A"] == (2, 503, 200, True, True)
     assert outcomes["u2"] == (1, 500, 500, False, False)
+
+
+def test_history_gaps_and_status_days(spark, scratch):
+    from marketlens.plans import history
+
+    def snap(post, day, status, at, price="1.00"):
+        return {"post_id": post, "snapshot_date": day, "post_price": price, "post_status": status,
+                "recorded_at": at}
+
+    rows = [snap(1, "2021-01-01", "active", "2021-01-01 01:00:00"),
+            snap(1, "2021-01-02", " Active", "2021-01-02 01:00:00"),
+            snap(1, "2021-01-05", "inactive", "2021-01-05 01:00:00"),
+            # a rerun of 5 January recorded later wins
+            snap(1, "2021-01-05", "paused", "2021-01-06 01:00:00"),
+            snap(1, "2021-01-07", "active", "2021-01-07 01:00:00"),
+            snap(2, "2021-01-01", "active", "2021-01-01 01:00:00")]
+    root = write_tables(spark, "file://" + scratch, {"item_history": rows})
+    gaps = sorted((r.post_id, str(r.gap_start), str(r.gap_end), r.n_days)
+                  for r in history.history_gaps(spark, root).collect())
+    assert gaps == [(1, "2021-01-03", "2021-01-04", 2), (1, "2021-01-06", "2021-01-06", 1)]
+    days = {r.post_id: (str(r.first_date), str(r.last_date), r.n_days, r.n_active, r.n_inactive)
+            for r in history.post_status_durations(spark, root).collect()}
+    assert days == {1: ("2021-01-01", "2021-01-07", 4, 3, 0), 2: ("2021-01-01", "2021-01-01", 1, 1, 0)}
