@@ -13,6 +13,8 @@ from __future__ import annotations
 import argparse
 import inspect
 
+from pyspark.sql import DataFrame
+
 from marketlens.plans import approx, catalog, hierarchy, history, indicators, load, members, quality, sales
 from marketlens.session import build_session
 from marketlens.streaming import jobs as streams
@@ -21,14 +23,15 @@ _MODULES = [sales, history, catalog, indicators, quality, hierarchy, approx, mem
 
 
 def jobs() -> dict:
-    """Every public job: functions whose first two parameters are (spark, root)."""
+    """Every public job: functions of (spark, root, ...) that return a DataFrame."""
     found = {}
     for module in _MODULES:
         for name, fn in vars(module).items():
             if name.startswith("_") or not inspect.isfunction(fn) or fn.__module__ != module.__name__:
                 continue
-            params = list(inspect.signature(fn).parameters)
-            if params[:2] == ["spark", "root"]:
+            signature = inspect.signature(fn)
+            returns = signature.return_annotation
+            if list(signature.parameters)[:2] == ["spark", "root"] and returns in ("DataFrame", DataFrame):
                 found[name] = fn
     return found
 
