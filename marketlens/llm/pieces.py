@@ -45,6 +45,7 @@ class Vocabulary:
     calm: np.ndarray          # by piece: merging it never makes a better-ranked pair
     byte_ids: np.ndarray      # by byte value: its piece
     reach: int                # characters of the longest piece
+    space_run: int            # spaces that merge into one piece from the left, after all else; 0 if they don't
     texts: np.ndarray         # UTF-8 bytes of all pieces, one after another
     text_starts: np.ndarray
 
@@ -84,9 +85,25 @@ def load_vocabulary(path: str) -> Vocabulary:
     byte_ids = np.array([model.piece_to_id(f"<0x{b:02X}>") for b in range(256)], np.int32)
     value = {int(i): bytes([b]) for b, i in enumerate(byte_ids)}
     texts = [value.get(i, b"" if model.is_control(i) else n.replace(SPACE, " ").encode()) for i, n in enumerate(names)]
-    return Vocabulary(model.bos_id(), model.eos_id(), symbols, keys, ids.astype(np.int32), ranks, calm, byte_ids,
-                      max(map(len, plain)), np.frombuffer(b"".join(texts), np.uint8),
-                      np.concatenate(([0], np.cumsum([len(t) for t in texts]))))
+    found = Vocabulary(model.bos_id(), model.eos_id(), symbols, keys, ids.astype(np.int32), ranks, calm, byte_ids,
+                       max(map(len, plain)), 0, np.frombuffer(b"".join(texts), np.uint8),
+                       np.concatenate(([0], np.cumsum([len(t) for t in texts]))))
+    found.space_run = _space_run(found, [n for n in plain if n.startswith(SPACE * 2)], plain)
+    return found
+
+
+def _space_run(v: Vocabulary, runs: list[str], plain: dict[str, int]) -> int:
+    """The length of the longest piece of spaces if longer runs always begin
+    with that piece and all such pieces merge after any others; else 0."""
+    longest = max(map(len, runs), default=0)
+    worst = v.ranks[[*plain.values()]].max()
+    if not longest or any(set(n) != {SPACE} or v.ranks[plain[n]] != worst for n in runs):
+        return 0
+
+    def merged(n):
+        return merge_words(v, np.full(n, plain[SPACE], np.int32), np.zeros(n, np.int64), False)[0].tolist()
+
+    return longest * all(merged(longest + n) == [plain[SPACE * longest], *merged(n)] for n in range(1, longest + 1))
 
 
 def _find_pairs(v: Vocabulary, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -104,17 +121,27 @@ def _best_in_word(rank: np.ndarray, word: np.ndarray) -> np.ndarray:
     return hit[np.concatenate(([True], word[hit][1:] != word[hit][:-1]))] if len(hit) else hit
 
 
-def _best_nearby(rank: np.ndarray, made: np.ndarray, v: Vocabulary) -> np.ndarray:
+def _best_nearby(rank: np.ndarray, made: np.ndarray, symbol: np.ndarray, v: Vocabulary) -> np.ndarray:
     """Positions of pairs with no better pair within reach on either side. Of
-    equal pairs the left one goes first; others may go along if merging it
-    makes no better pair."""
+    equal pairs the left one goes first; others go along unless merging it
+    would make a better pair with what stands beside it."""
     def lowest(values):  # of the ``reach`` values before each
         padded = np.concatenate((np.full(v.reach, NO_PAIR, np.int32), values))
         return np.lib.stride_tricks.sliding_window_view(padded, v.reach)[:-1].min(1)
 
-    before, after = lowest(rank), lowest(rank[::-1])[::-1]
-    hit = (rank != NO_PAIR) & (rank <= after) & ((rank < before) | ((rank == before) & v.calm[made]))
     at = np.arange(len(rank))
+    before, after = lowest(rank), lowest(rank[::-1])[::-1]
+    hit = (rank != NO_PAIR) & (rank <= after) & (rank <= before)
+    loud = np.flatnonzero(hit & ~v.calm[made])
+    beside = [np.where(loud > 0, symbol[loud - 1], -1), np.where(loud > 1, made[loud - 2], -1)]
+    new = [_find_pairs(v, x, made[loud]) for x in beside]
+    new.append(_find_pairs(v, made[loud], np.where(loud + 2 < len(rank), symbol[np.minimum(loud + 2, len(rank) - 1)], -1)))
+    better = np.zeros(len(loud), bool)
+    for piece in new:
+        better |= (piece >= 0) & (v.ranks[piece] <= rank[loud])
+    last = np.full(len(rank) + 1, -v.reach - 1)
+    last[loud[better] + 1] = loud[better]
+    hit &= (rank < before) | (np.maximum.accumulate(last)[:-1] < at - v.reach)
     run = np.maximum.accumulate(np.where(np.concatenate(([True], rank[1:] != rank[:-1])), at, 0))
     missed = np.maximum.accumulate(np.where(hit, -1, at))
     return np.flatnonzero(hit & (missed < run) & ((at - run) % 2 == 0))
@@ -129,16 +156,15 @@ def merge_words(v: Vocabulary, symbol: np.ndarray, word: np.ndarray, nearby: boo
     made[:-1][word[1:] != word[:-1]] = -1
     while len(symbol):
         rank = np.where(made >= 0, v.ranks[made], NO_PAIR)
-        hit = _best_nearby(rank, made, v) if nearby else _best_in_word(rank, word)
-        if not nearby or not len(hit):  # words without a pair are finished
-            open_words = np.zeros(int(word[-1]) + 1, bool)
-            open_words[word[hit]] = True
-            still = open_words[word]
+        open_words = np.zeros(int(word[-1]) + 1, bool)
+        open_words[word[made >= 0]] = True
+        still = open_words[word]
+        if not still.all():  # words without a pair are finished
             done.append((symbol[~still], word[~still], place[~still]))
-            if not len(hit):
+            symbol, word, place, made, rank = symbol[still], word[still], place[still], made[still], rank[still]
+            if not len(symbol):
                 break
-            moved = np.cumsum(still) - 1
-            symbol, word, place, made, hit = symbol[still], word[still], place[still], made[still], moved[hit]
+        hit = _best_nearby(rank, made, symbol, v) if nearby else _best_in_word(rank, word)
         symbol[hit] = made[hit]
         keep = np.ones(len(symbol), bool)
         keep[hit + 1] = False
@@ -167,6 +193,9 @@ def encode(v: Vocabulary, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndar
     space = chars == ord(SPACE)
     first = space & ~np.concatenate(([False], space[:-1]))
     first[ends[:-1][filled]] = True
+    if v.space_run:  # a long run of spaces is as good as words of the longest piece
+        at = np.arange(len(chars))
+        first |= space & ((at - np.maximum.accumulate(np.where(first, at, 0))) % v.space_run == 0)
     starts = np.flatnonzero(first)
     stops = np.append(starts[1:], len(chars))
     keys = span_hashes(mix(chars.astype(np.uint64) + np.uint64(1)), starts, stops)

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.llm.common import count_tables, documents, land
-from marketlens.llm.words import Words, mix, span_hashes, BYTE_VALUES, IS_SPACE, word_chunks
+from marketlens.llm.words import BYTE_VALUES, IS_SPACE, Words, line_ranges, mix, span_hashes, word_chunks
 
 CLASSES = 32
 ORDER = 4
@@ -170,9 +170,7 @@ def text_statistics(words: Words, window: int = 5) -> dict[str, np.ndarray]:
     """Per document: words, characters in words, symbols, repeated lines, and
     words inside windows that occur twice or more in the document."""
     data, bounds = words.data, words.bounds
-    breaks = np.flatnonzero(data == 10)
-    starts = np.sort(np.concatenate((bounds[:-1], breaks + 1)))
-    ends = np.sort(np.concatenate((breaks, bounds[1:])))
+    starts, ends = line_ranges(words)
     worded = np.searchsorted(words.starts, ends) > np.searchsorted(words.starts, starts)
     starts, ends = starts[worded], ends[worded]
     of = np.searchsorted(bounds, starts, side="right") - 1

@@ -109,9 +109,10 @@ def text_buffer(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarr
     return (np.frombuffer(data, np.uint8) if data is not None and data.size else np.zeros(0, np.uint8)), bounds
 
 
-def split_words(data: np.ndarray, bounds: np.ndarray, row: int = 0) -> Words:
+def split_words(data: np.ndarray, bounds: np.ndarray, row: int = 0, between: np.ndarray = IS_SPACE) -> Words:
+    """Words of consecutive texts; ``between`` marks the bytes that part them."""
     inside = np.zeros(len(data) + 2, dtype=bool)
-    inside[1:-1] = ~IS_SPACE[data]
+    inside[1:-1] = ~between[data]
     start = inside[1:-1] & ~inside[:-2]
     end = inside[1:-1] & ~inside[2:]
     filled = bounds[:-1] < bounds[1:]
@@ -122,7 +123,15 @@ def split_words(data: np.ndarray, bounds: np.ndarray, row: int = 0) -> Words:
     return Words(row, data, bounds, starts, ends, np.searchsorted(starts, bounds))
 
 
-def word_chunks(texts: pa.Array | pa.ChunkedArray, chunk_bytes: int = CHUNK_BYTES) -> Iterator[Words]:
+def line_ranges(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """First and last byte (exclusive) of every line of every document."""
+    breaks = np.flatnonzero(words.data == 10)
+    return (np.sort(np.concatenate((words.bounds[:-1], breaks + 1))),
+            np.sort(np.concatenate((breaks, words.bounds[1:]))))
+
+
+def word_chunks(texts: pa.Array | pa.ChunkedArray, chunk_bytes: int = CHUNK_BYTES,
+                between: np.ndarray = IS_SPACE) -> Iterator[Words]:
     """The column's documents in order, some at a time: up to ``chunk_bytes``
     of text, or one longer document alone."""
     data, bounds = text_buffer(texts)
@@ -130,7 +139,7 @@ def word_chunks(texts: pa.Array | pa.ChunkedArray, chunk_bytes: int = CHUNK_BYTE
     while i < n:
         j = max(i + 1, int(np.searchsorted(bounds, bounds[i] + chunk_bytes, side="right")) - 1)
         j = min(j, n)
-        yield split_words(data[bounds[i]:bounds[j]], bounds[i:j + 1] - bounds[i], i)
+        yield split_words(data[bounds[i]:bounds[j]], bounds[i:j + 1] - bounds[i], i, between)
         i = j
 
 
