@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from marketlens.session import fresh_dir, hadoop_fs
 
 BLOCK = 1 << 14
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def documents(spark: SparkSession, root: str) -> DataFrame:
@@ -20,11 +21,16 @@ def documents(spark: SparkSession, root: str) -> DataFrame:
 
 def land(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` once to the shared folder and read it back, so that later
-    steps neither recompute it nor depend on the executors that made it. The
-    folder goes when the application ends."""
+    steps neither recompute it nor depend on the executors that made it. Its
+    shuffle files go at once, the folder when the application ends."""
     spark = df.sparkSession
     path = fresh_dir(spark, label)
-    df.write.parquet(path)
+    before = spark.conf.get(SHUFFLE_CLEANUP)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
     fs, folder = hadoop_fs(spark, path)
     fs.deleteOnExit(folder)
     return spark.read.schema(df.schema).parquet(path)

@@ -87,7 +87,8 @@ def prefixes(docs: DataFrame, rule: Similarity) -> DataFrame:
             for words in word_chunks(batch.column("text")):
                 rows = {"n": [], "set_a": [], "set_b": [], "prefix": [], "signature": []}
                 for grams in sets_of(words, rule.size):
-                    first = np.lexsort((grams, frequency.value[(grams >> shift).astype(np.int64)]))[:rule.prefix(len(grams))]
+                    often = frequency.value[(grams >> shift).astype(np.int64)]
+                    first = np.argsort(often, kind="stable")[:rule.prefix(len(grams))]
                     # parity of the number of n-grams in each of 256 hash ranges
                     odd = np.bincount((grams & np.uint64(255)).astype(np.int64), minlength=64 * SIGNATURE_WORDS) & 1
                     rows["n"].append(len(grams))
@@ -172,12 +173,13 @@ def near_duplicate_groups(docs: DataFrame, rule: Similarity = Similarity()) -> D
                    .agg(F.min("doc_id").alias("rep"), F.any_value("prefix").alias("prefix"),
                         F.any_value("signature").alias("signature")), "classes")
     entries = classes.select("rep", "n", F.posexplode("prefix").alias("pos", "gram"))
-    leaders = (entries.groupBy("gram").agg(F.count(F.lit(1)).alias("sets"), F.min_by("rep", "pos").alias("leader"),
-                                           F.min("pos").alias("leader_pos"), F.min_by("n", "pos").alias("leader_n"))
-               .where("sets > 1").drop("sets"))
-    shared = land(entries.join(leaders, "gram"), "shared")
+    # most n-grams occur once; only the others need more than a count
+    common = entries.groupBy("gram").count().where("count > 1").select("gram")
+    shared = land(entries.join(common, "gram"), "shared")
+    leaders = shared.groupBy("gram").agg(F.min_by("rep", "pos").alias("leader"), F.min("pos").alias("leader_pos"),
+                                         F.min_by("n", "pos").alias("leader_n"))
 
-    a = shared.select(F.struct(F.col("leader").alias("rep"), F.col("leader_n").alias("n"),
+    a = shared.join(leaders, "gram").select(F.struct(F.col("leader").alias("rep"), F.col("leader_n").alias("n"),
                                F.col("leader_pos").alias("pos")).alias("a"), F.struct("rep", "n", "pos").alias("b"))
     stars = a.where((F.col("a.rep") != F.col("b.rep")) & _may_link("a", "b", rule)).select(
         F.least("a.rep", "b.rep").alias("a"), F.greatest("a.rep", "b.rep").alias("b"))
@@ -193,8 +195,8 @@ def near_duplicate_groups(docs: DataFrame, rule: Similarity = Similarity()) -> D
     across = (open_entries.alias("a").join(open_entries.alias("b"), (F.col("a.gram") == F.col("b.gram"))
               & (F.col("a.component") != F.col("b.component")) & (F.col("a.rep") < F.col("b.rep")) & _may_link("a", "b", rule))
               .select(F.col("a.rep").alias("a"), F.col("b.rep").alias("b")))
-    more = verified(across, classes, docs, rule)
-    components = _groups(land(links.unionByName(more), "links"))
+    more = land(verified(across, classes, docs, rule), "links")
+    components = groups if more.isEmpty() else _groups(links.unionByName(more))
 
     named = (classes.select("set_a", "set_b", "n", "rep").join(components, "rep", "left")
              .select("set_a", "set_b", "n", F.coalesce("component", "rep").alias("component")))
