@@ -9,19 +9,20 @@ from pyspark.sql import functions as F
 
 
 def as_date(value) -> dt.date:
+    """The calendar date of ``value``; a time with an offset gives its date in UTC."""
     if isinstance(value, dt.datetime):
-        return value.date()
+        return as_timestamp(value).date()
     if isinstance(value, dt.date):
         return value
     return dt.date.fromisoformat(str(value))
 
 
 def as_timestamp(value) -> dt.datetime:
-    if isinstance(value, dt.datetime):
-        return value
-    if isinstance(value, dt.date):
+    """``value`` as a naive timestamp in UTC; a time without an offset is in UTC already."""
+    if isinstance(value, dt.date) and not isinstance(value, dt.datetime):
         return dt.datetime(value.year, value.month, value.day)
-    return dt.datetime.fromisoformat(str(value))
+    time = value if isinstance(value, dt.datetime) else dt.datetime.fromisoformat(str(value))
+    return time if time.tzinfo is None else time.astimezone(dt.timezone.utc).replace(tzinfo=None)
 
 
 def utc_now() -> dt.datetime:

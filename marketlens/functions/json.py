@@ -1,7 +1,7 @@
 """JSON documents as Spark variants.
 
-A body is parsed once with ``try_parse_json`` (null when malformed or
-truncated); fields are then read from the binary variant without parsing the
+A body is parsed once with ``try_parse_json`` (null when malformed, truncated
+or followed by anything else); fields are then read from the binary variant without parsing the
 text again. Type checks use ``schema_of_variant`` on the single field, so a
 numeric ``id`` is told apart from a string one.
 """
@@ -15,8 +15,13 @@ NUMERIC_TYPES = ["TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE"]
 
 
 def parse_doc(body: Column | str) -> Column:
+    """The body as a variant if it is one complete JSON value, else null. The
+    parser stops after the first value, so the body is read as the first of
+    exactly two elements of an array: text after it would add a third or break off."""
     b = F.col(body) if isinstance(body, str) else body
-    return F.try_parse_json(b)
+    both = F.try_parse_json(F.concat(F.lit("["), b, F.lit(',"#end"]')))
+    whole = (F.try_variant_get(both, "$[1]", "string") == "#end") & F.try_variant_get(both, "$[2]", "variant").isNull()
+    return F.when(whole, F.try_variant_get(both, "$[0]", "variant"))
 
 
 def is_object(doc: Column, body: Column | str) -> Column:

@@ -2,7 +2,7 @@
 
 ``fold_key`` compares text the way the unique rules and name lookups need:
 outer white space removed, case folded and accents removed (canonical
-decomposition, then combining marks dropped). The accent table is generated
+decomposition, then combining marks dropped). The folding table is generated
 from the Unicode database by that rule, so it runs as one ``translate`` inside
 generated code instead of a Python function per row.
 """
@@ -21,30 +21,33 @@ def _is_mark(ch: str) -> bool:
 
 
 @lru_cache(maxsize=1)
-def accent_table() -> tuple[str, str, str]:
-    """(from, to, dropped): characters whose decomposition is one base letter plus
-    marks map to that letter; combining marks themselves are dropped."""
-    src, dst, drop = [], [], []
-    for code in range(0x80, 0x30000):
+def folding_table() -> tuple[str, str, str, dict[str, str]]:
+    """(from, to, dropped, expanded): characters that fold to one letter once case
+    and marks are gone map to it, combining marks are dropped, and characters
+    such as sharp s fold to several letters. Hangul syllables stay composed."""
+    src, dst, drop, several = [], [], [], {}
+    for code in range(0x41, 0x30000):
         if 0xD800 <= code <= 0xDFFF or 0xAC00 <= code <= 0xD7A3:
             continue
         ch = chr(code)
         if _is_mark(ch):
             drop.append(ch)
             continue
-        decomposed = unicodedata.normalize("NFD", ch)
-        if decomposed == ch:
-            continue
-        base = "".join(c for c in decomposed if not _is_mark(c))
+        folded = unicodedata.normalize("NFD", unicodedata.normalize("NFD", ch).casefold())
+        base = "".join(c for c in folded if not _is_mark(c))
         if len(base) == 1 and base != ch:
             src.append(ch)
             dst.append(base)
-    return "".join(src), "".join(dst), "".join(drop)
+        elif len(base) > 1:
+            several[ch] = base
+    return "".join(src), "".join(dst), "".join(drop), several
 
 
-def strip_accents(col: Column) -> Column:
-    """Accented letters replaced by their base letter; combining marks removed."""
-    src, dst, drop = accent_table()
+def fold(col: Column) -> Column:
+    """Case folded, accented letters replaced by their base letter, combining marks removed."""
+    src, dst, drop, several = folding_table()
+    for ch, letters in several.items():
+        col = F.replace(col, F.lit(ch), F.lit(letters))
     # translate() deletes characters of ``from`` that have no counterpart in ``to``.
     return F.translate(col, src + drop, dst)
 
@@ -57,13 +60,12 @@ def strip_space(col: Column | str) -> Column:
 
 def fold_key(col: Column | str) -> Column:
     """Comparison key: outer white space removed, accents removed, case folded."""
-    return F.lower(strip_accents(strip_space(col)))
+    return fold(strip_space(col))
 
 
 def norm_enum(col: Column | str) -> Column:
     """Enumerated value as compared against its domain: trimmed and lower-cased."""
-    c = F.col(col) if isinstance(col, str) else col
-    return F.lower(F.trim(c))
+    return F.lower(strip_space(col))
 
 
 def digits_only(col: Column | str) -> Column:

@@ -18,8 +18,7 @@ from pyspark.sql import functions as F
 from marketlens.session import cut_lineage
 
 
-def connected_components(pairs: DataFrame, entity: str = "entity", key: str = "key",
-                         max_rounds: int = 1000) -> DataFrame:
+def connected_components(pairs: DataFrame, entity: str = "entity", key: str = "key") -> DataFrame:
     """entity, component (smallest entity id of its component), for entities
     sharing at least one key with another entity."""
     links = pairs.select(F.col(entity).alias("e"), F.col(key).alias("k")) \
@@ -28,7 +27,7 @@ def connected_components(pairs: DataFrame, entity: str = "entity", key: str = "k
         .where(F.col("_lo") != F.col("_hi")).select("k")
     links = cut_lineage(links.join(shared, "k", "left_semi"))
     labels = cut_lineage(links.select("e").distinct().withColumn("label", F.col("e")))
-    for _ in range(max_rounds):
+    while True:
         key_label = links.join(labels, "e").groupBy("k").agg(F.min("label").alias("kl"))
         proposed = links.join(key_label, "k").groupBy("e").agg(F.min("kl").alias("nl"))
         stepped = labels.join(proposed, "e", "left") \

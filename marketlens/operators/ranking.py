@@ -18,6 +18,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketlens.session import cut_lineage
+
 
 def _cols(items: Sequence[Column | str]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in items]
@@ -31,6 +33,13 @@ def top_k_per_group(df: DataFrame, partition: Sequence[str], order: Sequence[Col
     return df.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) <= F.lit(k))
 
 
+def _ranged(df: DataFrame, n: int, group: Sequence[str], order: Sequence[Column]) -> DataFrame:
+    """``df`` range-partitioned on (group, order), with each row's partition in
+    ``_pid``. Written once: a second pass would sample its range boundaries anew."""
+    return cut_lineage(df.repartitionByRange(n, *[F.col(g) for g in group], *order)
+                       .withColumn("_pid", F.spark_partition_id()))
+
+
 def global_row_number(df: DataFrame, group: Sequence[str], order: Sequence[Column | str],
                       name: str = "row_number", num_partitions: int | None = None,
                       size_name: str | None = None) -> DataFrame:
@@ -44,8 +53,7 @@ def global_row_number(df: DataFrame, group: Sequence[str], order: Sequence[Colum
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order_cols = _cols(order)
-    ranged = df.repartitionByRange(n, *[F.col(g) for g in group], *order_cols) \
-        .withColumn("_pid", F.spark_partition_id())
+    ranged = _ranged(df, n, group, order_cols)
     counts = ranged.groupBy("_pid", *group).agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(*group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_pid", *group, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
@@ -71,8 +79,7 @@ def global_running_sum(df: DataFrame, group: Sequence[str], order: Sequence[Colu
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order_cols = _cols(order)
-    ranged = df.repartitionByRange(n, *[F.col(g) for g in group], *order_cols) \
-        .withColumn("_pid", F.spark_partition_id())
+    ranged = _ranged(df, n, group, order_cols)
     sums = ranged.groupBy("_pid", *group).agg(F.sum(weight).alias("_s"))
     before = Window.partitionBy(*group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     cols = ["_pid", *group, F.coalesce(F.sum("_s").over(before), F.lit(0)).alias("_offset")]

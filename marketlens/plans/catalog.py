@@ -200,13 +200,13 @@ def catalog_collection_summary(spark: SparkSession, root: str) -> DataFrame:
                         F.coalesce("n_items", F.lit(0)).cast("long").alias("n_items"),
                         (F.coalesce("_se", F.lit(0)) + F.coalesce("_ie", F.lit(0))).cast("long").alias("n_errors")))
     per_term = per_term.withColumn("processed", F.col("n_items") > 0)
-    run_errors = rejected.groupBy("run_stamp").agg(F.count(F.lit(1)).alias("_re"))
-    totals = (per_term.groupBy("run_stamp").agg(F.sum("n_items").alias("n_items"),
-                                                F.max(F.col("processed").cast("int")).alias("_p"))
-              .join(run_errors, "run_stamp", "left")
-              .select("run_stamp", F.lit(None).cast("string").alias("term"),
-                      F.col("n_items").cast("long"), F.coalesce("_re", F.lit(0)).cast("long").alias("n_errors"),
-                      (F.col("_p") == 1).alias("processed")))
+    # every run has a total, also one that only asked for item details
+    runs = rows.groupBy("run_stamp").agg(F.count("reason").alias("n_errors"))
+    run_items = per_term.groupBy("run_stamp").agg(F.sum("n_items").alias("_items"))
+    n_items = F.coalesce("_items", F.lit(0)).cast("long")
+    totals = (runs.join(run_items, "run_stamp", "left")
+              .select("run_stamp", F.lit(None).cast("string").alias("term"), n_items.alias("n_items"), "n_errors",
+                      (n_items > 0).alias("processed")))
     return per_term.unionByName(totals)
 
 
@@ -314,8 +314,9 @@ def item_field_discovery(spark: SparkSession, root: str) -> DataFrame:
     paths = found[0]
     for part in found[1:]:
         paths = paths.unionByName(part)
-    return paths.groupBy("path").agg(F.count(F.lit(1)).alias("n_docs"),
-                                     F.count(F.when(F.col("_null"), 1)).alias("n_null"))
+    # a document may reach one path twice: a key "a.b" beside an object "a" with a key "b"
+    held = paths.groupBy("path", "response_id").agg(F.bool_or("_null").alias("_null"))
+    return held.groupBy("path").agg(F.count(F.lit(1)).alias("n_docs"), F.count_if("_null").alias("n_null"))
 
 
 # --- SQL statements of the same results, used to test the jobs ----------------------------

@@ -21,7 +21,7 @@ from marketlens.operators.asof import asof_lookup
 from marketlens.operators.latest import latest_by
 from marketlens.plans.common import completed_sales, current_posts
 from marketlens.schema import SCHEMAS
-from marketlens.session import fresh_dir, list_names, path_exists, read_marker, write_marker
+from marketlens.session import fresh_dir, list_names, path_exists, read_marker, remove_own_dir, write_marker
 from marketlens.sinks.storage import (read_partitioned, stage,
                                       swap_in_partitions, write_partitioned)
 from marketlens.sources.tables import read_table
@@ -232,21 +232,26 @@ def snapshot_day(spark: SparkSession, posts: DataFrame, table_path: str, target_
     staging = fresh_dir(spark, "item-history-stage")
     stage(merged_partition(spark, table_path, current, [day], now), staging, ["snapshot_date"], ["post_id"])
     swap_in_partitions(spark, staging, table_path, HISTORY_SCHEMA, ["snapshot_date"])
+    remove_own_dir(spark, staging)
     return day
 
 
-def import_history(spark: SparkSession, root: str) -> str:
-    """Land the exported snapshot log as a table partitioned by snapshot_date."""
-    table = fresh_dir(spark, "item-history")
+def standing_history(spark: SparkSession, root: str, table: str | None = None) -> str:
+    """The path of the history table, partitioned by snapshot_date. If there is
+    none at ``table`` (or no path is given), the exported snapshot log is landed as one."""
+    table = table or fresh_dir(spark, "item-history")
+    if path_exists(spark, f"{table}/_SUCCESS"):
+        return table
     write_partitioned(read_table(spark, root, "item_history"), table, ["snapshot_date"], ["post_id"])
     return table
 
 
-def daily_item_history(spark: SparkSession, root: str, target_date=None, now=None) -> DataFrame:
-    """Load the snapshot log into a partitioned history table, snapshot every
-    listing for ``target_date`` (the date of ``now`` when omitted) and return
-    the whole table after the run."""
-    table = import_history(spark, root)
+def daily_item_history(spark: SparkSession, root: str, target_date=None, now=None, table: str | None = None) -> DataFrame:
+    """Snapshot every listing for ``target_date`` (the date of ``now`` when
+    omitted) into the history table at ``table`` and return the whole table
+    after the run. Only that date's files change. Without a table yet, the
+    landed snapshot log becomes one first."""
+    table = standing_history(spark, root, table)
     snapshot_day(spark, read_table(spark, root, "posts"), table, target_date, now)
     return read_partitioned(spark, table, HISTORY_SCHEMA)
 
@@ -289,13 +294,15 @@ def backfill_days(spark: SparkSession, posts: DataFrame, table_path: str, first,
         write_marker(spark, f"{state}/done/{name}", "ok")
 
 
-def item_history_backfill(spark: SparkSession, root: str, first=None, last=None, now=None) -> DataFrame:
-    """Load the snapshot log into a partitioned history table, snapshot every
-    current listing for each date from ``first`` to ``last`` (both default to
-    the date of ``now``) and return the whole table after the run."""
+def item_history_backfill(spark: SparkSession, root: str, first=None, last=None, now=None,
+                          table: str | None = None) -> DataFrame:
+    """Snapshot every current listing for each date from ``first`` to ``last``
+    (both default to the date of ``now``) into the history table at ``table``
+    and return the whole table after the run. Called again with the same
+    arguments after a stop, it goes on with the dates that are not complete."""
     now = as_timestamp(now) if now is not None else utc_now()
     first = as_date(first) if first is not None else now.date()
     last = as_date(last) if last is not None else first
-    table = import_history(spark, root)
+    table = standing_history(spark, root, table)
     backfill_days(spark, read_table(spark, root, "posts"), table, first, last, now)
     return read_partitioned(spark, table, HISTORY_SCHEMA)

@@ -4,6 +4,7 @@ and the full load of the ten exports with quarantine of rule-breaking rows."""
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,12 +19,13 @@ from marketlens.operators.ranking import global_row_number
 from marketlens.plans import quality
 from marketlens.plans.hierarchy import paths_of
 from marketlens.schema import (DEFAULTS, ENUMS, FOREIGN_KEYS, MARKETPLACE_TABLES, PRIMARY_KEYS, SCHEMAS,
-                               STORED_COLUMNS)
-from marketlens.session import fresh_dir, remove_own_dir
+                               STORED_COLUMNS, UNIQUE)
+from marketlens.session import cut_lineage, fresh_dir, remove_own_dir
 from marketlens.sinks.storage import replace_table
-from marketlens.sources.tables import read_table
+from marketlens.sources.tables import read_table, table_path
 
-DEFAULT_DATABASE = "marketplace"
+# Characters that a category's stored path may have.
+MAX_PATH = 512
 
 
 # --- table reset -----------------------------------------------------------------------------
@@ -57,12 +59,13 @@ def reset_tables(spark: SparkSession, schemas: dict[str, T.StructType], database
         rows, "table_name string, position int, column_name string, data_type string, n_rows bigint")
 
 
-def reset_marketplace_tables(spark: SparkSession, root: str, database: str = DEFAULT_DATABASE) -> DataFrame:
+def reset_marketplace_tables(spark: SparkSession, root: str, database: str | None = None) -> DataFrame:
     """Drop and recreate the ten marketplace tables, empty, in ``database``,
-    with the exported columns and types plus the stored ``sale_total`` and
-    ``hierarchy_path``; returns their columns as read back from the catalog."""
-    schemas = {t: declared_schema(t, read_table(spark, root, t).schema) for t in MARKETPLACE_TABLES}
-    return reset_tables(spark, schemas, database)
+    with the columns and types of the exported files plus the stored
+    ``sale_total`` and ``hierarchy_path``; returns their columns as read back
+    from the catalog. Without a name the tables go to a new database."""
+    schemas = {t: declared_schema(t, spark.read.parquet(table_path(root, t)).schema) for t in MARKETPLACE_TABLES}
+    return reset_tables(spark, schemas, database or f"marketplace_{uuid.uuid4().hex}")
 
 
 # --- defaults and keys -------------------------------------------------------------------------
@@ -146,12 +149,55 @@ def _normalized(df: DataFrame, table: str, now: dt.datetime) -> DataFrame:
     return df.withColumns(enums) if enums else df
 
 
+def load_order() -> list[str]:
+    """The tables, each after those it refers to."""
+    order: list[str] = []
+    while len(order) < len(MARKETPLACE_TABLES):
+        order += [t for t in MARKETPLACE_TABLES if t not in order and all(
+            parent in order or parent == t for child, _, parent, _ in FOREIGN_KEYS if child == t)]
+    return order
+
+
+def _flag_orphans(rows: DataFrame, column: str, parents: DataFrame, pkey: str) -> DataFrame:
+    """Add the reference rule to rows whose ``column`` names no row of ``parents``."""
+    known = parents.select(F.col(pkey).alias("_ref")).distinct()
+    refs = rows.select(F.col(column).alias("_ref")).where(F.col("_ref").isNotNull()).distinct()
+    orphans = refs.join(known, "_ref", "left_anti").withColumn("_orphan", F.lit(True))
+    rule = F.array(F.lit(f"foreign_key:{column}"))
+    return (rows.join(orphans, F.col(column) == F.col("_ref"), "left")
+            .withColumn("_rules", F.when(F.col("_orphan"), F.array_union("_rules", rule)).otherwise(F.col("_rules")))
+            .drop("_ref", "_orphan"))
+
+
+def _settle_categories(rows: DataFrame) -> DataFrame:
+    """Flag categories under a flagged parent, or with a path too long to
+    store, until no further one is found."""
+    def good() -> DataFrame:
+        return rows.where(F.size("_rules") == 0)
+
+    left = good().count()
+    while True:
+        before = left
+        rows = cut_lineage(_flag_orphans(rows, "parent_id", good(), "category_id"))
+        left = good().count()
+        if left == before:
+            long = (paths_of(good()).where(F.length("hierarchy_path") > MAX_PATH)
+                    .select(F.col("category_id").alias("_id"), F.lit(True).alias("_long")))
+            rule = F.array(F.lit("length:hierarchy_path"))
+            rows = cut_lineage(rows.join(long, F.col("category_id") == F.col("_id"), "left")
+                               .withColumn("_rules", F.when(F.col("_long"), F.array_union("_rules", rule)).otherwise(F.col("_rules")))
+                               .drop("_id", "_long"))
+            left = good().count()
+            if left == before:
+                return rows
+
+
 def marketplace_load(spark: SparkSession, root: str, target: str | None = None, now=None) -> DataFrame:
     """Load the ten exports into typed tables under ``target``: versions and
     copies reduced to one row per key, defaults filled, enumerations
     normalised, stored columns computed. Rows that break a declared rule
-    (required, positive, domain, length, range, key or reference) go to a
-    quarantine table with their rules instead. Returns per table the rows
+    (required, positive, domain, length, range, key, unique or reference) go
+    to a quarantine table with their rules instead. Returns per table the rows
     read, loaded and quarantined."""
     now = as_timestamp(now) if now is not None else utc_now()
     target = target or fresh_dir(spark, "marketplace")
@@ -172,24 +218,29 @@ def marketplace_load(spark: SparkSession, root: str, target: str | None = None,
             "_rules", F.when(F.col("_key").isNull() | F.coalesce(F.col("_dup"), F.lit(False)),
                              F.array_append("_rules", F.lit("primary_key"))).otherwise(F.col("_rules"))) \
             .drop("_key", "_dup")
-    for child, column, parent, pkey in FOREIGN_KEYS:
-        parents = prepared[parent].select(F.col(pkey).alias("_ref")).where(F.col("_ref").isNotNull()).distinct()
-        refs = flagged[child].select(F.col(column).alias("_ref")).where(F.col("_ref").isNotNull()).distinct()
-        orphans = refs.join(parents, "_ref", "left_anti").withColumn("_orphan", F.lit(True))
-        f = flagged[child].join(orphans, flagged[child][column] == orphans["_ref"], "left")
-        flagged[child] = f.withColumn(
-            "_rules", F.when(F.coalesce(F.col("_orphan"), F.lit(False)),
-                             F.array_append("_rules", F.lit(f"foreign_key:{column}")))
-            .otherwise(F.col("_rules"))).drop("_ref", "_orphan")
+    shared = quality.unique_violations_of({t: prepared[t] for t in UNIQUE})
+    for t in UNIQUE:
+        repeats = (shared.where(F.col("table_name") == t).groupBy(F.col("row_key").alias("_key"))
+                   .agg(F.collect_set("rule").alias("_shared")))
+        flagged[t] = (flagged[t].join(repeats, quality.row_key(t) == F.col("_key"), "left")
+                      .withColumn("_rules", F.concat("_rules", F.coalesce("_shared", F.array().cast("array<string>"))))
+                      .drop("_key", "_shared"))
 
     # Each table's flagged rows are computed once and landed, then split into
-    # the loaded table and its quarantined rows.
+    # the loaded table and its quarantined rows. Parents load first, so a row
+    # whose parent was quarantined is quarantined as well.
     quarantine_path = f"{target}/_quarantine"
     flagged_root = fresh_dir(spark, "load-flagged")
     counts, rejected = [], []
-    for t in MARKETPLACE_TABLES:
-        flagged[t].write.mode("overwrite").parquet(f"{flagged_root}/{t}")
+    for t in load_order():
+        checked = flagged[t]
+        for child, column, parent, pkey in FOREIGN_KEYS:
+            if child == t and parent != t:
+                checked = _flag_orphans(checked, column, spark.read.parquet(f"{target}/{parent}"), pkey)
+        checked.write.mode("overwrite").parquet(f"{flagged_root}/{t}")
         f = spark.read.parquet(f"{flagged_root}/{t}")
+        if t == "categories":
+            f = _settle_categories(f)
         good = f.where(F.size("_rules") == 0).drop("_rules")
         if t == "purchases":
             total = exact_total("quantity", "unit_price")

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketlens.schema import SCHEMAS
-from marketlens.session import fresh_dir, hadoop_fs, path_exists
+from marketlens.session import fresh_dir, hadoop_fs, path_exists, remove_own_dir
 from marketlens.sinks.storage import read_partitioned, stage, swap_in_partitions, write_partitioned
 from marketlens.sources.tables import table_path
 
@@ -48,6 +48,7 @@ def upsert_batch(batch: DataFrame, target: str, keys: Sequence[str], partition_b
     landed = fresh_dir(spark, "upsert-batch")
     batch.select(*columns).write.parquet(landed)
     _merge(spark, spark.read.schema(schema).parquet(landed), target, keys, partition_by, schema)
+    remove_own_dir(spark, landed)
 
 
 def _merge(spark: SparkSession, batch: DataFrame, target: str, keys: Sequence[str],
@@ -58,17 +59,17 @@ def _merge(spark: SparkSession, batch: DataFrame, target: str, keys: Sequence[st
         # first batch: nothing to merge with and nothing read from the target
         write_partitioned(batch, target, partition_by, keys)
         return
-    # Partitions the batch touches: a small table (at most one row per
-    # partition), so its broadcast is bounded; the semi join on partition
-    # columns lets dynamic partition pruning skip every other partition.
+    # Partitions the batch touches, at most one row each; the semi join on
+    # partition columns lets dynamic partition pruning skip every other one.
     touched = batch.select(*partition_by).distinct()
     existing = read_partitioned(spark, target, schema) \
-        .join(F.broadcast(touched), list(partition_by), "left_semi")
+        .join(touched, list(partition_by), "left_semi")
     kept = existing.join(batch.select(*keys), list(keys), "left_anti")
     merged = kept.unionByName(batch)
     staging = fresh_dir(spark, "upsert-stage")
     stage(merged, staging, partition_by, keys)
     swap_in_partitions(spark, staging, target, schema, partition_by)
+    remove_own_dir(spark, staging)
 
 
 def run_to_end(query) -> None:

@@ -7,7 +7,7 @@ def test_registry_lists_table_jobs():
                  "item_catalog_export", "category_paths", "approx_heavy_listings"]:
         assert name in registry
     assert "merged_listings" not in registry
-    assert "import_history" not in registry and "load_tables" not in registry
+    assert "standing_history" not in registry and "load_tables" not in registry
 
 
 def test_cli_writes_a_job_result(spark, sf0001, scratch):

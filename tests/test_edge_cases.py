@@ -150,7 +150,7 @@ def test_snapshot_rerun_and_missing_listing(spark, scratch):
     root = write_tables(spark, "file://" + scratch, {"item_history": [
         {"post_id": 9, "snapshot_date": "2021-05-01", "post_price": "1.00", "post_status": "active",
          "recorded_at": "2021-05-01 10:00:00"}]})
-    table = history.import_history(spark, root)
+    table = history.standing_history(spark, root)
     first = spark.createDataFrame([(1, 1, 1, "10.00", "active"), (2, 1, 1, "20.00", "active")],
                                   "post_id long, product_id long, seller_id long, post_price string, post_status string")
     first = first.withColumn("post_price", first.post_price.cast("decimal(10,2)")) \

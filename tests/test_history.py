@@ -73,7 +73,7 @@ def test_daily_item_history_replaces_only_target_date(spark, sf0001):
 
 def test_daily_item_history_rerun_is_idempotent(spark, sf0001):
     now = dt.datetime(2021, 6, 1, 12, 0, 0)
-    table = history.import_history(spark, sf0001)
+    table = history.standing_history(spark, sf0001)
     posts = read_table(spark, sf0001, "posts")
     history.snapshot_day(spark, posts, table, "2021-03-15", now)
     first = norm_rows(spark_rows(history.read_partitioned(spark, table, history.HISTORY_SCHEMA)))
@@ -84,7 +84,7 @@ def test_daily_item_history_rerun_is_idempotent(spark, sf0001):
 
 def test_null_target_date_is_date_of_now(spark, sf0001):
     now = dt.datetime(2021, 6, 1, 12, 0, 0)
-    table = history.import_history(spark, sf0001)
+    table = history.standing_history(spark, sf0001)
     day = history.snapshot_day(spark, read_table(spark, sf0001, "posts"), table, None, now)
     assert day == dt.date(2021, 6, 1)
 
@@ -99,7 +99,7 @@ def test_backfill_equals_daily_runs_and_survives_restart(spark, sf0001):
     assert norm_rows(spark_rows(got)) == norm_rows(spark_rows(want))
 
     # a stop after two dates: later dates have no completion record
-    table = history.import_history(spark, sf0001)
+    table = history.standing_history(spark, sf0001)
     posts = read_table(spark, sf0001, "posts")
     history.backfill_days(spark, posts, table, days[0], days[-1], now)
     local = table.replace("file:", "")
