@@ -191,9 +191,10 @@ def near_duplicate_groups(docs: DataFrame, rule: Similarity = Similarity()) -> D
     grouped = land(grouped, "grouped")
     mixed = (grouped.groupBy("gram").agg(F.min("component").alias("lo"), F.max("component").alias("hi"))
              .where("lo < hi").select("gram"))
-    open_entries = land(grouped.join(mixed, "gram", "left_semi"), "open")
+    open_entries = land(grouped.join(mixed, "gram", "left_semi").join(classes.select("rep", "signature"), "rep"), "open")
     across = (open_entries.alias("a").join(open_entries.alias("b"), (F.col("a.gram") == F.col("b.gram"))
-              & (F.col("a.component") != F.col("b.component")) & (F.col("a.rep") < F.col("b.rep")) & _may_link("a", "b", rule))
+              & (F.col("a.component") != F.col("b.component")) & (F.col("a.rep") < F.col("b.rep")) & _may_link("a", "b", rule)
+              & _same_suffix(rule))
               .select(F.col("a.rep").alias("a"), F.col("b.rep").alias("b")))
     more = land(verified(across, classes, docs, rule), "links")
     components = groups if more.isEmpty() else _groups(links.unionByName(more))
