@@ -71,8 +71,10 @@ def mark_exact_duplicates(docs: DataFrame) -> DataFrame:
     told = rows.select("doc_id", F.xxhash64("bare").alias("_text"), "chars", F.sha2("bare", 256).alias("text_sha256"))
     members = groups.select(F.col("id.doc_id").alias("doc_id"), F.col("id.text").alias("_text"),
                             "group", "group_size").distinct()
-    joined = told.join(members, ["doc_id", "_text"], "left")
-    best = (joined.where(F.col("group").isNotNull())
+    # a document that is alone is a group of its own, so that such rows don't share a null key
+    joined = (told.join(members, ["doc_id", "_text"], "left")
+              .withColumn("group", F.coalesce("group", F.struct("doc_id", F.col("_text").alias("text")))))
+    best = (joined.where(F.col("group_size").isNotNull())
             .groupBy("group").agg(F.max(F.struct("chars", F.bitwise_not("doc_id").alias("rank"))).alias("best"))
             .select("group", F.bitwise_not("best.rank").alias("_keep")))
     keep = F.coalesce("_keep", "doc_id")
