@@ -246,10 +246,11 @@ def quality_verdicts(docs: DataFrame, band_width: float = BAND_WIDTH) -> DataFra
     usual = scored.where(~F.col("base_failed"))
     middle = usual.groupBy("language").agg(F.percentile_approx("log_perplexity", F.lit(0.5), F.lit(10000)).alias("middle"))
     away = F.abs(F.col("log_perplexity") - F.col("middle")) / spread_factor()
-    bands = (usual.join(middle, "language").groupBy("language", "middle")
+    # one row per language with a model, so at most OWN_MODELS + 1
+    bands = (usual.join(F.broadcast(middle), "language").groupBy("language", "middle")
              .agg((F.percentile_approx(away, F.lit(0.5), F.lit(10000)) * 1.4826).alias("deviation")))
     far = F.coalesce(away > F.lit(band_width) * F.greatest("deviation", F.lit(0.01)), F.lit(False))
-    return (scored.join(bands, "language", "left")
+    return (scored.join(F.broadcast(bands), "language", "left")
             .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
                     (~F.col("base_failed") & ~far).alias("kept"), F.exp("log_perplexity").alias("perplexity"), "language"))
 
