@@ -52,6 +52,19 @@ def sets_of(words: Words, size: int) -> list[np.ndarray]:
     return [np.unique(hashes[a:b]) for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
 
 
+def parities(grams: np.ndarray) -> np.ndarray:
+    """Whether the number of n-grams in each hash bin is odd, as packed bits.
+    There are at least as many bins as n-grams, and always a power of two."""
+    bins = max(64 * SIGNATURE_WORDS, 1 << (len(grams) - 1).bit_length()) if len(grams) else 64 * SIGNATURE_WORDS
+    odd = np.bincount((grams & np.uint64(bins - 1)).astype(np.int64), minlength=bins) & 1
+    return np.packbits(odd.astype(np.uint8))
+
+
+def folded(sketch: np.ndarray, size: int) -> np.ndarray:
+    """The parities of the same set in fewer bins, ``size`` bytes of them."""
+    return np.bitwise_xor.reduce(sketch.reshape(-1, size), axis=0)
+
+
 @dataclass(frozen=True)
 class Similarity:
     """Linked when ``100 * intersection >= percent * union``."""
@@ -70,7 +83,8 @@ class Similarity:
 
 def prefixes(docs: DataFrame, rule: Similarity) -> DataFrame:
     """Per document: size of its set, two hashes that name the set, its first
-    n-grams in rare-first order, and a signature for the suffix filter."""
+    n-grams in rare-first order, and a signature and a sketch for the suffix
+    filters: short enough to go along with every n-gram, and as long as the set needs."""
     spark = docs.sparkSession
     shift = np.uint64(64 - FREQUENCY_BITS)
 
@@ -85,23 +99,24 @@ def prefixes(docs: DataFrame, rule: Similarity) -> DataFrame:
         for batch in batches:
             ids = batch.column("doc_id")
             for words in word_chunks(batch.column("text")):
-                rows = {"n": [], "set_a": [], "set_b": [], "prefix": [], "signature": []}
+                rows = {"n": [], "set_a": [], "set_b": [], "prefix": [], "signature": [], "sketch": []}
                 for grams in sets_of(words, rule.size):
                     often = frequency.value[(grams >> shift).astype(np.int64)]
                     first = np.argsort(often, kind="stable")[:rule.prefix(len(grams))]
-                    # parity of the number of n-grams in each of 256 hash ranges
-                    odd = np.bincount((grams & np.uint64(255)).astype(np.int64), minlength=64 * SIGNATURE_WORDS) & 1
+                    sketch = parities(grams)
                     rows["n"].append(len(grams))
                     rows["set_a"].append(int(grams.sum(dtype=np.uint64).view(np.int64)))
                     rows["set_b"].append(int(mix(grams ^ np.uint64(0xA5A5A5A5A5A5A5A5)).sum(dtype=np.uint64).view(np.int64)))
                     rows["prefix"].append(grams[first].view(np.int64))
-                    rows["signature"].append(np.packbits(odd.astype(np.uint8)).view(np.int64))
+                    rows["signature"].append(folded(sketch, 8 * SIGNATURE_WORDS).view(np.int64))
+                    rows["sketch"].append(sketch.tobytes())
                 yield pa.RecordBatch.from_pydict({"doc_id": ids.slice(words.row, len(words)), **rows}, schema=pa.schema([
                     ("doc_id", pa.int64()), ("n", pa.int32()), ("set_a", pa.int64()), ("set_b", pa.int64()),
-                    ("prefix", pa.list_(pa.int64())), ("signature", pa.list_(pa.int64()))]))
+                    ("prefix", pa.list_(pa.int64())), ("signature", pa.list_(pa.int64())),
+                    ("sketch", pa.binary())]))
 
     return docs.select("doc_id", "text").mapInArrow(
-        describe, "doc_id long, n int, set_a long, set_b long, prefix array<long>, signature array<long>")
+        describe, "doc_id long, n int, set_a long, set_b long, prefix array<long>, signature array<long>, sketch binary")
 
 
 def _may_link(a: str, b: str, rule: Similarity) -> Column:
@@ -121,12 +136,32 @@ def _same_suffix(rule: Similarity) -> Column:
     return differing <= n_a + n_b - F.lit(2) * rule.overlap(n_a, n_b)
 
 
+def _sketches_allow(rule: Similarity):
+    """A task function that keeps the pairs whose sketches differ in no more
+    bins than two similar sets of these sizes can."""
+    def allow(batches):
+        for batch in batches:
+            keep = []
+            for n, left, right in zip(batch.column("n").to_pylist(), batch.column("left"), batch.column("right"), strict=True):
+                x, y = np.frombuffer(left.as_buffer(), np.uint8), np.frombuffer(right.as_buffer(), np.uint8)
+                size = min(len(x), len(y))
+                differing = int(np.unpackbits(folded(x, size) ^ folded(y, size)).sum())
+                keep.append(differing <= n + 2 * (-rule.percent * n // (100 + rule.percent)))
+            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+
+    return allow
+
+
 def verified(pairs: DataFrame, classes: DataFrame, docs: DataFrame, rule: Similarity) -> DataFrame:
     """The pairs (``a``, ``b``) whose whole sets are similar enough."""
     sides = classes.select("rep", "n", "signature")
-    close = land(pairs.distinct().alias("p").join(sides.alias("a"), F.col("p.a") == F.col("a.rep"))
-                 .join(sides.alias("b"), F.col("p.b") == F.col("b.rep")).where(_same_suffix(rule)).select("p.a", "p.b"),
-                 "pairs")
+    near = (pairs.distinct().alias("p").join(sides.alias("a"), F.col("p.a") == F.col("a.rep"))
+            .join(sides.alias("b"), F.col("p.b") == F.col("b.rep")).where(_same_suffix(rule))
+            .select("p.a", "p.b", (F.col("a.n") + F.col("b.n")).alias("n")))
+    # whole sets are large, so the sketches rule out what they can first
+    close = land(near.join(classes.select(F.col("rep").alias("a"), F.col("sketch").alias("left")), "a")
+                 .join(classes.select(F.col("rep").alias("b"), F.col("sketch").alias("right")), "b")
+                 .select("a", "b", "n", "left", "right").mapInArrow(_sketches_allow(rule), "a long, b long"), "pairs")
     wanted = close.select(F.col("a").alias("doc_id")).union(close.select("b")).distinct()
 
     def sets(batches):
@@ -171,7 +206,7 @@ def near_duplicate_groups(docs: DataFrame, rule: Similarity = Similarity()) -> D
     described = land(prefixes(docs, rule), "prefixes")
     classes = land(described.where("n > 0").groupBy("set_a", "set_b", "n")
                    .agg(F.min("doc_id").alias("rep"), F.any_value("prefix").alias("prefix"),
-                        F.any_value("signature").alias("signature")), "classes")
+                        F.any_value("signature").alias("signature"), F.any_value("sketch").alias("sketch")), "classes")
     entries = classes.select("rep", "n", F.posexplode("prefix").alias("pos", "gram"))
     # most n-grams occur once; only the others need more than a count
     common = entries.groupBy("gram").count().where("count > 1").select("gram")

@@ -5,6 +5,7 @@ import hashlib
 import os
 import zlib
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -213,3 +214,17 @@ def test_pipeline_keeps_columns_and_shrinks(docs, tmp_path):
             assert out.dtypes == df.dtypes
         df = out
     assert df.count() > 0 and "ids" in df.columns
+
+
+def test_sketches_count_differences_at_any_fold():
+    """Bins of unequal parity never outnumber the n-grams in which two sets differ."""
+    rng = np.random.default_rng(3)
+    for n in (0, 1, 255, 257, 1000, 5000):
+        x = rng.integers(0, 2**63, n, dtype=np.int64).view(np.uint64)
+        y = np.concatenate((x[n // 5:], rng.integers(0, 2**63, n // 9, dtype=np.int64).view(np.uint64)))
+        a, b = near_duplicates.parities(x), near_duplicates.parities(y)
+        size = min(len(a), len(b))
+        assert 8 * len(a) >= n
+        assert (near_duplicates.folded(b, 32) == near_duplicates.folded(near_duplicates.folded(b, size), 32)).all()
+        differing = np.unpackbits(near_duplicates.folded(a, size) ^ near_duplicates.folded(b, size)).sum()
+        assert differing <= len(np.setxor1d(x, y))
