@@ -1,9 +1,14 @@
 """Score documents by cross-entropy difference between two language models.
 
 A target model (documents known to be good) and a background model (all
-documents) are bigram models with one vocabulary, the same smoothing and tables of
-the same size. Their loss per word, target less background, is low for
+documents) are word bigram models with one vocabulary, every word of the corpus,
+and the same smoothing. Their loss per word, target less background, is low for
 documents that resemble the target more than they resemble everything.
+
+The counts grow with the corpus, so they are a table and never leave the
+executors. Documents are dealt into blocks of bounded size. A block counts its
+distinct n-grams, the counts of all blocks are summed, and each block gets back
+the sums of the n-grams that it holds, however often it holds them.
 """
 
 from __future__ import annotations
@@ -13,90 +18,89 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm.common import count_tables, documents
-from marketlens.llm.words import Words, word_chunks
+from marketlens.llm.common import documents, land
+from marketlens.llm.words import Words, mix, word_chunks
 
-# Words with an id of their own, the most frequent of all documents. Ids 0 and 1
-# stand for the start of a text and for every other word.
-VOCABULARY = 1022
-START, OTHER = 0, 1
+BLOCK_BYTES = 16 << 20
 SMOOTHING = 50.0
-COUNT_BYTES = 4 << 20
-
-
-def frequent_words(docs: DataFrame, size: int = VOCABULARY) -> np.ndarray:
-    """The sorted hashes of the ``size`` most frequent words of all documents."""
-    def count(batches):
-        for batch in batches:
-            for words in word_chunks(batch.column("text"), COUNT_BYTES):
-                hashes, counts = np.unique(words.hashes(lower=True), return_counts=True)
-                yield pa.RecordBatch.from_pydict({"word": hashes.view(np.int64), "n": counts})
-
-    top = (docs.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
-           .orderBy(F.desc("n"), "word").limit(size))
-    return np.sort(np.array([r["word"] for r in top.collect()], np.int64).view(np.uint64))
-
-
-def bigrams(words: Words, vocabulary: np.ndarray) -> np.ndarray:
-    """For each word the index of (word before it, word) in a square table."""
-    if not len(words.starts):
-        return np.zeros(0, np.int64)
-    hashes, width = words.hashes(lower=True), len(vocabulary) + 2
-    ids = np.full(len(hashes), OTHER, np.int64)
-    if len(vocabulary):
-        at = np.minimum(np.searchsorted(vocabulary, hashes), len(vocabulary) - 1)
-        ids = np.where(vocabulary[at] == hashes, at + 2, OTHER)
-    before = np.concatenate(([START], ids[:-1]))
-    before[words.docs[:-1][words.counts() > 0]] = START
-    return before * width + ids
-
+# Keys of the n-gram of no words, which counts all words, and of the start of a text.
+EVERY_WORD, START = np.uint64(0), np.uint64(1)
 
-def bigram_losses(counts: np.ndarray, width: int, smoothing: float = SMOOTHING) -> np.ndarray:
-    """Negative log probability of each word after each other, smoothed towards the word's own frequency."""
-    pairs = counts.reshape(width, width).astype(np.float64)
-    single = pairs.sum(0) + 1
-    single /= single.sum()
-    return -np.log((pairs + smoothing * single) / (pairs.sum(1, keepdims=True) + smoothing)).astype(np.float32).ravel()
 
-
-def cross_entropy_difference(docs: DataFrame, target: DataFrame) -> DataFrame:
+def ngram_keys(words: Words) -> np.ndarray:
+    """Three rows of keys: each word, what stands before it, and both together."""
+    word = words.hashes(lower=True)
+    before = np.roll(word, 1)
+    before[words.docs[:-1][words.counts() > 0]] = START
+    before = mix(before + np.uint64(0x9E3779B97F4A7C15))
+    return np.stack((word, before, mix(before * np.uint64(3) + word)))
+
+
+def count_block(texts: pa.Table, target: pa.Table) -> pa.Table:
+    """How often the block's documents, and those of them in ``target``, hold each n-gram."""
+    wanted = set(target.column("doc_id").to_pylist())
+    good = np.array([i in wanted for i in texts.column("doc_id").to_pylist()], bool)
+    every, chosen = [], []
+    for words in word_chunks(texts.column("text")):
+        keys = ngram_keys(words)
+        every.append(keys.ravel())
+        chosen.append(keys[:, np.repeat(good[words.row:words.row + len(words)], words.counts())].ravel())
+    every, chosen = (np.concatenate([np.zeros(0, np.uint64), *x]) for x in (every, chosen))
+    grams, counts = np.unique(every, return_counts=True)
+    in_target = np.zeros(len(grams), np.int64)
+    found, times = np.unique(chosen, return_counts=True)
+    in_target[np.searchsorted(grams, found)] = times
+    block = texts.column("block")[0].as_py() if len(texts) else 0
+    return pa.table({"block": pa.array(np.full(len(grams) + 1, block, np.int64)),
+                     "gram": np.append(grams, EVERY_WORD).view(np.int64),
+                     "in_all": np.append(counts, len(every) // 3), "in_target": np.append(in_target, len(chosen) // 3)})
+
+
+def word_losses(word: np.ndarray, before: np.ndarray, pair: np.ndarray, total: int, usual: np.ndarray,
+                smoothing: float = SMOOTHING) -> np.ndarray:
+    """Negative log probability of each word after the one before it. Counts of
+    pairs are smoothed towards those of words, and these towards ``usual``, the
+    words' shares of the whole corpus."""
+    alone = (word + smoothing * usual) / (total + smoothing)
+    return -np.log((pair + smoothing * alone) / (before + smoothing))
+
+
+def score_block(texts: pa.Table, counts: pa.Table) -> pa.Table:
+    """Mean losses of the block's documents, from the counts of its n-grams."""
+    grams = counts.column("gram").to_numpy().view(np.uint64)
+    order = np.argsort(grams)
+    grams = grams[order]
+    in_all, in_target = (counts.column(c).to_numpy()[order] for c in ("in_all", "in_target"))
+    rows = {"n_words": [np.zeros(0, np.int64)], "target_loss": [np.zeros(0)], "background_loss": [np.zeros(0)]}
+    for words in word_chunks(texts.column("text")):
+        at, n = np.searchsorted(grams, ngram_keys(words)), words.counts()
+        usual = in_all[at[0]] / max(in_all[0], 1)
+        rows["n_words"].append(n)
+        for name, table in (("target_loss", in_target), ("background_loss", in_all)):
+            total = np.concatenate(([0.0], np.cumsum(word_losses(*table[at], table[0], usual))))
+            rows[name].append(np.diff(total[words.docs]) / np.maximum(n, 1))
+    n, *losses = (np.concatenate(x) for x in rows.values())
+    return pa.table({"doc_id": texts.column("doc_id"), "n_words": n,
+                     "target_loss": pa.array(losses[0], mask=n == 0), "background_loss": pa.array(losses[1], mask=n == 0)})
+
+
+def cross_entropy_difference(docs: DataFrame, target: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Per row of ``docs`` (``doc_id``, ``text``): ``doc_id``, ``n_words``, the
     mean loss per word under both models, and ``score``, their difference.
 
     ``target`` holds the ``doc_id`` of the target documents. Texts without words
-    have null losses. Without any target document its model knows no words, and
-    scores only say how common a text's words are.
+    have null losses. Without any target document all that its model knows are
+    the words' shares of the corpus. An empty table gives an empty table.
     """
-    spark = docs.sparkSession
-    vocabulary = spark.sparkContext.broadcast(frequent_words(docs))
-    width = len(vocabulary.value) + 2
-    marked = docs.select("doc_id", "text").join(target.select("doc_id", F.lit(True).alias("good")).distinct(), "doc_id", "left")
-
-    def counted(batch):
-        good = batch.column("good").fill_null(False).to_numpy(zero_copy_only=False)
-        for words in word_chunks(batch.column("text")):
-            found = bigrams(words, vocabulary.value)
-            yield "background", found
-            yield "target", found[np.repeat(good[words.row:words.row + len(words)], words.counts())]
-
-    counts = count_tables(marked.select("text", "good"), counted, width * width)
-    empty = np.zeros(width * width, np.int64)
-    losses = spark.sparkContext.broadcast([bigram_losses(counts.get(n, empty), width) for n in ("target", "background")])
-
-    def score(batches):
-        for batch in batches:
-            for words in word_chunks(batch.column("text")):
-                found, n = bigrams(words, vocabulary.value), words.counts()
-                means = []
-                for table in losses.value:
-                    total = np.concatenate(([0.0], np.cumsum(table[found], dtype=np.float64)))
-                    means.append(np.diff(total[words.docs]) / np.maximum(n, 1))
-                yield pa.RecordBatch.from_pydict({
-                    "doc_id": batch.column("doc_id").slice(words.row, len(words)), "n_words": n,
-                    "target_loss": pa.array(means[0], mask=n == 0), "background_loss": pa.array(means[1], mask=n == 0)})
-
-    return (docs.select("doc_id", "text")
-            .mapInArrow(score, "doc_id long, n_words long, target_loss double, background_loss double")
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    block = F.pmod(F.xxhash64("doc_id"), F.lit(size // block_bytes + 1)).alias("block")
+    texts = docs.select(block, "doc_id", "text").groupBy("block")
+    counted = land(texts.cogroup(target.select(block, "doc_id").distinct().groupBy("block"))
+                   .applyInArrow(count_block, "block long, gram long, in_all long, in_target long"), "ngrams")
+    sums = counted.groupBy("gram").agg(F.sum("in_all").alias("in_all"), F.sum("in_target").alias("in_target"))
+    known = land(counted.select("block", "gram").join(sums, "gram"), "counts")
+    return (texts.cogroup(known.groupBy("block"))
+            .applyInArrow(score_block, "doc_id long, n_words long, target_loss double, background_loss double")
             .withColumn("score", F.col("target_loss") - F.col("background_loss")))
 
 

@@ -181,6 +181,34 @@ def test_scores_prefer_target_like_text(docs):
     assert all((held[i] is None) == (not words(t)) for i, t in texts.items())
 
 
+def test_scores_match_plain_bigram_models(docs):
+    df, texts = docs
+    good = {i for i in texts if i % 3 == 0}
+    lower = {i: words((t or "").translate({c: c + 32 for c in range(65, 91)})) for i, t in texts.items()}
+    models = []
+    for chosen in (good, set(texts)):
+        word, before, pair = (collections.Counter() for _ in range(3))
+        for i in chosen:
+            word.update(lower[i])
+            before.update([None, *lower[i]][:len(lower[i])])
+            pair.update(zip([None, *lower[i]], lower[i]))
+        models.append((word, before, pair, sum(word.values())))
+    usual, every = models[1][0], models[1][3]
+
+    def loss(model, w):
+        word, before, pair, total = model
+        alone = {x: (word[x] + 50 * usual[x] / every) / (total + 50) for x in set(w)}
+        return -sum(np.log((pair[v, x] + 50 * alone[x]) / (before[v] + 50)) for v, x in zip([None, *w], w)) / len(w)
+
+    target = df.where("doc_id % 3 = 0").select("doc_id")
+    got = lm_scores.cross_entropy_difference(df, target.union(target), block_bytes=20_000).collect()
+    assert len(got) == len(texts)
+    for r in got:
+        w = lower[r.doc_id]
+        assert r.n_words == len(w)
+        assert (r.target_loss, r.background_loss) == (pytest.approx((loss(models[0], w), loss(models[1], w))) if w else (None, None))
+
+
 def test_licences(spark):
     mit = licences.LICENCE_TEXTS["MIT"]
     rows = {1: "MIT License\n\nCopyright (c) 2020 Jo Doe\n\n" + mit.upper(), 2: mit.replace("sublicense", "sub-licence"),
