@@ -5,10 +5,10 @@ documents) are word bigram models with one vocabulary, every word of the corpus,
 and the same smoothing. Their loss per word, target less background, is low for
 documents that resemble the target more than they resemble everything.
 
-The counts grow with the corpus, so they are a table and never leave the
-executors. Documents are dealt into blocks of bounded size. A block counts its
-distinct n-grams, the counts of all blocks are summed, and each block gets back
-the sums of the n-grams that it holds, however often it holds them.
+The counts grow with the corpus, so they never leave the executors. Documents
+are dealt into blocks of bounded size. A block counts its distinct n-grams and
+sends them, cut into ranges of their hashes, to be summed over all blocks; what
+comes back are the sums alone, in the order of the block's own n-grams.
 """
 
 from __future__ import annotations
@@ -26,6 +26,9 @@ SMOOTHING = 50.0
 # Keys of the n-gram of no words, which counts all words, and of the start of a text.
 EVERY_WORD, START = np.uint64(0), np.uint64(1)
 
+COUNTED = pa.schema([("part", pa.int64()), ("block", pa.int64()), ("grams", pa.binary()), ("in_all", pa.binary()),
+                     ("in_target", pa.binary())])
+
 
 def ngram_keys(words: Words) -> np.ndarray:
     """Three rows of keys: each word, what stands before it, and both together."""
@@ -36,24 +39,46 @@ def ngram_keys(words: Words) -> np.ndarray:
     return np.stack((word, before, mix(before * np.uint64(3) + word)))
 
 
-def count_block(texts: pa.Table, target: pa.Table) -> pa.Table:
-    """How often the block's documents, and those of them in ``target``, hold each n-gram."""
-    wanted = set(target.column("doc_id").to_pylist())
-    good = np.array([i in wanted for i in texts.column("doc_id").to_pylist()], bool)
-    every, chosen = [], []
-    for words in word_chunks(texts.column("text")):
-        keys = ngram_keys(words)
-        every.append(keys.ravel())
-        chosen.append(keys[:, np.repeat(good[words.row:words.row + len(words)], words.counts())].ravel())
-    every, chosen = (np.concatenate([np.zeros(0, np.uint64), *x]) for x in (every, chosen))
-    grams, counts = np.unique(every, return_counts=True)
-    in_target = np.zeros(len(grams), np.int64)
-    found, times = np.unique(chosen, return_counts=True)
-    in_target[np.searchsorted(grams, found)] = times
-    block = texts.column("block")[0].as_py() if len(texts) else 0
-    return pa.table({"block": pa.array(np.full(len(grams) + 1, block, np.int64)),
-                     "gram": np.append(grams, EVERY_WORD).view(np.int64),
-                     "in_all": np.append(counts, len(every) // 3), "in_target": np.append(in_target, len(chosen) // 3)})
+def block_ngrams(texts: pa.Table) -> tuple[np.ndarray, list[tuple[Words, np.ndarray]]]:
+    """The sorted distinct n-grams of a block, and where those of its texts are among them."""
+    keys = [(words, ngram_keys(words)) for words in word_chunks(texts.column("text"))]
+    grams = np.unique(np.concatenate([np.array([EVERY_WORD]), *(k.ravel() for _, k in keys)]))
+    return grams, [(words, np.searchsorted(grams, k)) for words, k in keys]
+
+
+def count_block(ranges: int):
+    """A function that counts how often a block's documents, and those of them
+    among the target's, hold each n-gram: a row per range of n-gram hashes."""
+    def count(texts: pa.Table, target: pa.Table) -> pa.Table:
+        if not len(texts):  # a side without rows has no columns either
+            return COUNTED.empty_table()
+        wanted = set(target.column("target_id").to_pylist()) if len(target) else set()
+        good = np.array([i in wanted for i in texts.column("doc_id").to_pylist()], bool)
+        grams, places = block_ngrams(texts)
+        in_all, in_target = np.zeros(len(grams), np.uint32), np.zeros(len(grams), np.uint32)
+        for words, at in places:
+            chosen = at[:, np.repeat(good[words.row:words.row + len(words)], words.counts())]
+            for counts, found in ((in_all, at), (in_target, chosen)):
+                counts += np.bincount(found.ravel(), minlength=len(grams)).astype(np.uint32)
+                counts[0] += found.shape[1]
+        part, first = np.unique(((grams >> np.uint64(32)) * np.uint64(ranges)) >> np.uint64(32), return_index=True)
+        cuts = list(zip(first, [*first[1:], len(grams)], strict=True))
+        block = texts.column("block")[0].as_py()
+        return pa.table([part.astype(np.int64), np.full(len(part), block), *(
+            [x[a:b].tobytes() for a, b in cuts] for x in (grams.astype(np.uint32), in_all, in_target))], schema=COUNTED)
+
+    return count
+
+
+def sum_range(counted: pa.Table) -> pa.Table:
+    """For each block's n-grams of one range, their counts over all blocks."""
+    grams, *counts = (np.frombuffer(b"".join(counted.column(c).to_pylist()), np.uint32) for c in ("grams", "in_all", "in_target"))
+    _, same = np.unique(grams, return_inverse=True)
+    ends = np.cumsum([len(x) // 4 for x in counted.column("grams").to_pylist()])[:-1]
+    sums = [np.split(np.bincount(same, c).astype(np.float32)[same], ends) for c in counts]
+    return pa.table({"block": counted.column("block"), "part": counted.column("part"),
+                     "in_all": pa.array([x.tobytes() for x in sums[0]], pa.binary()),
+                     "in_target": pa.array([x.tobytes() for x in sums[1]], pa.binary())})
 
 
 def word_losses(word: np.ndarray, before: np.ndarray, pair: np.ndarray, total: int, usual: np.ndarray,
@@ -65,23 +90,22 @@ def word_losses(word: np.ndarray, before: np.ndarray, pair: np.ndarray, total: i
     return -np.log((pair + smoothing * alone) / (before + smoothing))
 
 
-def score_block(texts: pa.Table, counts: pa.Table) -> pa.Table:
+def score_block(texts: pa.Table, sums: pa.Table) -> pa.Table:
     """Mean losses of the block's documents, from the counts of its n-grams."""
-    grams = counts.column("gram").to_numpy().view(np.uint64)
-    order = np.argsort(grams)
-    grams = grams[order]
-    in_all, in_target = (counts.column(c).to_numpy()[order] for c in ("in_all", "in_target"))
-    rows = {"n_words": [np.zeros(0, np.int64)], "target_loss": [np.zeros(0)], "background_loss": [np.zeros(0)]}
-    for words in word_chunks(texts.column("text")):
-        at, n = np.searchsorted(grams, ngram_keys(words)), words.counts()
+    sums = sums.sort_by("part")
+    in_all, in_target = (np.frombuffer(b"".join(sums.column(c).to_pylist()), np.float32).astype(np.float64)
+                         for c in ("in_all", "in_target"))
+    sizes, losses = [np.zeros(0, np.int64)], {"target_loss": [np.zeros(0)], "background_loss": [np.zeros(0)]}
+    for words, at in block_ngrams(texts)[1]:
+        n = words.counts()
+        sizes.append(n)
         usual = in_all[at[0]] / max(in_all[0], 1)
-        rows["n_words"].append(n)
-        for name, table in (("target_loss", in_target), ("background_loss", in_all)):
-            total = np.concatenate(([0.0], np.cumsum(word_losses(*table[at], table[0], usual))))
-            rows[name].append(np.diff(total[words.docs]) / np.maximum(n, 1))
-    n, *losses = (np.concatenate(x) for x in rows.values())
+        for name, counts in (("target_loss", in_target), ("background_loss", in_all)):
+            total = np.concatenate(([0.0], np.cumsum(word_losses(*counts[at], counts[0], usual))))
+            losses[name].append(np.diff(total[words.docs]) / np.maximum(n, 1))
+    n = np.concatenate(sizes)
     return pa.table({"doc_id": texts.column("doc_id"), "n_words": n,
-                     "target_loss": pa.array(losses[0], mask=n == 0), "background_loss": pa.array(losses[1], mask=n == 0)})
+                     **{name: pa.array(np.concatenate(x), mask=n == 0) for name, x in losses.items()}})
 
 
 def cross_entropy_difference(docs: DataFrame, target: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
@@ -93,13 +117,13 @@ def cross_entropy_difference(docs: DataFrame, target: DataFrame, block_bytes: in
     the words' shares of the corpus. An empty table gives an empty table.
     """
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    block = F.pmod(F.xxhash64("doc_id"), F.lit(size // block_bytes + 1)).alias("block")
+    blocks = size // block_bytes + 1
+    block = F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).alias("block")
     texts = docs.select(block, "doc_id", "text").groupBy("block")
-    counted = land(texts.cogroup(target.select(block, "doc_id").distinct().groupBy("block"))
-                   .applyInArrow(count_block, "block long, gram long, in_all long, in_target long"), "ngrams")
-    sums = counted.groupBy("gram").agg(F.sum("in_all").alias("in_all"), F.sum("in_target").alias("in_target"))
-    known = land(counted.select("block", "gram").join(sums, "gram"), "counts")
-    return (texts.cogroup(known.groupBy("block"))
+    counted = texts.cogroup(target.select(block, F.col("doc_id").alias("target_id")).distinct().groupBy("block")).applyInArrow(
+        count_block(blocks), "part long, block long, grams binary, in_all binary, in_target binary")
+    sums = land(counted.groupBy("part").applyInArrow(sum_range, "block long, part long, in_all binary, in_target binary"), "ngrams")
+    return (texts.cogroup(sums.groupBy("block"))
             .applyInArrow(score_block, "doc_id long, n_words long, target_loss double, background_loss double")
             .withColumn("score", F.col("target_loss") - F.col("background_loss")))
 
