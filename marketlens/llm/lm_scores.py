@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.llm.common import documents, land
-from marketlens.llm.words import Words, mix, word_chunks
+from marketlens.llm.words import mix, word_chunks
 
 BLOCK_BYTES = 16 << 20
 SMOOTHING = 50.0
@@ -30,20 +30,23 @@ COUNTED = pa.schema([("part", pa.int64()), ("block", pa.int64()), ("grams", pa.b
                      ("in_target", pa.binary())])
 
 
-def ngram_keys(words: Words) -> np.ndarray:
-    """Three rows of keys: each word, what stands before it, and both together."""
-    word = words.hashes(lower=True)
+def block_ngrams(texts: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Of a block's documents the sorted distinct n-grams, how many words each
+    document has, and three rows of places among the n-grams: those of each word,
+    of what stands before it, and of both together."""
+    chunks = list(word_chunks(texts.column("text")))
+    sizes = np.concatenate([w.counts() for w in chunks])
+    word = np.concatenate([w.hashes(lower=True) for w in chunks])
     before = np.roll(word, 1)
-    before[words.docs[:-1][words.counts() > 0]] = START
+    before[(np.cumsum(sizes) - sizes)[sizes > 0]] = START
     before = mix(before + np.uint64(0x9E3779B97F4A7C15))
-    return np.stack((word, before, mix(before * np.uint64(3) + word)))
-
-
-def block_ngrams(texts: pa.Table) -> tuple[np.ndarray, list[tuple[Words, np.ndarray]]]:
-    """The sorted distinct n-grams of a block, and where those of its texts are among them."""
-    keys = [(words, ngram_keys(words)) for words in word_chunks(texts.column("text"))]
-    grams = np.unique(np.concatenate([np.array([EVERY_WORD]), *(k.ravel() for _, k in keys)]))
-    return grams, [(words, np.searchsorted(grams, k)) for words, k in keys]
+    found = [np.unique(keys, return_inverse=True) for keys in (word, before, mix(before * np.uint64(3) + word))]
+    grams = np.concatenate((np.array([EVERY_WORD]), *(values for values, _ in found)))
+    order = np.argsort(grams)
+    place = np.empty(len(grams), np.int64)
+    place[order] = np.arange(len(grams))
+    first = np.cumsum([1, *(len(values) for values, _ in found)])
+    return grams[order], sizes, np.stack([place[i + at] for i, (_, at) in zip(first, found)])
 
 
 def count_block(ranges: int):
@@ -54,13 +57,10 @@ def count_block(ranges: int):
             return COUNTED.empty_table()
         wanted = set(target.column("target_id").to_pylist()) if len(target) else set()
         good = np.array([i in wanted for i in texts.column("doc_id").to_pylist()], bool)
-        grams, places = block_ngrams(texts)
-        in_all, in_target = np.zeros(len(grams), np.uint32), np.zeros(len(grams), np.uint32)
-        for words, at in places:
-            chosen = at[:, np.repeat(good[words.row:words.row + len(words)], words.counts())]
-            for counts, found in ((in_all, at), (in_target, chosen)):
-                counts += np.bincount(found.ravel(), minlength=len(grams)).astype(np.uint32)
-                counts[0] += found.shape[1]
+        grams, sizes, places = block_ngrams(texts)
+        in_all, in_target = (np.bincount(at.ravel(), minlength=len(grams)).astype(np.uint32)
+                             for at in (places, places[:, np.repeat(good, sizes)]))
+        in_all[0], in_target[0] = sizes.sum(), sizes[good].sum()
         part, first = np.unique(((grams >> np.uint64(32)) * np.uint64(ranges)) >> np.uint64(32), return_index=True)
         cuts = list(zip(first, [*first[1:], len(grams)], strict=True))
         block = texts.column("block")[0].as_py()
@@ -95,17 +95,13 @@ def score_block(texts: pa.Table, sums: pa.Table) -> pa.Table:
     sums = sums.sort_by("part")
     in_all, in_target = (np.frombuffer(b"".join(sums.column(c).to_pylist()), np.float32).astype(np.float64)
                          for c in ("in_all", "in_target"))
-    sizes, losses = [np.zeros(0, np.int64)], {"target_loss": [np.zeros(0)], "background_loss": [np.zeros(0)]}
-    for words, at in block_ngrams(texts)[1]:
-        n = words.counts()
-        sizes.append(n)
-        usual = in_all[at[0]] / max(in_all[0], 1)
-        for name, counts in (("target_loss", in_target), ("background_loss", in_all)):
-            total = np.concatenate(([0.0], np.cumsum(word_losses(*counts[at], counts[0], usual))))
-            losses[name].append(np.diff(total[words.docs]) / np.maximum(n, 1))
-    n = np.concatenate(sizes)
-    return pa.table({"doc_id": texts.column("doc_id"), "n_words": n,
-                     **{name: pa.array(np.concatenate(x), mask=n == 0) for name, x in losses.items()}})
+    _, sizes, places = block_ngrams(texts)
+    usual = in_all[places[0]] / max(in_all[0], 1)
+    ends, losses = np.concatenate(([0], np.cumsum(sizes))), {}
+    for name, counts in (("target_loss", in_target), ("background_loss", in_all)):
+        total = np.concatenate(([0.0], np.cumsum(word_losses(*counts[places], counts[0], usual))))
+        losses[name] = pa.array(np.diff(total[ends]) / np.maximum(sizes, 1), mask=sizes == 0)
+    return pa.table({"doc_id": texts.column("doc_id"), "n_words": sizes, **losses})
 
 
 def cross_entropy_difference(docs: DataFrame, target: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
