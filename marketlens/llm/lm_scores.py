@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from marketlens.llm.common import documents, land
 from marketlens.llm.words import mix, word_chunks
 
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 8 << 20
 SMOOTHING = 50.0
 # Keys of the n-gram of no words, which counts all words, and of the start of a text.
 EVERY_WORD, START = np.uint64(0), np.uint64(1)
