@@ -10,7 +10,8 @@ bounds the number of concurrent callers.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable
+import time
+from collections.abc import Callable, Sequence
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -24,12 +25,30 @@ from marketlens.sources.tables import read_table
 
 Fetch = Callable[[str], tuple[int, str | None]]
 DEFAULT_ITEM_BASE = "https://catalog.example/items/"
+# Seconds before each further attempt; the service is called once more than there are waits.
+WAITS = (2.0, 4.0, 8.0, 16.0, 30.0)
+
+
+def fetch_patiently(fetch: Fetch, url: str, waits: Sequence[float] = WAITS) -> tuple[int | None, str | None]:
+    """Status and body of ``url``. A call that fails, or whose status says that
+    the service is busy (429) or broken (500 and above), is made again after
+    each of ``waits``; the last answer counts."""
+    for wait in [*waits, None]:
+        try:
+            status, body = fetch(url)
+        except Exception as error:
+            status, body = None, f"fetch failed: {error}"
+        if wait is None or (status is not None and status != 429 and status < 500):
+            break
+        time.sleep(wait)
+    return status, body
 
 
 def land_responses(requests: DataFrame, fetch: Fetch, target: str, url_col: str = "url",
-                   concurrency: int | None = None) -> DataFrame:
-    """Call ``fetch`` once per distinct request row and land ``status``,
-    ``body`` and ``fetched_at`` next to the request columns under ``target``."""
+                   concurrency: int | None = None, waits: Sequence[float] = WAITS) -> DataFrame:
+    """Fetch each distinct request row, with further attempts after ``waits``,
+    and land ``status``, ``body`` and ``fetched_at`` next to the request columns
+    under ``target``."""
     spark = requests.sparkSession
     distinct = requests.distinct()
     n = concurrency or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -41,10 +60,7 @@ def land_responses(requests: DataFrame, fetch: Fetch, target: str, url_col: str
         for pdf in batches:
             statuses, bodies, times = [], [], []
             for url in pdf[url_col]:
-                try:
-                    status, body = fetch(url)
-                except Exception as error:
-                    status, body = None, f"fetch failed: {error}"
+                status, body = fetch_patiently(fetch, url, waits)
                 statuses.append(status)
                 bodies.append(body)
                 times.append(dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
@@ -56,16 +72,17 @@ def land_responses(requests: DataFrame, fetch: Fetch, target: str, url_col: str
     return spark.read.parquet(target)
 
 
-def search_pages_landing(spark: SparkSession, root: str, fetch: Fetch, target: str | None = None) -> DataFrame:
+def search_pages_landing(spark: SparkSession, root: str, fetch: Fetch, target: str | None = None,
+                         waits: Sequence[float] = WAITS) -> DataFrame:
     """Request every page of each run's search grid once and land the responses."""
     grid = search_request_grid(spark, root)
-    return land_responses(grid, fetch, target or fresh_dir(spark, "search-pages"))
+    return land_responses(grid, fetch, target or fresh_dir(spark, "search-pages"), waits=waits)
 
 
 def item_details_landing(spark: SparkSession, root: str, fetch: Fetch, target: str | None = None,
-                         base: str = DEFAULT_ITEM_BASE) -> DataFrame:
+                         base: str = DEFAULT_ITEM_BASE, waits: Sequence[float] = WAITS) -> DataFrame:
     """Request the detail document of every distinct hit of each run once and
     land the responses (an item found under several terms is fetched once)."""
     hits = search_hits(read_table(spark, root, "api_responses")).select("run_stamp", "item_id").distinct()
     requests = hits.withColumn("url", F.concat(F.lit(base), F.url_encode("item_id")))
-    return land_responses(requests, fetch, target or fresh_dir(spark, "item-details"))
+    return land_responses(requests, fetch, target or fresh_dir(spark, "item-details"), waits=waits)

@@ -14,7 +14,7 @@ def fake_fetch(url):
 
 
 def test_search_pages_are_landed_once_each(spark, sf001, scratch):
-    got = landing.search_pages_landing(spark, sf001, fake_fetch, "file://" + scratch + "/pages")
+    got = landing.search_pages_landing(spark, sf001, fake_fetch, "file://" + scratch + "/pages", waits=())
     grid = catalog.search_request_grid(spark, sf001)
     assert got.count() == grid.count()
     assert {r.status for r in got.collect()} == {200, 429}
@@ -22,15 +22,28 @@ def test_search_pages_are_landed_once_each(spark, sf001, scratch):
 
 
 def test_item_details_fetch_each_hit_once_per_run(spark, sf001, scratch):
-    calls = []
-
     def fetch(url):
         return 200, json.dumps({"id": url.rsplit("/", 1)[1]})
 
     got = landing.item_details_landing(spark, sf001, fetch, "file://" + scratch + "/items")
     hits = catalog.distinct_search_hits(spark, sf001).select("run_stamp", "item_id").distinct()
     assert got.count() == hits.count()
-    assert not calls
+
+
+def test_failed_calls_are_made_again():
+    answers = [429, OSError("reset"), 503, 404, 200]
+    calls = []
+
+    def fetch(url):
+        calls.append(url)
+        answer = answers[len(calls) - 1]
+        if isinstance(answer, Exception):
+            raise answer
+        return answer, "body"
+
+    assert landing.fetch_patiently(fetch, "u", waits=[0] * 5) == (404, "body") and len(calls) == 4
+    calls.clear()
+    assert landing.fetch_patiently(fetch, "u", waits=[0]) == (None, "fetch failed: reset") and len(calls) == 2
 
 
 def test_csv_export_is_spreadsheet_friendly(spark, scratch):
