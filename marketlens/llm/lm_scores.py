@@ -13,6 +13,8 @@ comes back are the sums alone, in the order of the block's own n-grams.
 
 from __future__ import annotations
 
+import zlib
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -49,6 +51,15 @@ def block_ngrams(texts: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return grams[order], sizes, np.stack([place[i + at] for i, (_, at) in zip(first, found)])
 
 
+def pack(counts: np.ndarray) -> bytes:
+    """Most counts are small, so that they take a fraction of their bytes."""
+    return zlib.compress(counts.tobytes(), 1)
+
+
+def unpack(column: pa.ChunkedArray, kind: type) -> np.ndarray:
+    return np.frombuffer(b"".join(zlib.decompress(x) for x in column.to_pylist()), kind)
+
+
 def count_block(ranges: int):
     """A function that counts how often a block's documents, and those of them
     among the target's, hold each n-gram: a row per range of n-gram hashes."""
@@ -62,23 +73,24 @@ def count_block(ranges: int):
                              for at in (places, places[:, np.repeat(good, sizes)]))
         in_all[0], in_target[0] = sizes.sum(), sizes[good].sum()
         part, first = np.unique(((grams >> np.uint64(32)) * np.uint64(ranges)) >> np.uint64(32), return_index=True)
-        cuts = list(zip(first, [*first[1:], len(grams)], strict=True))
         block = texts.column("block")[0].as_py()
-        return pa.table([part.astype(np.int64), np.full(len(part), block), *(
-            [x[a:b].tobytes() for a, b in cuts] for x in (grams.astype(np.uint32), in_all, in_target))], schema=COUNTED)
+        short = np.split(grams.astype(np.uint32), first[1:])
+        return pa.table([part.astype(np.int64), np.full(len(part), block), [x.tobytes() for x in short],
+                         *([pack(x) for x in np.split(counts, first[1:])] for counts in (in_all, in_target))], schema=COUNTED)
 
     return count
 
 
 def sum_range(counted: pa.Table) -> pa.Table:
     """For each block's n-grams of one range, their counts over all blocks."""
-    grams, *counts = (np.frombuffer(b"".join(counted.column(c).to_pylist()), np.uint32) for c in ("grams", "in_all", "in_target"))
+    grams = np.frombuffer(b"".join(counted.column("grams").to_pylist()), np.uint32)
+    counts = [unpack(counted.column(c), np.uint32) for c in ("in_all", "in_target")]
     _, same = np.unique(grams, return_inverse=True)
     ends = np.cumsum([len(x) // 4 for x in counted.column("grams").to_pylist()])[:-1]
     sums = [np.split(np.bincount(same, c).astype(np.float32)[same], ends) for c in counts]
     return pa.table({"block": counted.column("block"), "part": counted.column("part"),
-                     "in_all": pa.array([x.tobytes() for x in sums[0]], pa.binary()),
-                     "in_target": pa.array([x.tobytes() for x in sums[1]], pa.binary())})
+                     "in_all": pa.array([pack(x) for x in sums[0]], pa.binary()),
+                     "in_target": pa.array([pack(x) for x in sums[1]], pa.binary())})
 
 
 def word_losses(word: np.ndarray, before: np.ndarray, pair: np.ndarray, total: int, usual: np.ndarray,
@@ -93,8 +105,7 @@ def word_losses(word: np.ndarray, before: np.ndarray, pair: np.ndarray, total: i
 def score_block(texts: pa.Table, sums: pa.Table) -> pa.Table:
     """Mean losses of the block's documents, from the counts of its n-grams."""
     sums = sums.sort_by("part")
-    in_all, in_target = (np.frombuffer(b"".join(sums.column(c).to_pylist()), np.float32).astype(np.float64)
-                         for c in ("in_all", "in_target"))
+    in_all, in_target = (unpack(sums.column(c), np.float32).astype(np.float64) for c in ("in_all", "in_target"))
     _, sizes, places = block_ngrams(texts)
     usual = in_all[places[0]] / max(in_all[0], 1)
     ends, losses = np.concatenate(([0], np.cumsum(sizes))), {}
