@@ -1,11 +1,15 @@
 """Quality rules: text statistics and an n-gram perplexity band per language.
 
-The language model is a modified Kneser-Ney model over classes of UTF-8 bytes
-(letters, capitals, digits, spaces, punctuation, bytes of other letters). Spark
-counts its n-grams over every text; there are at most ``CLASSES ** ORDER`` of
-them per language, so the model has a fixed bound and goes to every task as
-sorted arrays of n-gram hashes. Documents that are far more or far less
-surprising than their language's usual text are rejected.
+The language model predicts each character from the three before it, from how
+often every language's texts hold each n-gram of characters. An occurrence does
+not count towards its own prediction, so a text of random letters stays
+surprising however long it is and however rare its language. Documents that are
+far more or far less surprising than their language's usual text are rejected.
+
+The counts grow with the corpus, so they never leave the executors. Documents
+are dealt into blocks of bounded size. A block counts its distinct n-grams and
+sends them, cut into ranges of their hashes, to be summed over all blocks; what
+comes back are the sums alone, in the order of the block's own n-grams.
 """
 
 from __future__ import annotations
@@ -14,141 +18,134 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm.common import count_tables, documents, land
+from marketlens.llm.common import documents, land
+from marketlens.llm.lm_scores import pack, unpack
 from marketlens.llm.words import BYTE_VALUES, IS_SPACE, Words, line_ranges, mix, span_hashes, word_chunks
 
-CLASSES = 32
 ORDER = 4
-NGRAMS = CLASSES ** ORDER
-# Languages with most documents get a model of their own; the rest share one.
-OWN_MODELS = 64
-SHARED_MODEL = "*"
+BLOCK_BYTES = 8 << 20
+SMOOTHING = 5.0
+# Share of a character that the language's other texts never hold.
+UNSEEN = 1 / (1 << 16)
+# The language of rows without one.
+NO_LANGUAGE = "*"
 SYMBOLS = np.isin(np.arange(256), np.frombuffer(b"#*$%&|<>", np.uint8))
+# Surprise is told per letter, digit or non-ASCII character, so that symbols strewn between words add to it.
+IS_LETTER = np.zeros(256, bool)
+IS_LETTER[[*range(48, 58), *range(65, 91), *range(97, 123), *range(0xC0, 256)]] = True
 # A document is rejected when its log perplexity lies this many times the
 # language's usual deviation (scaled median absolute deviation) from the median.
 BAND_WIDTH = 5.0
-# Bytes after which a text's perplexity no longer gets steadier; the band is
+# Letters after which a text's perplexity no longer gets steadier; the band is
 # wider for shorter texts, whose perplexity varies more by chance.
-STEADY_BYTES = 1000
-
-
-def _byte_classes() -> np.ndarray:
-    """Letters 0-25; capitals, digits, spaces, other ASCII, first bytes and
-    following bytes of other characters 26-31."""
-    classes = np.full(256, 29, np.uint32)
-    classes[97:123] = np.arange(26)
-    classes[65:91] = 26
-    classes[48:58] = 27
-    classes[IS_SPACE] = 28
-    classes[0xC0:] = 30
-    classes[0x80:0xC0] = 31
-    return classes
-
-
-BYTE_CLASSES = _byte_classes()
-
-
-def ngram_codes(words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """The code of every n-gram of bytes inside one document, and per document
-    how many there are."""
-    classes = BYTE_CLASSES[words.data]
-    n = len(classes) - ORDER + 1
-    lengths = np.maximum(np.diff(words.bounds) - ORDER + 1, 0)
-    if n <= 0:
-        return np.zeros(0, np.uint32), lengths
-    codes = np.zeros(n, np.uint32)
-    for i in range(ORDER):
-        codes = codes * np.uint32(CLASSES) + classes[i:i + n]
-    inside = np.ones(n, bool)
-    for back in range(1, ORDER):
-        cut = words.bounds[1:-1] - back
-        inside[cut[(cut >= 0) & (cut < n)]] = False
-    return codes[inside], lengths
+STEADY_LETTERS = 1000
+_STEP = np.uint64(0x9E3779B97F4A7C15)
+
+
+def characters(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each character of UTF-8 bytes starts, and its bytes as one number above 0."""
+    starts = np.flatnonzero((data & 0xC0) != 0x80)
+    values, sizes = data[starts].astype(np.uint64), np.diff(np.append(starts, len(data)))
+    for i in range(1, 4):
+        longer = np.flatnonzero(sizes > i)
+        values[longer] = values[longer] << np.uint64(8) | data[starts[longer] + i]
+    return starts, values + np.uint64(1)
 
 
 @dataclass
-class NgramModel:
-    """Log probabilities and back-off weights under sorted n-gram hashes."""
-
-    keys: np.ndarray
-    logp: np.ndarray
-    backoff: np.ndarray
-    languages: dict[str, int]
-
-    @staticmethod
-    def key(language: int, order: int, codes: np.ndarray) -> np.ndarray:
-        return mix(codes.astype(np.uint64) + np.uint64((language << 40) + (order << 32)))
-
-    def find(self, language: int, order: int, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        wanted = self.key(language, order, codes)
-        at = np.minimum(np.searchsorted(self.keys, wanted), len(self.keys) - 1)
-        return at, self.keys[at] == wanted
-
-    def score(self, language: str, codes: np.ndarray) -> np.ndarray:
-        """Log probability of the last class of each n-gram after the others."""
-        number = self.languages.get(language, self.languages.get(SHARED_MODEL))
-        total = np.full(len(codes), -np.log(CLASSES))
-        if number is None:
-            return total
-        weight, left = np.zeros(len(codes)), np.arange(len(codes))
-        for order in range(ORDER, 0, -1):
-            gram = codes[left] % CLASSES ** order
-            at, hit = self.find(number, order, gram)
-            total[left[hit]] = weight[left[hit]] + self.logp[at[hit]]
-            left, gram = left[~hit], gram[~hit]
-            if order > 1:
-                at, hit = self.find(number, order - 1, gram // CLASSES)
-                weight[left[hit]] += self.backoff[at[hit]]
-        total[left] = weight[left] - np.log(CLASSES)
-        return total
-
-
-def discounts(counts: np.ndarray) -> np.ndarray:
-    """What modified Kneser-Ney smoothing takes from counts of 0, 1, 2 and 3 or more."""
-    n = [max(1, int((counts == k).sum())) for k in range(1, 5)]
-    share = n[0] / (n[0] + 2 * n[1])
-    raw = [k - (k + 1) * share * n[k] / n[k - 1] for k in (1, 2, 3)]
-    return np.array([0.0, *(min(max(d, 0.1), k * 0.9) for k, d in zip((1, 2, 3), raw, strict=True))])
-
-
-def kneser_ney(tables: dict[str, np.ndarray]) -> NgramModel:
-    """The model of each language from its counts of n-grams of the highest
-    order; lower orders count in how many contexts an n-gram continues."""
-    languages = {name: i for i, name in enumerate(sorted(tables))}
-    keys, logp, backoff = [], [], []
-    for name, number in languages.items():
-        counts = {ORDER: tables[name]}
-        for order in range(ORDER - 1, 0, -1):
-            counts[order] = (counts[order + 1].reshape(CLASSES, -1) > 0).sum(0)
-        lower, below = np.full(CLASSES, 1 / CLASSES), None
-        for order in range(1, ORDER + 1):
-            rows = counts[order].reshape(-1, CLASSES)
-            taken = discounts(rows)[np.minimum(rows, 3)]
-            total = rows.sum(1, keepdims=True)
-            seen = total[:, 0] > 0
-            kept = np.where(total > 0, taken.sum(1, keepdims=True) / np.maximum(total, 1), 1.0)
-            under = lower.reshape(-1, CLASSES)
-            under = np.tile(under, (len(rows) // len(under), 1))
-            prob = (rows - taken) / np.maximum(total, 1) + kept * under
-            if below is not None:
-                found = np.flatnonzero((below[0] > 0) | seen)
-                keys.append(NgramModel.key(number, order - 1, found))
-                logp.append(np.log(below[1][found]))
-                backoff.append(np.log(kept[found, 0]))
-            lower, below = prob.ravel(), (counts[order], prob.ravel())
-        found = np.flatnonzero(below[0])
-        keys.append(NgramModel.key(number, ORDER, found))
-        logp.append(np.log(below[1][found]))
-        backoff.append(np.zeros(len(found)))
-    if not keys:
-        return NgramModel(np.zeros(1, np.uint64), np.zeros(1, np.float32), np.zeros(1, np.float32), {})
-    order = np.argsort(np.concatenate(keys))
-    return NgramModel(np.concatenate(keys)[order], np.concatenate(logp)[order].astype(np.float32),
-                      np.concatenate(backoff)[order].astype(np.float32), languages)
+class Ngrams:
+    """The distinct n-grams of ``ORDER`` characters of some documents."""
+
+    ending: np.ndarray   # row n: key of the last n characters of each, n from 0 to ORDER
+    before: np.ndarray   # row n: key of the n characters before the last, n below ORDER
+    times: np.ndarray    # how often each occurs
+    place: np.ndarray    # which of them ends at each character
+    bounds: np.ndarray   # document i has the characters bounds[i]:bounds[i + 1]; the first is a mark of its start
+
+
+def ngrams(words: Words, languages: np.ndarray) -> Ngrams:
+    """N-grams of documents with these language numbers. Each text follows
+    ``ORDER`` marks, the last of which counts as a character."""
+    starts, values = characters(words.data)
+    first = np.searchsorted(starts, words.bounds)
+    sizes = np.diff(first)
+    padded = np.zeros(len(values) + ORDER * len(words), np.uint64)
+    of = np.repeat(np.arange(len(words)), sizes)
+    padded[np.arange(len(values)) + ORDER * (of + 1)] = values
+    bounds = first + np.arange(len(first))
+    at = np.arange(bounds[-1]) + (ORDER - 1) * (np.repeat(np.arange(len(words)), sizes + 1) + 1)
+    language = mix(languages.view(np.uint64))
+
+    def keys(last: np.ndarray, of: np.ndarray, size: int) -> np.ndarray:
+        key = language[of] + np.uint64(size)
+        for i in range(size - 1, -1, -1):
+            key = key * _STEP + padded[last - i]
+        return key
+
+    of = np.repeat(np.arange(len(words)), sizes + 1)
+    whole = keys(at, of, ORDER)
+    order = np.argsort(whole)
+    new = np.append(True, whole[order[1:]] != whole[order[:-1]])
+    place = np.empty(len(order), np.int32)
+    place[order] = np.cumsum(new) - 1
+    one, of = at[order[new]], of[order[new]]
+    return Ngrams(np.stack([mix(keys(one, of, n)) for n in range(ORDER + 1)]),
+                  np.stack([mix(keys(one - 1, of, n)) for n in range(ORDER)]),
+                  np.diff(np.append(np.flatnonzero(new), len(new))), place, bounds)
+
+
+def add_up(keys: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted distinct keys and the sums of their ``times``."""
+    order = np.argsort(keys)
+    keys = keys[order]
+    first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+    return keys[first], np.add.reduceat(times[order], first)
+
+
+def block_chunks(texts: pa.Table) -> list[tuple[Words, Ngrams]]:
+    languages = texts.column("model").to_numpy()
+    return [(words, ngrams(words, languages[words.row:words.row + len(words)])) for words in word_chunks(texts.column("text"))]
+
+
+def block_counts(chunks: list[tuple[Words, Ngrams]]) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted keys of all n-grams up to ``ORDER`` characters in a block, and how often it holds each."""
+    sums = [add_up(found.ending.ravel(), np.tile(found.times, ORDER + 1)) for _, found in chunks]
+    return add_up(*(np.concatenate(x) for x in zip(*sums, strict=True)))
+
+
+def count_block(ranges: int):
+    """A function that counts a block's n-grams: a row per range of their keys."""
+    def count(texts: pa.Table) -> pa.Table:
+        keys, times = block_counts(block_chunks(texts))
+        part, first = np.unique(((keys >> np.uint64(32)) * np.uint64(ranges)) >> np.uint64(32), return_index=True)
+        return pa.table({"part": part.astype(np.int64), "block": pa.repeat(texts.column("block")[0], len(part)),
+                         "keys": pa.array([x.tobytes() for x in np.split(keys.astype(np.uint32), first[1:])], pa.binary()),
+                         "times": pa.array([pack(x) for x in np.split(times.astype(np.uint32), first[1:])], pa.binary())})
+
+    return count
+
+
+def sum_range(counted: pa.Table) -> pa.Table:
+    """For each block's n-grams of one range, their counts over all blocks."""
+    keys = np.frombuffer(b"".join(counted.column("keys").to_pylist()), np.uint32)
+    _, same = np.unique(keys, return_inverse=True)
+    sums = np.bincount(same, unpack(counted.column("times"), np.uint32)).astype(np.float32)[same]
+    ends = np.cumsum([len(x) // 4 for x in counted.column("keys").to_pylist()])[:-1]
+    return pa.table({"block": counted.column("block"), "part": counted.column("part"),
+                     "times": pa.array([pack(x) for x in np.split(sums, ends)], pa.binary())})
+
+
+def log_probabilities(ending: np.ndarray, before: np.ndarray) -> np.ndarray:
+    """Log probability of the last character of n-grams, from how often all texts
+    hold their ends and what stands before. One occurrence, the one that is
+    predicted, is left out; longer n-grams are smoothed towards shorter ones."""
+    share = np.full(ending.shape[1], UNSEEN)
+    for n in range(1, ORDER + 1):
+        share = (ending[n] - 1 + SMOOTHING * share) / (before[n - 1] - 1 + SMOOTHING)
+    return np.log(share)
 
 
 def per_document(flags: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -192,45 +189,37 @@ def text_statistics(words: Words, window: int = 5) -> dict[str, np.ndarray]:
 
 
 SCORED = "doc_id long, language string, n_words long, word_chars long, n_symbols long, n_dup_lines long, " \
-         "n_repeat_words long, n_bytes long, log_perplexity double"
-
-
-def score_documents(docs: DataFrame) -> DataFrame:
+         "n_repeat_words long, n_letters long, log_perplexity double"
+
+
+def score_block(texts: pa.Table, sums: pa.Table) -> pa.Table:
+    """Text statistics and log perplexity of a block's documents, from the counts of its n-grams."""
+    chunks = block_chunks(texts)
+    keys, _ = block_counts(chunks)
+    times = unpack(sums.sort_by("part").column("times"), np.float32).astype(np.float64)
+    scored = []
+    for words, found in chunks:
+        logp = log_probabilities(*(times[np.searchsorted(keys, x)] for x in (found.ending, found.before)))
+        total = np.concatenate(([0.0], np.cumsum(logp[found.place])))
+        letters = per_document(IS_LETTER[words.data], words.bounds)
+        mean = (total[found.bounds[:-1] + 1] - total[found.bounds[1:]]) / np.maximum(letters, 1)
+        part = texts.slice(words.row, len(words))
+        scored.append(pa.table({"doc_id": part.column("doc_id"), "language": part.column("language"), **text_statistics(words),
+                                "n_letters": letters, "log_perplexity": pa.array(mean, mask=np.diff(words.bounds) == 0)}))
+    return pa.concat_tables(scored)
+
+
+def score_documents(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Text statistics and log perplexity of every document under its
-    language's model; null where a text is too short for one n-gram."""
-    spark = docs.sparkSession
-    common = [r["lang"] for r in docs.where("lang is not null").groupBy("lang").count()
-              .orderBy(F.desc("count"), "lang").limit(OWN_MODELS).collect()]
-    rows = docs.select("doc_id", F.when(F.col("lang").isin(common), F.col("lang"))
-                       .otherwise(SHARED_MODEL).alias("language"), "text")
-
-    def by_language(batch):
-        names = batch.column("language")
-        for name in pc.unique(names).to_pylist():
-            part = batch.filter(pc.equal(names, name))
-            for words in word_chunks(part.column("text")):
-                yield name, part, words
-
-    tables = count_tables(rows, lambda batch: ((name, ngram_codes(words)[0]) for name, _, words in by_language(batch)),
-                          NGRAMS)
-    model = spark.sparkContext.broadcast(kneser_ney(tables))
-
-    def score(batches):
-        logp = np.zeros(NGRAMS, np.float32)
-        for batch in batches:
-            for name, part, words in by_language(batch):
-                codes, lengths = ngram_codes(words)
-                distinct = np.flatnonzero(np.bincount(codes, minlength=NGRAMS))
-                logp[distinct] = model.value.score(name, distinct)
-                total = np.concatenate(([0.0], np.cumsum(logp[codes], dtype=np.float64)))
-                ends = np.concatenate(([0], np.cumsum(lengths)))
-                mean = -np.diff(total[ends]) / np.maximum(lengths, 1)
-                yield pa.RecordBatch.from_pydict({
-                    "doc_id": part.column("doc_id").slice(words.row, len(words)), "language": [name] * len(words),
-                    **text_statistics(words), "n_bytes": np.diff(words.bounds),
-                    "log_perplexity": pa.array(mean, mask=lengths == 0)})
-
-    return rows.mapInArrow(score, SCORED)
+    language's model; null where a text is empty."""
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    blocks = size // block_bytes + 1
+    language = F.coalesce("lang", F.lit(NO_LANGUAGE))
+    texts = docs.select(F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).alias("block"), "doc_id", language.alias("language"),
+                        F.xxhash64(language).alias("model"), "text").groupBy("block")
+    counted = texts.applyInArrow(count_block(blocks), "part long, block long, keys binary, times binary")
+    sums = land(counted.groupBy("part").applyInArrow(sum_range, "block long, part long, times binary"), "characters")
+    return texts.cogroup(sums.groupBy("block")).applyInArrow(score_block, SCORED)
 
 
 def quality_verdicts(docs: DataFrame, band_width: float = BAND_WIDTH) -> DataFrame:
@@ -238,15 +227,15 @@ def quality_verdicts(docs: DataFrame, band_width: float = BAND_WIDTH) -> DataFra
 
     ``base_failed``: under ten words, or over a fifth of the words in repeated
     five-word windows. ``kept``: not so, and inside the perplexity band of its
-    language. A null text has no words; a null language shares the model of the
-    rare ones. An empty table gives an empty table.
+    language. A null text has no words; rows without a
+    language share a model. An empty table gives an empty table.
     """
     scored = land(score_documents(docs).withColumn(
         "base_failed", (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))), "quality")
     usual = scored.where(~F.col("base_failed"))
     middle = usual.groupBy("language").agg(F.percentile_approx("log_perplexity", F.lit(0.5), F.lit(10000)).alias("middle"))
     away = F.abs(F.col("log_perplexity") - F.col("middle")) / spread_factor()
-    # one row per language with a model, so at most OWN_MODELS + 1
+    # one row per language
     bands = (usual.join(F.broadcast(middle), "language").groupBy("language", "middle")
              .agg((F.percentile_approx(away, F.lit(0.5), F.lit(10000)) * 1.4826).alias("deviation")))
     far = F.coalesce(away > F.lit(band_width) * F.greatest("deviation", F.lit(0.01)), F.lit(False))
@@ -257,7 +246,7 @@ def quality_verdicts(docs: DataFrame, band_width: float = BAND_WIDTH) -> DataFra
 
 def spread_factor():
     """How much wider the band is for a text of this length."""
-    return F.sqrt(F.greatest(F.lit(1.0), F.lit(float(STEADY_BYTES)) / F.greatest("n_bytes", F.lit(1))))
+    return F.sqrt(F.greatest(F.lit(1.0), F.lit(float(STEADY_LETTERS)) / F.greatest("n_letters", F.lit(1))))
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:

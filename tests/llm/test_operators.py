@@ -3,6 +3,7 @@
 import collections
 import hashlib
 import os
+import random
 import zlib
 
 import numpy as np
@@ -99,7 +100,6 @@ def test_text_statistics(docs):
 
 def test_perplexity_band_rejects_noise(spark):
     """Held-out accuracy on made-up prose against random letters."""
-    import random
     draw = random.Random(1)
     syllables = ["the", "an", "ing", "er", "on", "re", "st", "ou"]
     good = [" ".join("".join(draw.choice(syllables) for _ in range(draw.randint(1, 3))) for _ in range(150)) for _ in range(200)]
@@ -109,6 +109,38 @@ def test_perplexity_band_rejects_noise(spark):
     assert len(kept & set(range(200))) >= 198 and not kept - set(range(200))
 
 
+@pytest.mark.parametrize("first, letters", [("а", 32), ("α", 25), ("一", 3000)])
+def test_noise_is_rejected_in_any_script(spark, first, letters):
+    """Made-up prose of few syllables against random characters of the same script."""
+    draw = random.Random(2)
+    alphabet = [chr(ord(first) + i) for i in range(letters)]
+    syllables = ["".join(draw.choices(alphabet, k=3)) for _ in range(40)]
+    good = [" ".join("".join(draw.choices(syllables, k=2)) for _ in range(150)) for _ in range(200)]
+    noise = [" ".join("".join(draw.choices(alphabet, k=6)) for _ in range(150)) for _ in range(6)]
+    df = spark.createDataFrame([(i, "x", t) for i, t in enumerate(good + noise)], "doc_id long, lang string, text string")
+    kept = {r.doc_id for r in quality.quality_verdicts(df).where("kept").collect()}
+    assert len(kept & set(range(200))) >= 198 and not kept - set(range(200))
+
+
+def test_perplexity_matches_plain_counts(docs):
+    df, texts = docs
+    lang = {r.doc_id: r.lang for r in df.select("doc_id", "lang").collect()}
+    counts = collections.Counter()
+    padded = {i: ["^"] * 4 + list(t or "") for i, t in texts.items()}
+    for i, t in padded.items():
+        counts.update((lang[i], *t[j - n:j]) for j in range(4, len(t) + 1) for n in range(5))
+    for r in quality.score_documents(df, block_bytes=20_000).collect():
+        t, total = padded[r.doc_id], 0.0
+        for j in range(5, len(t) + 1):
+            share = quality.UNSEEN
+            for n in range(1, 5):
+                end, before = (lang[r.doc_id], *t[j - n:j]), (lang[r.doc_id], *t[j - n:j - 1])
+                share = (counts[end] - 1 + quality.SMOOTHING * share) / (counts[before] - 1 + quality.SMOOTHING)
+            total -= np.log(share)
+        letters = sum(x.isalnum() or x > "\x7f" for x in t[4:])
+        assert r.log_perplexity == (pytest.approx(total / max(letters, 1), rel=1e-4) if texts[r.doc_id] else None)
+
+
 def test_mix_meets_targets(docs):
     df, texts = docs
     plan = mixing.plan_mix(df, block_words=4, shard_words=3000).collect()
