@@ -42,6 +42,9 @@ BAND_WIDTH = 5.0
 # Letters after which a text's perplexity no longer gets steadier; the band is
 # wider for shorter texts, whose perplexity varies more by chance.
 STEADY_LETTERS = 1000
+# What a language's own deviation is averaged with, as if from so many documents:
+# a handful of them says little about how much texts of their language differ.
+USUAL_DEVIATION, USUAL_DOCUMENTS = 0.2, 5
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -227,19 +230,22 @@ def quality_verdicts(docs: DataFrame, band_width: float = BAND_WIDTH) -> DataFra
 
     ``base_failed``: under ten words, or over a fifth of the words in repeated
     five-word windows. ``kept``: not so, and inside the perplexity band of its
-    language. A null text has no words; rows without a
-    language share a model. An empty table gives an empty table.
+    language. A null text has no words; rows without a language share a model.
+    An empty table gives an empty table.
     """
     scored = land(score_documents(docs).withColumn(
         "base_failed", (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))), "quality")
     usual = scored.where(~F.col("base_failed"))
-    middle = usual.groupBy("language").agg(F.percentile_approx("log_perplexity", F.lit(0.5), F.lit(10000)).alias("middle"))
+    # one row per language: landed, so that Spark knows its size when it plans the joins
+    middle = land(usual.groupBy("language").agg(
+        F.percentile_approx("log_perplexity", F.lit(0.5), F.lit(10000)).alias("middle"), F.count("log_perplexity").alias("n")), "middles")
     away = F.abs(F.col("log_perplexity") - F.col("middle")) / spread_factor()
-    # one row per language
-    bands = (usual.join(F.broadcast(middle), "language").groupBy("language", "middle")
-             .agg((F.percentile_approx(away, F.lit(0.5), F.lit(10000)) * 1.4826).alias("deviation")))
-    far = F.coalesce(away > F.lit(band_width) * F.greatest("deviation", F.lit(0.01)), F.lit(False))
-    return (scored.join(F.broadcast(bands), "language", "left")
+    own = F.percentile_approx(away, F.lit(0.5), F.lit(10000)) * 1.4826
+    bands = land(usual.join(middle, "language").groupBy("language", "middle", "n").agg(own.alias("own"))
+                 .select("language", "middle", F.sqrt((F.col("n") * F.col("own") ** 2 + USUAL_DOCUMENTS * USUAL_DEVIATION ** 2)
+                                                      / (F.col("n") + USUAL_DOCUMENTS)).alias("deviation")), "bands")
+    far = F.coalesce(away > F.lit(band_width) * F.col("deviation"), F.lit(False))
+    return (scored.join(bands, "language", "left")
             .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
                     (~F.col("base_failed") & ~far).alias("kept"), F.exp("log_perplexity").alias("perplexity"), "language"))
 

@@ -141,6 +141,20 @@ def test_perplexity_matches_plain_counts(docs):
         assert r.log_perplexity == (pytest.approx(total / max(letters, 1), rel=1e-4) if texts[r.doc_id] else None)
 
 
+def test_rare_languages_have_their_own_band(spark):
+    """Made-up languages: many common ones, and two rare ones of which one is far richer in letters."""
+    draw = random.Random(4)
+
+    def text(letters):
+        return " ".join("".join(draw.choices(letters, k=5)) for _ in range(60))
+
+    rows = [(f"l{i}", text("abcdef")) for i in range(64) for _ in range(12)]
+    rows += [("plain", text("abc")) for _ in range(11)] + [("rich", text("abcdefghijklmnopqrstuvwxyz")) for _ in range(4)]
+    df = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "doc_id long, lang string, text string")
+    got = quality.quality_verdicts(df).where("not base_failed and language in ('plain', 'rich')").collect()
+    assert collections.Counter(r.language for r in got if r.kept)["rich"] == 4 and {r.language for r in got} == {"plain", "rich"}
+
+
 def test_mix_meets_targets(docs):
     df, texts = docs
     plan = mixing.plan_mix(df, block_words=4, shard_words=3000).collect()
