@@ -7,6 +7,9 @@ text is looked up, and each of its lines, as a notice often stands alone.
 
 from __future__ import annotations
 
+import re
+from pathlib import Path
+
 import numpy as np
 import pyarrow as pa
 
@@ -55,8 +58,12 @@ ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CO
 THIS SOFTWARE.""",
 }
 
+# Files with the full text of longer licences, named by SPDX identifier.
+TEXT_FOLDER = Path(__file__).parent / "licence_texts"
+
 # Words that are spelled in more than one way, and words whose presence makes no difference.
-SAME_WORDS = {"licence": "license", "licenced": "licensed", "licences": "licenses", "sublicence": "sublicense"}
+SAME_WORDS = {"licence": "license", "licenced": "licensed", "licences": "licenses", "sublicence": "sublicense",
+              "https": "http"}
 IDLE_WORDS = ("a an the this it is are work works software project text file document code licensed released distributed "
               "published available under terms of version ver v").split()
 
@@ -99,10 +106,25 @@ def canonical_digests(texts: pa.Array):
             yield words.row + row[some], line[some], span_hashes(left, a[some], b[some])
 
 
+def text_forms(text: str) -> set[str]:
+    """The forms in which a licence's full text goes round: with or without the
+    appendix on how to apply it, its sample copyright line left open or filled
+    in, conditions numbered or not, and the disclaimer's holder called owner."""
+    end = re.search("END OF TERMS AND CONDITIONS", text)
+    forms = {text, *([text[:end.start()], text[:end.end()]] if end else [])}
+    forms |= {re.sub(r"\[yyyy\]|<year>", "2000", x) for x in forms}
+    if text.startswith("Redistribution and use"):
+        forms |= {re.sub(r"(?m)^\d\. ", "* ", x) for x in forms}
+        forms |= {re.sub(r"COPYRIGHT\s+HOLDER\s+BE", "COPYRIGHT OWNER BE", x) for x in forms}
+        forms |= {f"All rights reserved.\n{x}" for x in forms}
+    return forms
+
+
 def known_licences(spark: SparkSession) -> DataFrame:
     """``licence`` and ``text`` of the known licences and their notices."""
     rows = list(LICENCE_TEXTS.items())
-    rows += [(key, f"{name}\n{text}") for key, text in LICENCE_TEXTS.items() for name in LICENCE_NAMES[key]]
+    rows += [(file.stem, form) for file in sorted(TEXT_FOLDER.glob("*.txt")) for form in sorted(text_forms(file.read_text()))]
+    rows += [(key, f"{name}\n{text}") for key, text in rows for name in LICENCE_NAMES[key]]
     rows += [(key, f"{lead}{name}") for key, names in LICENCE_NAMES.items() for name in names
              for lead in ("", "Licensed under the ")]
     return spark.createDataFrame(rows, "licence string, text string")

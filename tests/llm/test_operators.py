@@ -266,6 +266,20 @@ def test_licences(spark):
     assert {i for i, *_ in got} == {1, 4, 5, 8}
 
 
+def test_whole_licence_texts(spark):
+    texts = {f.stem: f.read_text() for f in licences.TEXT_FOLDER.glob("*.txt")}
+    assert set(texts) == set(licences.LICENCE_NAMES) - set(licences.LICENCE_TEXTS) - {
+        "AGPL-3.0", "CC-BY-4.0", "CC-BY-SA-4.0", "CC-BY-NC-4.0"}
+    rows = list(texts.items())
+    rows += [("Apache-2.0", texts["Apache-2.0"].replace("[yyyy] [name of copyright owner]", "2021 Jo Doe")),
+             ("GPL-3.0", texts["GPL-3.0"].split("How to Apply")[0].replace("https:", "http:")),
+             ("BSD-3-Clause", "BSD 3-Clause License\n\nCopyright (c) 2021, Jo Doe\nAll rights reserved.\n\n" + texts["BSD-3-Clause"]),
+             ("BSD-2-Clause", "Copyright 2021 Jo Doe\n\n" + texts["BSD-2-Clause"].replace("1. ", " * ").replace("2. ", " * "))]
+    df = spark.createDataFrame([(i, t) for i, (_, t) in enumerate(rows)], "doc_id long, text string")
+    got = licences.scan_licences(df, licences.known_licences(spark)).where("line is null").collect()
+    assert sorted((r.doc_id, r.licence) for r in got) == [(i, name) for i, (name, _) in enumerate(rows)]
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], SCHEMA)
     for made in (exact_dedup.mark_exact_duplicates(empty), near_duplicates.near_duplicate_groups(empty),
