@@ -3,9 +3,10 @@
 Only suffixes that start at content-selected positions are kept: the smallest
 hash of eight words among those in any stretch of fifty. Documents that share
 fifty words choose the same positions inside them. The suffixes are sorted by
-the words that follow, so the one that shares most stands next to each; matches
-between neighbours are then extended to the left as well. Sorting is spread over
-ranges, and the ends of neighbouring ranges are compared afterwards.
+the words that follow, so of the other documents' suffixes the one that shares
+most is the nearest on either side; matches are then extended to the left as
+well. Sorting is spread over ranges, and the ends of neighbouring ranges are
+compared afterwards.
 """
 
 from __future__ import annotations
@@ -32,14 +33,13 @@ def _own(hashes: np.ndarray, of: np.ndarray) -> np.ndarray:
 
 
 def seeds(words: Words, passage: int, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Document, word and hash of each selected position; of equal ones in a document the first."""
+    """Document, word and hash of each selected position, and of each other where a document holds the same words."""
     starts = words.window_starts(length)
     hashes = span_hashes(words.hashes(), starts, starts + length)
     of_word = np.repeat(np.arange(len(words)), words.counts())
     first, low = representatives(words, passage, length)
     keys = _own(hashes, of_word[starts])
-    chosen = np.flatnonzero(np.isin(keys, np.unique(_own(low, of_word[first]))))
-    at = np.sort(chosen[np.unique(keys[chosen], return_index=True)[1]])
+    at = np.flatnonzero(np.isin(keys, np.unique(_own(low, of_word[first]))))
     return of_word[starts[at]], starts[at], hashes[at]
 
 
@@ -59,29 +59,39 @@ def _common(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 
 def compare_neighbours(passage: int, seed: int):
-    """A task function over sorted suffixes: a row for either side of each two
-    neighbours that share a passage, and (``edge`` 1) its first and last suffix."""
+    """A task function over sorted suffixes: a row for each that shares a passage
+    with the nearest one of another document on either side, and (with ``edge``)
+    those at both ends up to the first of another document."""
     def compare(batches):
         task = TaskContext.get().partitionId() + 1
-        last = None
+        held, done, opened = None, 0, False  # the last document's suffixes, after the one before them
         for batch in batches:
             batch = batch.select(["doc_id", "position", "after", "before"])
             if not batch.num_rows:
                 continue
-            rows = pa.Table.from_batches([batch] if last is None else [last, batch]).combine_chunks()
-            if last is None:
-                yield _edge(batch.slice(0, 1), task)
-            last = batch.slice(batch.num_rows - 1, 1)
+            known = 0 if held is None else len(held)
+            rows = pa.Table.from_batches([batch] if held is None else [*held.to_batches(), batch]).combine_chunks()
+            ids, at = rows.column("doc_id").to_numpy(), rows.column("position").to_numpy()
             after, before = (np.frombuffer(b"".join(rows.column(c).to_pylist()), ">u4").reshape(len(rows), -1)
                              for c in ("after", "before"))
-            right, left = _common(after[:-1], after[1:]), _common(before[:-1], before[1:])
-            hit = np.flatnonzero((right >= seed) & (left + right >= passage))
-            ids, at = rows.column("doc_id").to_numpy(), rows.column("position").to_numpy()
-            for own, other in ((hit, hit + 1), (hit + 1, hit)):
-                if len(hit):
-                    yield _rows(len(hit), doc_id=ids[own], other=ids[other], first=at[own] - left[hit], last=at[own] + right[hit])
-        if last is not None:
-            yield _edge(last, task)
+            starts = np.flatnonzero(np.append(True, ids[1:] != ids[:-1]))
+            ends = np.append(starts[1:], len(ids))
+            previous, following = (np.repeat(x, ends - starts) for x in (starts - 1, ends))
+            back = known + np.flatnonzero(previous[known:] >= 0)
+            ahead = done + np.flatnonzero(following[done:] < len(ids))
+            own, other = np.concatenate((back, ahead)), np.concatenate((previous[back], following[ahead]))
+            right, left = _common(after[own], after[other]), _common(before[own], before[other])
+            hit = (right >= seed) & (left + right >= passage)
+            if hit.any():
+                own, other, right, left = own[hit], other[hit], right[hit], left[hit]
+                yield _rows(len(own), doc_id=ids[own], other=ids[other], first=at[own] - left, last=at[own] + right)
+            if not opened and len(starts) > 1:
+                yield _edge(rows.slice(0, ends[0] + 1), task)
+                opened = True
+            done = min(1, int(starts[-1]))
+            held = rows.slice(int(starts[-1]) - done)
+        if held is not None:
+            yield _edge(held, task)
 
     return compare
 
@@ -93,8 +103,8 @@ def _rows(n: int, **columns) -> pa.RecordBatch:
                                       list(kinds))
 
 
-def _edge(row: pa.RecordBatch, task: int) -> pa.RecordBatch:
-    return _rows(1, edge=[task], **row.to_pydict())
+def _edge(rows: pa.Table, task: int) -> pa.RecordBatch:
+    return _rows(len(rows), edge=[task] * len(rows), **rows.to_pydict())
 
 
 def shared_passages(docs: DataFrame, passage: int = PASSAGE, seed: int = SEED_WORDS) -> DataFrame:
@@ -102,13 +112,15 @@ def shared_passages(docs: DataFrame, passage: int = PASSAGE, seed: int = SEED_WO
     ``text``) share: ``doc_id``, ``first_word``, ``last_word`` (exclusive) and
     ``others``, documents found next to it. Overlapping finds are one passage.
 
-    A passage that occurs twice in a document is reported where it comes first.
+    A passage that occurs again in a document is reported at each place.
     Null and short texts share nothing; an empty table gives an empty table.
     """
     def find(batches):
         for batch in batches:
             for words in word_chunks(batch.column("text")):
                 of, _, hashes = seeds(words, passage, seed)
+                once = np.sort(np.unique(_own(hashes, of), return_index=True)[1])
+                of, hashes = of[once], hashes[once]
                 bounds = np.searchsorted(of, np.arange(len(words) + 1))
                 yield pa.RecordBatch.from_pydict({
                     "doc_id": batch.column("doc_id").slice(words.row, len(words)),
@@ -144,7 +156,7 @@ def shared_passages(docs: DataFrame, passage: int = PASSAGE, seed: int = SEED_WO
     for order in (["after", "before", "doc_id"], ["before", "after", "doc_id"]):
         compared = land(rows.repartitionByRange(ranges, *order).sortWithinPartitions(*order).mapInArrow(compare, MATCH),
                         "neighbours")
-        # two rows per range: few, whatever the table's size
+        # per range a few rows, or as many as one document repeats there
         edges = compared.where("edge is not null").repartition(1).sortWithinPartitions("edge", *order)
         parts += [compared, edges.mapInArrow(compare, MATCH)]
     matches = (parts[0].unionByName(parts[1]).unionByName(parts[2]).unionByName(parts[3])

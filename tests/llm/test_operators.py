@@ -86,6 +86,23 @@ def test_shared_passages_cover_repeats_only(docs):
         assert all(len(holders[tuple(w[j:j + 50])]) > 1 for j in range(0, len(w) - 49))
 
 
+def test_shared_passages_are_found_at_each_place(spark):
+    draw = random.Random(6)
+
+    def text(n):
+        return [f"w{draw.randrange(10**6)}" for _ in range(n)]
+
+    passages = [text(60) for _ in range(20)]
+    rows, want = [], set()
+    for i, p in enumerate(passages):
+        early = [x for j in range(0, 53, 4) for x in (*p[j:j + 8], *text(3))]  # its phrases, without the passage
+        rows += [(2 * i, early + p + text(30) + p + text(5) + p), (2 * i + 1, text(9) + p + text(9))]
+        n = len(early)
+        want |= {(2 * i, n, n + 60), (2 * i, n + 90, n + 150), (2 * i, n + 155, n + 215), (2 * i + 1, 9, 69)}
+    df = spark.createDataFrame([(i, " ".join(w)) for i, w in rows], "doc_id long, text string")
+    assert {(r.doc_id, r.first_word, r.last_word) for r in suffixes.shared_passages(df).collect()} == want
+
+
 def test_text_statistics(docs):
     df, texts = docs
     for r in quality.quality_verdicts(df).collect():
