@@ -10,6 +10,7 @@ overwriting a path the same plan is reading.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -78,3 +79,21 @@ def insert_select(df: DataFrame, table_path: str, columns: Sequence[str],
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(table_path)
+
+
+def write_bucketed(df: DataFrame, path: str, keys: Sequence[str], buckets: int | None = None) -> DataFrame:
+    """Write ``df`` as a new table under ``path`` whose files are grouped by a
+    hash of ``keys``, and return it: joins and groupings on ``keys`` then read
+    it in place, without a shuffle.
+
+    Spark keeps bucketing in its catalog only, so the table is named there for
+    as long as it takes to open it; the files stay when the name goes.
+    """
+    spark = df.sparkSession
+    name = f"bucketed_{uuid.uuid4().hex}"
+    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    (df.write.bucketBy(n, *keys).sortBy(*keys).option("path", path).option("compression", "zstd")
+     .format("parquet").saveAsTable(name))
+    table = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")
+    return table
