@@ -31,9 +31,14 @@ def land(df: DataFrame, label: str) -> DataFrame:
         df.write.parquet(path)
     finally:
         spark.conf.set(SHUFFLE_CLEANUP, before)
+    delete_on_exit(spark, path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def delete_on_exit(spark: SparkSession, path: str) -> None:
+    """Delete a folder that this run created when the application ends."""
     fs, folder = hadoop_fs(spark, path)
     fs.deleteOnExit(folder)
-    return spark.read.schema(df.schema).parquet(path)
 
 
 def count_tables(df: DataFrame, indices: Callable[[pa.RecordBatch], Iterator[tuple[str, np.ndarray]]],
