@@ -29,6 +29,7 @@ from marketlens.llm.words import gather, text_buffer
 
 MODEL_FILE = "byte_bpe_50k.json"
 LONG_WORD = 64
+CHUNK_WORDS = 1 << 18
 # Letters, contractions, digits or other signs, most with up to one space before
 # them; then white space, the last of which goes with the word that follows.
 _SPACE = r"\t-\r\x{85}\p{Z}"
@@ -182,17 +183,24 @@ def encode_texts(docs: DataFrame, model_file: str) -> DataFrame:
     words = split_words(F.coalesce("text", F.lit("")), list(loaded.specials))
     blocks = word_blocks(docs.select("doc_id", F.lit("").alias("part"), words.alias("words")))
     found = land(_encode_once(dictionary(blocks), merges), "word-ids")
+    out = pa.schema([("doc_id", pa.int64()), ("ids", pa.list_(pa.int32())), ("decoded", pa.string())])
 
     def assemble(block: pa.Table, words: pa.Table) -> pa.Table:
-        row = {name: block.column(name)[0] for name in block.column_names}
         own = words.sort_by("code").column("ids").combine_chunks()
-        starts = own.offsets.to_numpy()
-        codes = unpack(row["codes"].as_py())
-        flat, after = gather(own.values.to_numpy(), starts[:-1][codes], np.diff(starts)[codes])
-        cuts = after[np.concatenate(([0], np.cumsum(row["sizes"].values.to_numpy())))]
-        return pa.table({"doc_id": row["doc_ids"].values,
-                         "ids": pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(flat, pa.int32())),
-                         "decoded": pa.array(decode(merges.value, flat, cuts), pa.string())})
+        values, starts, sizes = own.values.to_numpy(), own.offsets.to_numpy()[:-1], np.diff(own.offsets.to_numpy())
+        codes, ids = unpack(block.column("codes")[0].as_py()), block.column("doc_ids")[0].values
+        ends = np.concatenate(([0], np.cumsum(block.column("sizes")[0].values.to_numpy())))
+        done, i = [], 0
+        while i < len(ids):  # some documents at a time
+            j = min(len(ids), max(i + 1, int(np.searchsorted(ends, ends[i] + CHUNK_WORDS, side="right")) - 1))
+            part = codes[ends[i]:ends[j]]
+            flat, after = gather(values, starts[part], sizes[part])
+            cuts = after[ends[i:j + 1] - ends[i]]
+            done.append(pa.RecordBatch.from_arrays([
+                ids.slice(i, j - i), pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(flat, pa.int32())),
+                pa.array(decode(merges.value, flat, cuts), pa.string())], schema=out))
+            i = j
+        return pa.Table.from_batches(done, out)
 
     return (blocks.select("block", "doc_ids", "sizes", "codes").groupBy("block").cogroup(found.groupBy("block"))
             .applyInArrow(assemble, "doc_id long, ids array<int>, decoded string"))
