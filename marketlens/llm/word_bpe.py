@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.llm.common import documents, land
-from marketlens.llm.pieces import NO_PAIR, id_digests, merge_words
+from marketlens.llm.pieces import NO_PAIR, merge_words
 from marketlens.llm.word_blocks import dictionary, unpack, word_blocks
 from marketlens.llm.words import gather, text_buffer
 
@@ -174,16 +174,17 @@ def _encode_once(entries: DataFrame, merges) -> DataFrame:
 
 
 def encode_texts(docs: DataFrame, model_file: str) -> DataFrame:
-    """Per row of ``docs`` (``doc_id``, ``text``): ``doc_id``, ``ids`` and
-    ``decoded``, the text those ids give. Null counts as empty and has no ids; rows
-    that repeat or lack a ``doc_id`` are encoded each for itself; an empty table
-    gives an empty one. Only the application's own process reads ``model_file``."""
+    """Per row of ``docs`` (``doc_id``, ``text``): ``doc_id``, ``n_tokens``, ``ids``
+    (32-bit little-endian numbers, as files of tokens hold them) and ``decoded``, the
+    text those ids give. Null counts as empty and has no ids; rows that repeat or lack
+    a ``doc_id`` are encoded each for itself; an empty table gives an empty one. Only
+    the application's own process reads ``model_file``."""
     loaded = load_merges(model_file)
     merges = docs.sparkSession.sparkContext.broadcast(loaded)
     words = split_words(F.coalesce("text", F.lit("")), list(loaded.specials))
     blocks = word_blocks(docs.select("doc_id", F.lit("").alias("part"), words.alias("words")))
     found = land(_encode_once(dictionary(blocks), merges), "word-ids")
-    out = pa.schema([("doc_id", pa.int64()), ("ids", pa.list_(pa.int32())), ("decoded", pa.string())])
+    out = pa.schema([("doc_id", pa.int64()), ("n_tokens", pa.int64()), ("ids", pa.binary()), ("decoded", pa.string())])
 
     def assemble(block: pa.Table, words: pa.Table) -> pa.Table:
         own = words.sort_by("code").column("ids").combine_chunks()
@@ -197,17 +198,20 @@ def encode_texts(docs: DataFrame, model_file: str) -> DataFrame:
             flat, after = gather(values, starts[part], sizes[part])
             cuts = after[ends[i:j + 1] - ends[i]]
             done.append(pa.RecordBatch.from_arrays([
-                ids.slice(i, j - i), pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(flat, pa.int32())),
+                ids.slice(i, j - i), pa.array(np.diff(cuts)),
+                pa.array([flat[a:b].astype("<u4").tobytes() for a, b in zip(cuts[:-1], cuts[1:], strict=True)], pa.binary()),
                 pa.array(decode(merges.value, flat, cuts), pa.string())], schema=out))
             i = j
         return pa.Table.from_batches(done, out)
 
     return (blocks.select("block", "doc_ids", "sizes", "codes").groupBy("block").cogroup(found.groupBy("block"))
-            .applyInArrow(assemble, "doc_id long, ids array<int>, decoded string"))
+            .applyInArrow(assemble, "doc_id long, n_tokens long, ids binary, decoded string"))
 
 
 def encoded_documents(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode and decode all documents with the tokenizer in ``tokenizer_dir``
     (by default the folder that ``TOKENIZER_DIR`` names)."""
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
-    return id_digests(encode_texts(documents(spark, root), os.path.join(folder, MODEL_FILE)))
+    encoded = encode_texts(documents(spark, root), os.path.join(folder, MODEL_FILE))
+    return encoded.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"),
+                          F.sha2("decoded", 256).alias("decoded_sha256"))

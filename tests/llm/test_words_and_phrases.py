@@ -6,6 +6,7 @@ import os
 import random
 import re
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -41,7 +42,7 @@ def test_word_bpe_gives_the_ids_of_the_tokenizer(docs):
     assert got.keys() == texts.keys()
     for i, text in texts.items():
         ids = known.encode(text or "", add_special_tokens=False).ids
-        assert got[i].ids == ids, text
+        assert np.frombuffer(got[i].ids, "<u4").tolist() == ids and got[i].n_tokens == len(ids), text
         assert got[i].decoded == known.decode(ids, skip_special_tokens=False) == (text or "")
 
 
