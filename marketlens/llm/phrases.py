@@ -3,7 +3,7 @@
 Every word starts one window: itself and the words that follow it in its clause,
 up to the longest phrase, padded where the clause ends. Only these longest windows
 are counted; ROLLUP adds up the counts of all windows that begin alike, which
-gives how often each shorter phrase occurs, and in the end how many words there are.
+gives how often each shorter phrase occurs.
 
 A phrase is no more frequent than its rarest word. So a window ends before a word
 that is too rare to be part of any phrase, and the others go as small numbers.
@@ -25,76 +25,81 @@ LEAST = 30
 ABSORB_PERCENT = 80
 TOP = 2000
 SCALE = 2_000_000
+CHUNK_WORDS = 1 << 19
 # A clause ends at any of these; spaces and tabs part its words.
 BREAKS = r".,;:!?\n-\r"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
 def phrase_windows(blocks: DataFrame, numbers: DataFrame, longest: int) -> DataFrame:
-    """One row per word of ``blocks``: ``lang`` and the numbers ``w1``, ``w2``, ...
-    of the word and those after it, 0 from the first that has none (``numbers``:
-    ``block``, ``code``, ``number``) or lies past the end of the clause."""
+    """The windows of all frequent words in ``blocks``: ``w1``, ``w2``, ... are the
+    numbers of the word and of those after it, 0 from the first that has none
+    (``numbers``: ``block``, ``code``, ``number``) or lies past the end of the clause.
+    ``n`` windows are equal; those of one word alone are counted here already."""
     names = [f"w{i + 1}" for i in range(longest)]
+    out = pa.schema([*((name, pa.int32()) for name in names), ("n", pa.int32())])
 
     def windows(block: pa.Table, known: pa.Table) -> pa.Table:
-        codes, sizes, words = (block.column(c)[0] for c in ("codes", "sizes", "words"))
-        number = np.zeros(len(words), np.int32)
+        codes = unpack(block.column("codes")[0].as_py())
+        number = np.zeros(int(codes.max(initial=0)) + 1, np.int32)
         number[known.column("code").to_numpy()] = known.column("number").to_numpy()
-        is_word = ~np.isin([w[:1] for w in words.as_py()], list(".,;:!?\n\v\f\r"))
-        codes = unpack(codes.as_py())
-        row, real = number[codes], is_word[codes]
-        doc = np.repeat(np.arange(len(sizes)), sizes.values.to_numpy())
-        columns, going = [row], row > 0
-        for k in range(1, longest):
-            following = np.zeros_like(row)
-            following[:-k] = row[k:]
-            going[:-k] &= doc[k:] == doc[:-k]
-            going[-k:] = False
-            columns.append(np.where(going, following, 0))
-            going &= following > 0
-        return pa.table({"lang": pa.repeat(block.column("part")[0], int(real.sum())),
-                         **{name: c[real] for name, c in zip(names, columns, strict=True)}})
-
-    return (blocks.select("block", "part", "codes", "sizes", "words").groupBy("block").cogroup(numbers.groupBy("block"))
-            .applyInArrow(windows, "lang string, " + ", ".join(f"{name} int" for name in names)))
+        ends = np.concatenate(([0], np.cumsum(block.column("sizes")[0].values.to_numpy())))
+        done, i = [], 0
+        while i + 1 < len(ends):  # some documents at a time
+            j = min(len(ends) - 1, max(i + 1, int(np.searchsorted(ends, ends[i] + CHUNK_WORDS, side="right")) - 1))
+            row = number[codes[ends[i]:ends[j]]]
+            left = np.repeat(ends[i + 1:j + 1] - ends[i], np.diff(ends[i:j + 1])) - np.arange(len(row))  # words to the document's end
+            columns = [row]
+            for k in range(1, longest):
+                following = np.append(row[k:], np.zeros(min(k, len(row)), np.int32))
+                columns.append(np.where((columns[-1] > 0) & (left > k), following, 0))
+            more = columns[1] > 0
+            alone, times = np.unique(row[~more & (row > 0)], return_counts=True)
+            filler = np.zeros(len(alone), np.int32)
+            done.append(pa.RecordBatch.from_arrays([
+                *(pa.array(np.append(c[more], alone if c is row else filler)) for c in columns),
+                pa.array(np.append(np.ones(int(more.sum()), np.int32), times.astype(np.int32)))], schema=out))
+            i = j
+        return pa.Table.from_batches(done, out)
+
+    return (blocks.select("block", "codes", "sizes").groupBy("block").cogroup(numbers.groupBy("block"))
+            .applyInArrow(windows, ", ".join(f"{name} int" for name in out.names)))
 
 
 def phrase_counts(windows: DataFrame, least: int) -> DataFrame:
-    """``lang``, ``grams`` and ``f``, how often those words follow one another, if
-    ``least`` times or more; for no words, how many words there are."""
-    names = windows.columns[1:]
-    longest = land(windows.groupBy("lang", *names).agg(F.count(F.lit(1)).alias("f")), "windows")
-    shorter = longest.rollup("lang", *names[:-1]).agg(F.sum("f").alias("f")).where("lang IS NOT NULL")
-    both = longest.where(F.col("f") >= least).unionByName(shorter, allowMissingColumns=True)
+    """``grams`` and ``f``, how often those words follow one another, where that is
+    ``least`` times or more."""
+    *names, n = windows.columns
+    longest = land(windows.groupBy(*names).agg(F.sum(n).alias("f")), "windows")
+    shorter = longest.rollup(*names[:-1]).agg(F.sum("f").alias("f")).where(F.col(names[0]).isNotNull())
     # columns that ROLLUP has summed over are null, padding is 0
-    return (both.where((F.col("f") >= least) | F.col(names[0]).isNull())
-            .select("lang", F.array_compact(F.array(*names)).alias("grams"), "f").where(~F.array_contains("grams", 0)))
+    return (longest.unionByName(shorter, allowMissingColumns=True).where(F.col("f") >= least)
+            .select(F.array_compact(F.array(*names)).alias("grams"), "f").where(~F.array_contains("grams", 0)))
 
 
 def scored(phrases: DataFrame) -> DataFrame:
     """Phrases of two words or more with the cut that scores lowest: ``a`` (their
     own count), ``l`` and ``r`` (those of the parts) and ``score``, in whole numbers."""
     whole = phrases.where(F.size("grams") > 1)
-    cuts = whole.select("lang", "grams", F.col("f").alias("a"), F.explode(F.sequence(F.lit(1), F.size("grams") - 1)).alias("k"))
+    cuts = whole.select("grams", F.col("f").alias("a"), F.explode(F.sequence(F.lit(1), F.size("grams") - 1)).alias("k"))
     parts = (cuts.withColumn("left", F.slice("grams", F.lit(1), F.col("k")))
              .withColumn("right", F.slice("grams", F.col("k") + 1, F.size("grams") - F.col("k"))))
     for side, name in (("left", "l"), ("right", "r")):
-        parts = parts.join(phrases.select("lang", F.col("grams").alias(side), F.col("f").alias(name)), ["lang", side])
+        parts = parts.join(phrases.select(F.col("grams").alias(side), F.col("f").alias(name)), side)
     score = F.expr(f"(CAST({SCALE} AS DECIMAL(7, 0)) * CAST(a AS DECIMAL(19, 0))) div (l + r)")
-    best = parts.withColumn("score", score).groupBy("lang", "grams").agg(
+    best = parts.withColumn("score", score).groupBy("grams").agg(
         F.first("a").alias("a"), F.min_by(F.struct("l", "r", "score"), F.struct("score", "k")).alias("cut"))
-    return best.select("lang", "grams", "a", "cut.*")
+    return best.select("grams", "a", "cut.*")
 
 
 def absorbed(phrases: DataFrame, percent: int) -> DataFrame:
-    """``lang`` and ``grams`` of phrases that mostly occur inside one longer phrase."""
-    longer = phrases.where(F.size("grams") > 2)
+    """``grams`` of phrases that mostly occur inside one longer phrase."""
     sizes = F.sequence(F.lit(2), F.size("grams") - 1)
     inner = F.flatten(F.transform(sizes, lambda n: F.transform(
         F.sequence(F.lit(1), F.size("grams") - n + 1), lambda i: F.slice("grams", i, n))))
-    most = longer.select("lang", F.explode(inner).alias("grams"), "f").groupBy("lang", "grams").agg(F.max("f").alias("longer"))
-    return (phrases.join(most, ["lang", "grams"]).where(F.lit(100) * F.col("longer") >= F.lit(percent) * F.col("f"))
-            .select("lang", "grams"))
+    most = (phrases.where(F.size("grams") > 2).select(F.explode(inner).alias("grams"), "f")
+            .groupBy("grams").agg(F.max("f").alias("longer")))
+    return phrases.join(most, "grams").where(F.lit(100) * F.col("longer") >= F.lit(percent) * F.col("f")).select("grams")
 
 
 def collocations(docs: DataFrame, least: int = LEAST, top: int = TOP, longest: int = LONGEST,
@@ -113,21 +118,20 @@ def collocations(docs: DataFrame, least: int = LEAST, top: int = TOP, longest: i
     words = F.regexp_extract_all(lower, F.lit(rf"[{BREAKS}]|[^ \t{BREAKS}]++"), F.lit(0))
     blocks = word_blocks(docs.select(F.lit(None).cast("long").alias("doc_id"), F.coalesce("lang", F.lit("und")).alias("part"),
                                      words.alias("words")))
-    entries = dictionary(blocks).where(~F.col("word").rlike(f"^[{BREAKS}]"))
-    frequent = (entries.groupBy(F.col("part").alias("lang"), "word").agg(F.sum("times").alias("f")).where(F.col("f") >= least))
-    known = land(global_row_number(frequent, ["lang"], [F.desc("f"), "word"], "number")
+    entries = dictionary(blocks).where(~F.col("word").rlike(f"^[{BREAKS}]")).withColumnRenamed("part", "lang")
+    total = entries.groupBy("lang").agg(F.sum("times").alias("n"))
+    frequent = entries.groupBy("lang", "word").agg(F.sum("times").alias("f")).where(F.col("f") >= least)
+    # equal words of two languages have numbers of their own
+    known = land(global_row_number(frequent, [], [F.desc("f"), "lang", "word"], "number")
                  .select("lang", "word", F.col("number").cast("int").alias("number")), "phrase-words")
-    numbers = land(entries.withColumnRenamed("part", "lang").join(known, ["lang", "word"]).select("block", "code", "number"),
-                   "word-numbers")
-
-    counts = land(phrase_counts(phrase_windows(blocks, numbers, longest), least), "phrases")
-    phrases = counts.where(F.size("grams") > 0)
-    total = counts.where(F.size("grams") == 0).select("lang", F.col("f").alias("n"))
-    kept = scored(phrases).join(absorbed(phrases, absorb_percent), ["lang", "grams"], "left_anti")
-    named = (kept.select("lang", "grams", F.posexplode("grams").alias("pos", "number")).join(known, ["lang", "number"])
-             .groupBy("lang", "grams").agg(F.array_sort(F.collect_list(F.struct("pos", "word"))).alias("words"))
-             .select("lang", "grams", F.array_join("words.word", " ").alias("phrase")))
-    ranked = top_k_per_group(kept.join(named, ["lang", "grams"]), ["lang"], [F.desc("score"), F.desc("a"), "phrase"], top)
+    numbers = land(entries.join(known, ["lang", "word"]).select("block", "code", "number"), "word-numbers")
+
+    phrases = land(phrase_counts(phrase_windows(blocks, numbers, longest), least), "phrases")
+    kept = scored(phrases).join(absorbed(phrases, absorb_percent), "grams", "left_anti")
+    named = (kept.select("grams", F.posexplode("grams").alias("pos", "number")).join(known, "number")
+             .groupBy("grams").agg(F.any_value("lang").alias("lang"), F.array_sort(F.collect_list(F.struct("pos", "word"))).alias("words"))
+             .select("grams", "lang", F.array_join("words.word", " ").alias("phrase")))
+    ranked = top_k_per_group(kept.join(named, "grams"), ["lang"], [F.desc("score"), F.desc("a"), "phrase"], top)
     return ranked.join(total, "lang").select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")
 
 
