@@ -21,7 +21,7 @@ from marketlens.functions.text import norm_enum
 from marketlens.plans.common import completed_sales, current_posts
 from marketlens.operators.ranking import global_running_sum
 from marketlens.session import cut_lineage
-from marketlens.sources.responses import search_hits
+from marketlens.sources.responses import landed_responses, search_hits
 from marketlens.sources.tables import read_table
 
 # HLL sketch size (log2 of buckets): relative standard error about 1.6%, so a
@@ -92,7 +92,7 @@ def approx_heavy_listings(spark: SparkSession, root: str, share: float = HEAVY_S
 def approx_distinct_items_per_term(spark: SparkSession, root: str) -> DataFrame:
     """Estimated distinct items per search term over all runs, with the exact
     number of runs that found something for it."""
-    hits = search_hits(read_table(spark, root, "api_responses"))
+    hits = search_hits(landed_responses(spark, root))
     return hits.groupBy("term").agg(
         F.hll_sketch_estimate(F.hll_sketch_agg("item_id", HLL_LG_K)).cast("double").alias("n_items"),
         F.count_distinct("run_stamp").alias("n_runs"))

@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.json import has_key, is_number, is_object, parse_doc
 from marketlens.functions.money import round_half_away
+from marketlens.operators.flatten import leaves, typed_values, wide_table
 from marketlens.session import cut_lineage, fresh_dir
 from marketlens.sinks.export import export_run
-from marketlens.sources.responses import classified, read_responses, search_hits, valid_items
-from marketlens.sources.tables import read_table
+from marketlens.sources.responses import classified, landed_responses, read_responses, search_hits, valid_items
 
 PAGE_SIZE = 50
 PAGE_OFFSETS = [0, 50, 100]
@@ -43,7 +43,7 @@ EXPORT_FIELDS = ["id", "title", "price", "condition", "seller.id", "permalink",
 
 
 def _responses(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "api_responses")
+    return landed_responses(spark, root)
 
 
 # --- search pages --------------------------------------------------------------------
@@ -157,7 +157,11 @@ def export_rows(responses: DataFrame) -> DataFrame:
         has_key(d, "$.permalink").alias("_has_permalink"), has_key(d, "$.warranty").alias("_has_warranty"),
         has_key(d, "$.original_price").alias("_has_original_price"),
         F.col("response_id").alias("_response_id"))
-    return flat.dropDuplicates(["run_stamp", "termo_busca", "id"])
+    # two requests may have got documents of one id: the one landed last counts
+    keys = ["run_stamp", "termo_busca", "id"]
+    rest = [c for c in flat.columns if c not in keys]
+    last = flat.groupBy(*keys).agg(F.max_by(F.struct(*[F.col(f"`{c}`") for c in rest]), "_response_id").alias("_last"))
+    return last.select(*keys, *[F.col("_last").getField(c).alias(c) for c in rest])
 
 
 def present_fields(export: DataFrame) -> list[str]:
@@ -290,33 +294,23 @@ def catalog_discounts(spark: SparkSession, root: str) -> DataFrame:
 
 def item_field_discovery(spark: SparkSession, root: str) -> DataFrame:
     """Dotted field paths of the item documents, with how many documents hold
-    each and how many hold JSON null there. Objects are entered one level per
-    round until no level has objects left; arrays are leaves. Each level is
-    checkpointed, so the documents are parsed once whatever their depth."""
+    each and how many hold JSON null there."""
     rows = _responses(spark, root)
     docs = rows.where((F.col("endpoint") == "item") & (F.col("status") == 200)) \
         .select("response_id", parse_doc("body").alias("doc"), "body") \
-        .where(is_object(F.col("doc"), F.col("body"))) \
-        .select("response_id", F.lit("").alias("prefix"), F.col("doc").alias("node"))
-    found = []
-    level = docs
-    while True:
-        kv = level.select("response_id", "prefix",
-                          F.explode(F.try_variant_get("node", "$", "map<string,variant>")).alias("k", "v"))
-        kv = cut_lineage(kv.select("response_id", F.concat("prefix", "k").alias("path"), "v",
-                                   F.try_variant_get("v", "$", "map<string,variant>").isNotNull().alias("_obj")))
-        leaves = kv.where(~F.col("_obj")).select("response_id", "path", F.is_variant_null("v").alias("_null"))
-        found.append(leaves)
-        level = kv.where(F.col("_obj")).select("response_id", F.concat("path", F.lit(".")).alias("prefix"),
-                                               F.col("v").alias("node"))
-        if level.isEmpty():
-            break
-    paths = found[0]
-    for part in found[1:]:
-        paths = paths.unionByName(part)
-    # a document may reach one path twice: a key "a.b" beside an object "a" with a key "b"
-    held = paths.groupBy("path", "response_id").agg(F.bool_or("_null").alias("_null"))
-    return held.groupBy("path").agg(F.count(F.lit(1)).alias("n_docs"), F.count_if("_null").alias("n_null"))
+        .where(is_object(F.col("doc"), F.col("body")))
+    held = leaves(docs, "response_id", "doc")
+    return held.groupBy("path").agg(F.count(F.lit(1)).alias("n_docs"), F.count_if(F.is_variant_null("value")).alias("n_null"))
+
+
+def item_documents_flat(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """The usable item documents as one row per document and dotted path, by kind
+    of value: response_id, path, kind, text_value, number_value, n_elements. The same
+    values are written under ``target`` as a wide table with one column per path."""
+    docs = classified(_responses(spark, root)).where((F.col("endpoint") == "item") & F.col("reason").isNull())
+    values = cut_lineage(typed_values(leaves(docs, "response_id", "doc")))
+    wide_table(values, "response_id").write.parquet(target or fresh_dir(spark, "item-documents"))
+    return values.drop("json")
 
 
 # --- SQL statements of the same results, used to test the jobs ----------------------------

@@ -36,9 +36,16 @@ def classified(responses: DataFrame) -> DataFrame:
         "reason", rejection_reason(F.col("status"), F.col("body"), F.col("endpoint"), F.col("doc")))
 
 
+def landed_responses(spark: SparkSession, root: str) -> DataFrame:
+    """The landed responses under ``root``. From here on the session reads JSON
+    objects that repeat a key, with its last value, as the collector does."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return read_table(spark, root, "api_responses")
+
+
 def read_responses(spark: SparkSession, root: str) -> DataFrame:
     """The landed responses under ``root``, classified."""
-    return classified(read_table(spark, root, "api_responses"))
+    return classified(landed_responses(spark, root))
 
 
 def search_hits(responses: DataFrame) -> DataFrame:

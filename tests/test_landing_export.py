@@ -1,6 +1,8 @@
 import json
 import os
 
+import pytest
+
 from marketlens.plans import catalog
 from marketlens.sinks.export import export_csv, export_run
 from marketlens.sources import landing
@@ -85,3 +87,45 @@ def test_insert_select_appends_named_columns(spark, scratch):
     rows = sorted((r.post_id, r.price, str(r.day)) for r in spark.read.parquet(path).collect())
     assert rows == [(1, "9.99", "2021-01-01"), (2, "9.99", "2021-01-01")]
     assert "extra" not in spark.read.parquet(path).columns
+
+
+def test_recorded_calls_are_replayed(spark, sf001):
+    rows = spark.read.parquet(f"{sf001}/api_responses.parquet").collect()
+    for endpoint, land, keys in (("search", landing.search_pages_landing, ("run_stamp", "term", "page_offset")),
+                                 ("item", landing.item_details_landing, ("run_stamp", "item_id"))):
+        answers = {}
+        for r in sorted((r for r in rows if r.endpoint == endpoint), key=lambda r: (r.fetched_at, r.response_id)):
+            key = tuple(r[k] for k in keys)
+            if key not in answers or answers[key][0] == 429 or answers[key][0] >= 500:
+                answers[key] = r.status, r.body, r.fetched_at
+        got = land(spark, sf001).collect()
+        assert got and len({tuple(r[k] for k in keys) for r in got}) == len(got)
+        assert all((r.status, r.body, r.fetched_at) == answers[tuple(r[k] for k in keys)] for r in got)
+
+
+def test_a_stopped_landing_goes_on_where_it_was(spark, sf001, scratch):
+    calls, stop = f"{scratch}/calls", f"{scratch}/stop"
+    open(stop, "w").close()
+
+    def fetch(url):
+        # made-up service: it counts calls, and the process dies on one page while ``stop`` holds
+        with open(calls, "a") as file:
+            file.write(url + "\n")
+        if os.path.exists(stop) and url.endswith("offset=100"):
+            raise SystemExit("stopped")
+        return 200, json.dumps({"results": [], "url": url})
+
+    def land():
+        return landing.search_pages_landing(spark, sf001, fetch, f"{scratch}/log", waits=(), batches=6)
+
+    with pytest.raises(Exception, match="stopped"):
+        land()
+    before = open(calls).read().split()
+    os.remove(stop)
+    done = {r.url for r in spark.read.parquet(f"{scratch}/log").collect()} if os.path.exists(f"{scratch}/log/_SUCCESS") else set()
+    got = land()
+    again = open(calls).read().split()[len(before):]
+    assert sorted(again) == sorted({r.url for r in got.collect()} - done)
+    assert got.count() == catalog.search_request_grid(spark, sf001).count()
+    land()
+    assert len(open(calls).read().split()) == len(before) + len(again)
