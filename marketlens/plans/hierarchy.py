@@ -1,12 +1,11 @@
 """Category tree jobs: name lookup, full paths, subtrees, cycles, product
 counts and revenue rolled up to every ancestor.
 
-All of them read one ancestor walk (``operators.graph.ancestor_walk``): per
-category, every category met following parent links, with its distance. A
-subtree is the set of nodes whose walk meets the subtree root; a path is the
-walk of a node that ends at a root; a cycle is a walk that returns to its
-start. Walks stop at a missing parent or at a node already met, so dirty
-trees (cycles, self-parents, unknown parents) terminate.
+Paths look ever farther up in doubling steps, subtrees are walked down from the
+named categories. Cycles, counts and revenue read an ancestor walk: per category,
+every category met following parent links, with its distance. All of them stop at
+a missing parent or at a node already met, so dirty trees (cycles, self-parents,
+unknown parents) terminate.
 """
 
 from __future__ import annotations
@@ -14,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.operators.graph import ancestor_walk
+from marketlens.operators.graph import ancestor_walk, descendants, root_paths
 from marketlens.plans.common import completed_sales, current_posts, sales_by_post_month
 from marketlens.plans.sales import DEFAULT_CATEGORY, categories_named, monthly_category_ranking, year_sales
 from marketlens.sources.tables import read_table
@@ -34,20 +33,9 @@ def category_name_match(spark: SparkSession, root: str, name: str = DEFAULT_CATE
 
 def paths_of(categories: DataFrame, separator: str = PATH_SEPARATOR) -> DataFrame:
     """category_id, hierarchy_path, depth for every category whose parent chain reaches a root."""
-    walk = ancestor_walk(categories).closure
-    info = categories.select(F.col("category_id").alias("ancestor"), "category_name",
-                             F.col("parent_id").isNull().alias("_root"))
-    steps = walk.join(info, "ancestor")
-    per_node = steps.groupBy("node").agg(
-        F.max(F.col("_root").cast("int")).alias("_reaches_root"),
-        F.max("distance").alias("depth"),
-        F.sort_array(F.collect_list(F.struct(F.col("distance"), F.col("category_name"))), asc=False)
-        .alias("_chain"))
-    return (per_node.where(F.col("_reaches_root") == 1)
-            .select(F.col("node").alias("category_id"),
-                    F.array_join(F.transform("_chain", lambda s: s["category_name"]), separator)
-                    .alias("hierarchy_path"),
-                    F.col("depth").cast("int")))
+    return root_paths(categories).select(
+        F.col("node").alias("category_id"), F.array_join("labels", separator).alias("hierarchy_path"),
+        (F.size("labels") - 1).alias("depth"))
 
 
 def category_paths(spark: SparkSession, root: str) -> DataFrame:
@@ -58,10 +46,8 @@ def category_paths(spark: SparkSession, root: str) -> DataFrame:
 
 def subtree_of(categories: DataFrame, roots: DataFrame) -> DataFrame:
     """root_id, category_id, distance: every category under each root, the root included."""
-    walk = ancestor_walk(categories).closure
-    return (walk.join(roots.select(F.col("category_id").alias("ancestor")), "ancestor")
-            .select(F.col("ancestor").alias("root_id"), F.col("node").alias("category_id"),
-                    F.col("distance").cast("int")))
+    return descendants(categories, roots).select(
+        F.col("root").alias("root_id"), F.col("node").alias("category_id"), F.col("distance").cast("int"))
 
 
 def category_descendants(spark: SparkSession, root: str, name: str = DEFAULT_CATEGORY) -> DataFrame:

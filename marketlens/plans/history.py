@@ -21,9 +21,10 @@ from marketlens.operators.asof import asof_lookup
 from marketlens.operators.latest import latest_by
 from marketlens.plans.common import completed_sales, current_posts
 from marketlens.schema import SCHEMAS
-from marketlens.session import fresh_dir, list_names, path_exists, read_marker, remove_own_dir, write_marker
+from marketlens.session import cut_lineage, fresh_dir, list_names, path_exists, read_marker, remove_own_dir, write_marker
 from marketlens.sinks.storage import (read_partitioned, stage,
                                       swap_in_partitions, write_partitioned)
+from marketlens.sinks.versions import VersionedTable
 from marketlens.sources.tables import read_table
 
 HISTORY_SCHEMA = SCHEMAS["item_history"]
@@ -306,3 +307,55 @@ def item_history_backfill(spark: SparkSession, root: str, first=None, last=None,
     table = standing_history(spark, root, table)
     backfill_days(spark, read_table(spark, root, "posts"), table, first, last, now)
     return read_partitioned(spark, table, HISTORY_SCHEMA)
+
+
+# ---------------------------------------------------------------------------
+# Snapshots of the past
+
+
+def listing_intervals(posts: DataFrame) -> DataFrame:
+    """Each version of a listing with the time until which it holds: post_id,
+    post_price, post_status, valid_from and valid_to (null for the current one)."""
+    versions = posts.dropDuplicates(["post_id", "updated_at"])
+    following = Window.partitionBy("post_id").orderBy("updated_at")
+    return versions.select("post_id", "post_price", "post_status", F.col("updated_at").alias("valid_from"),
+                           F.lead("updated_at").over(following).alias("valid_to"))
+
+
+def snapshot_past_day(intervals: DataFrame, table: VersionedTable, day: dt.date) -> None:
+    """Record every listing as it stood when ``day`` (UTC) ended. Rows of the same
+    listing and day are replaced, other days aren't touched."""
+    midnight = F.lit(dt.datetime.combine(day + dt.timedelta(days=1), dt.time(), dt.timezone.utc))
+    standing = intervals.where((F.col("valid_from") < midnight) & (F.col("valid_to").isNull() | (F.col("valid_to") >= midnight)))
+    table.upsert(standing.select("post_id", F.lit(day).alias("snapshot_date"), "post_price", "post_status",
+                                 midnight.alias("recorded_at")), ["post_id", "snapshot_date"], [day])
+
+
+def standing_history_runs(spark: SparkSession, root: str, first="2020-01-01", last="2020-01-31",
+                          table: str | None = None) -> DataFrame:
+    """One snapshot run for each date from ``first`` to ``last``, each on the table
+    that the one before it left, with the listings as they stood that day. Without a
+    table at ``table`` yet, the snapshot log reduced to a row per listing and day
+    becomes one first. Returns the whole table after the last run."""
+    first, last = as_date(first), as_date(last)
+    history = VersionedTable(spark, table or fresh_dir(spark, "standing-history"), HISTORY_SCHEMA, "snapshot_date")
+    if not history.manifest()[0]:
+        history.upsert(daily_snapshots(read_table(spark, root, "item_history")), ["post_id", "snapshot_date"])
+    intervals = cut_lineage(listing_intervals(read_table(spark, root, "posts")))
+    for i in range((last - first).days + 1):
+        snapshot_past_day(intervals, history, first + dt.timedelta(days=i))
+    return history.read()
+
+
+STANDING_HISTORY_RUNS_SQL = """
+WITH days AS (SELECT CAST(unnest(generate_series(DATE '2020-01-01', DATE '2020-01-31', INTERVAL 1 DAY)) AS DATE) AS d),
+runs AS (
+  SELECT post_id, d AS snapshot_date, arg_max(post_price, updated_at) AS post_price, arg_max(post_status, updated_at) AS post_status,
+         timezone('UTC', CAST(d + INTERVAL 1 DAY AS TIMESTAMP)) AS recorded_at
+  FROM posts JOIN days ON updated_at < timezone('UTC', CAST(d + INTERVAL 1 DAY AS TIMESTAMP)) GROUP BY post_id, d),
+log AS (
+  SELECT post_id, snapshot_date, arg_max(post_price, recorded_at) AS post_price, arg_max(post_status, recorded_at) AS post_status,
+         max(recorded_at) AS recorded_at
+  FROM item_history GROUP BY post_id, snapshot_date)
+SELECT * FROM runs UNION ALL SELECT * FROM log ANTI JOIN runs USING (post_id, snapshot_date)
+"""

@@ -210,6 +210,23 @@ FROM purchases
 """
 
 
+def payments_per_sale(payments: DataFrame) -> DataFrame:
+    """Per sale: what its payments collected and refunded (null if none did), and
+    how many there are. Repeated rows count once."""
+    status = norm_enum("transaction_status")
+    return (payments.select("transaction_id", "sale_id", "transaction_amount", "transaction_status")
+            .dropDuplicates(["transaction_id"]).groupBy("sale_id").agg(
+                F.sum(F.when(status == "completed", F.col("transaction_amount"))).alias("paid"),
+                F.sum(F.when(status == "refunded", F.col("transaction_amount"))).alias("refunded"),
+                F.count(F.lit(1)).alias("n_transactions")))
+
+
+def shipments_per_sale(shipments: DataFrame) -> DataFrame:
+    """Per sale: its latest shipment's status and delivery date, and how many there are."""
+    return latest_by(shipments, ["sale_id"], ["updated_at", "tracking_id"], ["delivery_status", "actual_delivery"],
+                     extra=[F.count(F.lit(1)).alias("n_shipments")])
+
+
 def sale_payment_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """Each sale's total against what its payments collected and refunded.
 
@@ -219,14 +236,7 @@ def sale_payment_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     sales = (read_table(spark, root, "purchases").select("sale_id", "quantity", "unit_price")
              .dropDuplicates(["sale_id"])
              .select("sale_id", exact_total("quantity", "unit_price").alias("sale_total")))
-    payments = (read_table(spark, root, "payments")
-                .select("transaction_id", "sale_id", "transaction_amount", "transaction_status")
-                .dropDuplicates(["transaction_id"]))
-    status = norm_enum("transaction_status")
-    per_sale = payments.groupBy("sale_id").agg(
-        F.sum(F.when(status == "completed", F.col("transaction_amount"))).alias("paid"),
-        F.sum(F.when(status == "refunded", F.col("transaction_amount"))).alias("refunded"),
-        F.count(F.lit(1)).alias("n_transactions"))
+    per_sale = payments_per_sale(read_table(spark, root, "payments"))
     zero = F.lit(0).cast("decimal(38,2)")
     joined = sales.join(per_sale, "sale_id", "left")
     paid = F.coalesce(F.col("paid").cast("decimal(38,2)"), zero)
@@ -263,10 +273,7 @@ def sale_fulfilment_state(spark: SparkSession, root: str) -> DataFrame:
     delivered; payment count and latest payment status. Both child tables are
     reduced to one row per sale before the joins."""
     sales = read_table(spark, root, "purchases").select("sale_id").distinct()
-    shipments = read_table(spark, root, "shipments")
-    ship = latest_by(
-        shipments, ["sale_id"], ["updated_at", "tracking_id"], ["delivery_status", "actual_delivery"],
-        extra=[F.count(F.lit(1)).alias("n_shipments")])
+    ship = shipments_per_sale(read_table(spark, root, "shipments"))
     payments = (read_table(spark, root, "payments")
                 .select("transaction_id", "sale_id", "transaction_status", "transaction_date")
                 .dropDuplicates(["transaction_id"]))

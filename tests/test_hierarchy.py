@@ -86,3 +86,25 @@ def test_walk_matches_brute_force_on_random_forests(spark):
     want_paths = {n: (" > ".join(f"n{a}" for a in reversed(met)), len(met) - 1)
                   for n, (met, _) in want.items() if parents[met[-1]] is None}
     assert paths == want_paths
+
+
+def test_deep_chains_take_few_rounds(spark, monkeypatch):
+    from marketlens.operators import graph
+
+    # made up: a chain of 1000 nodes, a cycle with a node under it, and an unknown parent
+    links = [(i, i - 1 if i else None, f"n{i}") for i in range(1000)] + [(2001, 2002, "x"), (2002, 2001, "y"), (2003, 2001, "z"), (3000, 9999, "u")]
+    df = spark.createDataFrame(links, "category_id long, parent_id long, category_name string").repartition(4)
+    rounds = []
+    monkeypatch.setattr(graph, "cut_lineage", lambda frame, cut=graph.cut_lineage: rounds.append(1) or cut(frame))
+    got = {r.node: r.labels for r in graph.root_paths(df).collect()}
+    assert got == {i: [f"n{j}" for j in range(i + 1)] for i in range(1000)}
+    assert len(rounds) <= 12
+
+
+def test_subtree_of_a_cycle(spark):
+    from marketlens.operators.graph import descendants
+
+    links = [(1, None), (2, 1), (3, 1), (4, 3), (5, 6), (6, 5), (7, 6), (8, 8)]  # made up
+    df = spark.createDataFrame(links, "category_id long, parent_id long")
+    got = {tuple(r) for r in descendants(df, df.where("category_id IN (1, 5, 8)")).collect()}
+    assert got == {(1, 1, 0), (1, 2, 1), (1, 3, 1), (1, 4, 2), (5, 5, 0), (5, 6, 1), (5, 7, 2), (8, 8, 0)}
