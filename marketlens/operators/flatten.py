@@ -20,11 +20,12 @@ from marketlens.session import cut_lineage
 
 def leaves(docs: DataFrame, key: str, doc: str) -> DataFrame:
     """``key``, ``path`` and ``value`` (a variant, JSON null included) of every value
-    in the objects of column ``doc`` that isn't an object itself.
+    in the objects of column ``doc`` that isn't an object itself; ``any_null`` if the
+    document has JSON null there.
 
     Objects are entered one level per round until none is left. Each level is
     checkpointed, so documents are parsed once whatever their depth. A key "a.b" and
-    a key "b" in an object "a" give one path, where the nested value counts.
+    a key "b" in an object "a" give one path, where the nested one is the ``value``.
     """
     level = docs.select(key, F.lit("").alias("prefix"), F.col(doc).alias("node"))
     found, depth = None, 0
@@ -37,7 +38,8 @@ def leaves(docs: DataFrame, key: str, doc: str) -> DataFrame:
         found = here if found is None else found.unionByName(here)
         level = entries.where(F.col("_object")).select(key, F.concat("path", F.lit(".")).alias("prefix"), F.col("value").alias("node"))
         if level.isEmpty():
-            return found.groupBy(key, "path").agg(F.max_by("value", "_depth").alias("value"))
+            return found.groupBy(key, "path").agg(F.max_by("value", "_depth").alias("value"),
+                                                  F.bool_or(F.is_variant_null("value")).alias("any_null"))
         depth += 1
 
 

@@ -10,10 +10,12 @@ them), flatten, summarise and audit.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marketlens.functions.json import has_key, is_number, is_object, parse_doc
+from marketlens.functions.json import has_key, is_number, is_object, nonempty_string_at, parse_doc
 from marketlens.functions.money import round_half_away
 from marketlens.operators.flatten import leaves, typed_values, wide_table
 from marketlens.session import cut_lineage, fresh_dir
@@ -184,34 +186,30 @@ def item_catalog_export(spark: SparkSession, root: str) -> DataFrame:
 def catalog_collection_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per run and term: exported items, failed responses and whether anything
     was collected; plus one total row per run (term null)."""
-    responses = _responses(spark, root)
-    rows = classified(responses)
-    rejected = rows.where(F.col("reason").isNotNull())
-    terms = rows.where(F.col("endpoint") == "search").select("run_stamp", "term").distinct()
-    hits = distinct_hits(responses).select("run_stamp", "term", "item_id")
-    items = export_rows(responses).groupBy("run_stamp", F.col("termo_busca").alias("term")) \
-        .agg(F.count(F.lit(1)).alias("n_items"))
-    search_errors = rejected.where(F.col("endpoint") == "search").groupBy("run_stamp", "term") \
-        .agg(F.count(F.lit(1)).alias("_se"))
-    item_errors = (rejected.where(F.col("endpoint") == "item")
-                   .groupBy("run_stamp", "item_id").agg(F.count(F.lit(1)).alias("_n"))
-                   .join(hits, ["run_stamp", "item_id"])
-                   .groupBy("run_stamp", "term").agg(F.sum("_n").alias("_ie")))
-    per_term = (terms.join(items, ["run_stamp", "term"], "left")
-                .join(search_errors, ["run_stamp", "term"], "left")
-                .join(item_errors, ["run_stamp", "term"], "left")
-                .select("run_stamp", "term",
-                        F.coalesce("n_items", F.lit(0)).cast("long").alias("n_items"),
-                        (F.coalesce("_se", F.lit(0)) + F.coalesce("_ie", F.lit(0))).cast("long").alias("n_errors")))
-    per_term = per_term.withColumn("processed", F.col("n_items") > 0)
-    # every run has a total, also one that only asked for item details
-    runs = rows.groupBy("run_stamp").agg(F.count("reason").alias("n_errors"))
-    run_items = per_term.groupBy("run_stamp").agg(F.sum("n_items").alias("_items"))
-    n_items = F.coalesce("_items", F.lit(0)).cast("long")
-    totals = (runs.join(run_items, "run_stamp", "left")
-              .select("run_stamp", F.lit(None).cast("string").alias("term"), n_items.alias("n_items"), "n_errors",
-                      (n_items > 0).alias("processed")))
-    return per_term.unionByName(totals)
+    # the log is parsed once; from then on rows hold ids only
+    ids = F.transform(F.try_variant_get("doc", "$.results", "array<variant>"), lambda hit: nonempty_string_at(hit, "$.id"))
+    rows = cut_lineage(classified(_responses(spark, root)).select(
+        "run_stamp", "endpoint", "term", "item_id", "fetched_at", "response_id", F.col("reason").isNotNull().alias("rejected"),
+        F.when(F.col("endpoint") == "search", F.array_distinct(F.array_compact(ids))).alias("hits"),
+        F.when(F.col("endpoint") == "item", F.try_variant_get("doc", "$.id", "string")).alias("id")))
+    searches, items = (rows.where(F.col("endpoint") == e) for e in ("search", "item"))
+    hits = searches.where(~F.col("rejected")).select("run_stamp", "term", F.explode("hits").alias("item_id")).distinct()
+    per_item = items.groupBy("run_stamp", "item_id").agg(
+        F.max_by("id", F.when(~F.col("rejected"), F.struct("fetched_at", "response_id"))).alias("id"),
+        F.count_if("rejected").alias("errors"))
+    found = (hits.join(per_item, ["run_stamp", "item_id"]).groupBy("run_stamp", "term")
+             .agg(F.count_distinct("id").alias("n_items"), F.sum("errors").alias("term_errors")))
+    parts = [
+        searches.groupBy("run_stamp", "term").agg(F.count_if("rejected").alias("term_errors"), F.count_if("rejected").alias("run_errors"),
+                                                  F.lit(True).alias("searched")),
+        found, items.groupBy("run_stamp").agg(F.count_if("rejected").alias("run_errors"))]
+    counts = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    per_run = F.grouping("term") == 1
+    both = counts.groupingSets([["run_stamp", "term"], ["run_stamp"]], "run_stamp", "term").agg(
+        F.coalesce(F.sum("n_items"), F.lit(0)).alias("n_items"),
+        F.coalesce(F.when(per_run, F.sum("run_errors")).otherwise(F.sum("term_errors")), F.lit(0)).alias("n_errors"),
+        (per_run | F.coalesce(F.bool_or("searched"), F.lit(False))).alias("_kept"))
+    return both.where("_kept").select("run_stamp", "term", "n_items", "n_errors", (F.col("n_items") > 0).alias("processed"))
 
 
 def catalog_seller_concentration(spark: SparkSession, root: str) -> DataFrame:
@@ -300,7 +298,7 @@ def item_field_discovery(spark: SparkSession, root: str) -> DataFrame:
         .select("response_id", parse_doc("body").alias("doc"), "body") \
         .where(is_object(F.col("doc"), F.col("body")))
     held = leaves(docs, "response_id", "doc")
-    return held.groupBy("path").agg(F.count(F.lit(1)).alias("n_docs"), F.count_if(F.is_variant_null("value")).alias("n_null"))
+    return held.groupBy("path").agg(F.count(F.lit(1)).alias("n_docs"), F.count_if("any_null").alias("n_null"))
 
 
 def item_documents_flat(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
