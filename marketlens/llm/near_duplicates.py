@@ -29,7 +29,9 @@ from marketlens.operators.components import connected_components
 # Slots of the frequency table that orders n-grams. N-grams share slots, which
 # only blurs what counts as rare: any order shared by all sets gives all pairs.
 FREQUENCY_BITS = 22
-SIGNATURE_WORDS = 4
+# 64-bit words of the signature that goes along with every n-gram. Its 1024 bins tell
+# sets of up to some thousand n-grams apart; the sketches do so for larger ones.
+SIGNATURE_WORDS = 16
 
 
 def ngram_hashes(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -119,12 +121,15 @@ def prefixes(docs: DataFrame, rule: Similarity) -> DataFrame:
         describe, "doc_id long, n int, set_a long, set_b long, prefix array<long>, signature array<long>, sketch binary")
 
 
-def _may_link(a: str, b: str, rule: Similarity) -> Column:
+def _may_link(a: str, b: str, rule: Similarity, first: bool = False) -> Column:
     """Length and positional filters for rows of two sets that share an n-gram
-    at 0-based positions ``pos``: what follows must still hold the overlap."""
+    at 0-based positions ``pos``: what follows must still hold the overlap. With
+    ``first``, only rows pass that could be the first n-gram the two share. Any two
+    similar sets have such a row, so this loses no pair but most of its repeats."""
     n_a, n_b, p_a, p_b = (F.col(f"{side}.{name}") for name in ("n", "pos") for side in (a, b))
+    before = F.lit(0) if first else F.least(p_a, p_b)
     return ((F.lit(100) * F.least(n_a, n_b) >= F.lit(rule.percent) * F.greatest(n_a, n_b))
-            & (F.least(p_a, p_b) + F.least(n_a - p_a, n_b - p_b) >= rule.overlap(n_a, n_b)))
+            & (before + F.least(n_a - p_a, n_b - p_b) >= rule.overlap(n_a, n_b)))
 
 
 def _same_suffix(rule: Similarity) -> Column:
@@ -228,8 +233,8 @@ def near_duplicate_groups(docs: DataFrame, rule: Similarity = Similarity()) -> D
              .where("lo < hi").select("gram"))
     open_entries = land(grouped.join(mixed, "gram", "left_semi").join(classes.select("rep", "signature"), "rep"), "open")
     across = (open_entries.alias("a").join(open_entries.alias("b"), (F.col("a.gram") == F.col("b.gram"))
-              & (F.col("a.component") != F.col("b.component")) & (F.col("a.rep") < F.col("b.rep")) & _may_link("a", "b", rule)
-              & _same_suffix(rule))
+              & (F.col("a.component") != F.col("b.component")) & (F.col("a.rep") < F.col("b.rep"))
+              & _may_link("a", "b", rule, first=True) & _same_suffix(rule))
               .select(F.col("a.rep").alias("a"), F.col("b.rep").alias("b")))
     more = land(verified(across, classes, docs, rule), "links")
     components = groups if more.isEmpty() else _groups(links.unionByName(more))
