@@ -2,6 +2,7 @@
 
 Every source's text is a ring of words: its documents in a seeded order, spread
 over shards of bounded size, and each shard cut into blocks of equal length. The
+smallest target holds several blocks, so that every source gets some. The
 blocks of the whole mix go to sources by highest quotients, then each source's
 blocks go to its shards the same way, which gives whole numbers that sum up
 exactly. A shard that gets more blocks than it has repeats all of its words; the
@@ -22,7 +23,8 @@ from marketlens.llm.words import split_words, text_buffer, word_chunks
 WEIGHTS = (5.0, 2.0, 1.0)
 SHARE = 1.5
 MOST_REPEATS = 2
-BLOCK_WORDS = 128
+BLOCK_WORDS = 128      # at most
+LEAST_BLOCKS = 8       # of a source's target, where it has as many words
 SHARD_WORDS = 200_000
 
 
@@ -84,34 +86,49 @@ def plan_mix(docs: DataFrame, weights: Sequence[float] = WEIGHTS, share: float =
     The same rows and seed give the same plan. Texts without words are taken
     zero times over; an empty table gives an empty table.
     """
+    return _keyed_plan(docs, weights, share, most, block_words, shard_words, seed).drop("key")
+
+
+def _key() -> Column:
+    return F.xxhash64("doc_id", "text")
+
+
+def _keyed_plan(docs: DataFrame, weights: Sequence[float] = WEIGHTS, share: float = SHARE, most: int = MOST_REPEATS,
+                block_words: int = BLOCK_WORDS, shard_words: int = SHARD_WORDS, seed: int = 17) -> DataFrame:
+    """``plan_mix`` with ``key``, which also tells texts apart that share a ``doc_id``."""
     def count(batches):
         for batch in batches:
             for words in word_chunks(batch.column("text")):
                 part = batch.slice(words.row, len(words))
                 yield pa.RecordBatch.from_pydict({"doc_id": part.column("doc_id"), "source": part.column("source"),
-                                                  "size": words.counts()})
+                                                  "size": words.counts(), "key": part.column("key")})
 
-    sized = land(docs.select("doc_id", "source", "text").mapInArrow(count, "doc_id long, source string, size long"), "sizes")
+    sized = land(docs.select("doc_id", "source", "text", _key().alias("key"))
+                 .mapInArrow(count, "doc_id long, source string, size long, key long"), "sizes")
     sources = source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights, share, most)
-    sources = sources.withColumn("_seats", F.round(F.sum("target").over(Window.partitionBy(F.lit(0))) / block_words).cast("long"))
+    every = Window.partitionBy(F.lit(0))
+    least = F.min(F.when(F.col("target") > 0, F.col("target"))).over(every)
+    block = F.greatest(F.least(F.floor(least / LEAST_BLOCKS), F.lit(block_words)), F.lit(1))
+    sources = sources.withColumn("_block", block).withColumn("_seats", F.round(F.sum("target").over(every) / F.col("_block")).cast("long"))
     sources = land(apportion(sources, [], ["number"], "target", "_seats").drop("_seats")
                    .withColumnRenamed("blocks", "_seats").withColumnRenamed("source", "_source"), "sources")
 
     shards = F.greatest(F.ceil(F.col("source_size") / shard_words), F.lit(1))
     placed = (sized.join(sources, F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
               .withColumn("shard", F.pmod(F.xxhash64(F.lit(seed), "doc_id"), shards)))
-    quotas = apportion(placed.groupBy("number", "shard").agg(F.sum("size").alias("words"), F.first("_seats").alias("_seats")),
+    quotas = apportion(placed.groupBy("number", "shard").agg(F.sum("size").alias("words"), F.first("_seats").alias("_seats"),
+                                                                  F.first("_block").alias("_block")),
                        ["number"], ["shard"], "words", "_seats").drop("_seats")
-    own = F.greatest(F.round(F.col("words") / block_words), F.lit(1)).cast("long")
+    own = F.greatest(F.round(F.col("words") / F.col("_block")), F.lit(1)).cast("long")
     quotas = (quotas.withColumn("_own", own).withColumn("blocks", F.least("blocks", F.col("_own") * most))
               .withColumn("passes", F.floor(F.col("blocks") / F.col("_own")))
               .withColumn("_first", F.pmod(F.xxhash64(F.lit(seed), "number", "shard"), F.col("_own")))
               .withColumn("_lo", F.expr("_first * words div _own"))
               .withColumn("_hi", F.expr("(_first + blocks % _own) * words div _own")))
 
-    ring = (Window.partitionBy("number", "shard").orderBy(F.xxhash64(F.lit(seed + 1), "doc_id"), "doc_id", "size")
+    ring = (Window.partitionBy("number", "shard").orderBy(F.xxhash64(F.lit(seed + 1), "doc_id"), "doc_id", "size", "key")
             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    laid = placed.withColumn("_end", F.sum("size").over(ring)).drop("_seats").join(quotas, ["number", "shard"])
+    laid = placed.withColumn("_end", F.sum("size").over(ring)).drop("_seats", "_block").join(quotas, ["number", "shard"])
     begin = F.col("_end") - F.col("size")
 
     def part(turn: Column) -> Column:  # of this document, in the run of blocks or in what runs past the ring's end
@@ -121,7 +138,7 @@ def plan_mix(docs: DataFrame, weights: Sequence[float] = WEIGHTS, share: float =
     spans = F.filter(F.array(part(F.lit(0)), part(F.col("words"))), lambda s: s["from"] < s["to"])
     extra = F.aggregate("spans", F.lit(0).cast("long"), lambda total, s: total + s["to"] - s["from"])
     return (laid.withColumn("spans", spans).withColumn("taken", F.col("passes") * F.col("size") + extra)
-            .select("doc_id", "source", "size", "source_size", "target", "passes", "spans", "taken"))
+            .select("doc_id", "source", "size", "source_size", "target", "passes", "spans", "taken", "key"))
 
 
 def _cut_words(text: pa.Array, first: pa.Array, last: pa.Array) -> pa.Array:
@@ -138,10 +155,14 @@ def _cut_words(text: pa.Array, first: pa.Array, last: pa.Array) -> pa.Array:
 
 def mix_documents(docs: DataFrame, **options) -> DataFrame:
     """The mix itself: the columns of ``docs``, a row for each time a document is
-    taken whole and for each part of it taken once more."""
-    plan = plan_mix(docs, **options).select(F.col("doc_id").alias("_id"), "passes", "spans").where("passes > 0 or size(spans) > 0")
+    taken whole and for each part of it taken once more.
+
+    Texts that share a ``doc_id``, or have none, are documents of their own. Rows
+    that repeat both are taken each for itself, with the other columns of one of them.
+    """
     whole = F.array_repeat(F.lit(None).cast("struct<from: bigint, to: bigint>"), F.col("passes").cast("int"))
-    taken = docs.join(plan, F.col("doc_id") == F.col("_id")).withColumn("_part", F.explode(F.concat(whole, "spans")))
+    parts = _keyed_plan(docs, **options).select(F.col("key").alias("_key"), F.explode(F.concat(whole, "spans")).alias("_part"))
+    taken = docs.withColumn("_key", _key()).dropDuplicates(["_key"]).join(parts, "_key")
     cut = F.arrow_udf(_cut_words, "string")
     return taken.withColumn("text", cut("text", F.col("_part.from"), F.col("_part.to"))).select(*docs.columns)
 
