@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.llm.common import documents, land
@@ -20,23 +20,34 @@ from marketlens.llm.pieces import MODEL_FILE, encode_texts
 from marketlens.llm.quality import quality_verdicts
 
 
-def _only(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    return docs.join(ids.select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
+def _key() -> Column:
+    """Names a document: ids may be missing or shared by different texts."""
+    return F.xxhash64("doc_id", "text")
+
+
+def _keyed(docs: DataFrame) -> DataFrame:
+    return docs.withColumn("doc_id", _key())
+
+
+def _only(docs: DataFrame, kept: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose key is a ``doc_id`` of ``kept``."""
+    return (docs.withColumn("_key", _key()).join(kept.select(F.col("doc_id").alias("_key")), "_key", "left_semi")
+            .select(*docs.columns))
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Without the documents that the quality rules reject."""
-    return _only(docs, quality_verdicts(docs).where("kept"))
+    return _only(docs, quality_verdicts(_keyed(docs)).where("kept"))
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """One document of each group of equal texts; a row that repeats it goes as well."""
-    return _only(docs, mark_exact_duplicates(docs).where("kept")).dropDuplicates(["doc_id"])
+    """One document of each group of equal texts; a row that repeats its id and text goes as well."""
+    return _only(docs, mark_exact_duplicates(_keyed(docs)).where("kept")).dropDuplicates(["doc_id", "text"])
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """One document of each group of near duplicates, the one with the smallest id."""
-    return _only(docs, near_duplicate_groups(docs).where("doc_id = component_id"))
+    """One document of each group of near duplicates."""
+    return _only(docs, near_duplicate_groups(_keyed(docs)).where("doc_id = component_id"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
