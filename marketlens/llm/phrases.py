@@ -3,7 +3,8 @@
 Every word starts one window: itself and the words that follow it in its clause,
 up to the longest phrase, padded where the clause ends. Only these longest windows
 are counted; ROLLUP adds up the counts of all windows that begin alike, which
-gives how often each shorter phrase occurs.
+gives how often each shorter phrase occurs. Single words are counted before, to know
+the frequent ones.
 
 A phrase is no more frequent than its rarest word. So a window ends before a word
 that is too rare to be part of any phrase, and the others go as small numbers.
@@ -32,12 +33,11 @@ UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
 def phrase_windows(blocks: DataFrame, numbers: DataFrame, longest: int) -> DataFrame:
-    """The windows of all frequent words in ``blocks``: ``w1``, ``w2``, ... are the
-    numbers of the word and of those after it, 0 from the first that has none
-    (``numbers``: ``block``, ``code``, ``number``) or lies past the end of the clause.
-    ``n`` windows are equal; those of one word alone are counted here already."""
+    """The windows of two words or more in ``blocks``: ``w1``, ``w2``, ... are the
+    numbers of a word and of those after it, 0 from the first that has none
+    (``numbers``: ``block``, ``code``, ``number``) or lies past the end of the clause."""
     names = [f"w{i + 1}" for i in range(longest)]
-    out = pa.schema([*((name, pa.int32()) for name in names), ("n", pa.int32())])
+    out = pa.schema([(name, pa.int32()) for name in names])
 
     def windows(block: pa.Table, known: pa.Table) -> pa.Table:
         codes = unpack(block.column("codes")[0].as_py())
@@ -54,11 +54,7 @@ def phrase_windows(blocks: DataFrame, numbers: DataFrame, longest: int) -> DataF
                 following = np.append(row[k:], np.zeros(min(k, len(row)), np.int32))
                 columns.append(np.where((columns[-1] > 0) & (left > k), following, 0))
             more = columns[1] > 0
-            alone, times = np.unique(row[~more & (row > 0)], return_counts=True)
-            filler = np.zeros(len(alone), np.int32)
-            done.append(pa.RecordBatch.from_arrays([
-                *(pa.array(np.append(c[more], alone if c is row else filler)) for c in columns),
-                pa.array(np.append(np.ones(int(more.sum()), np.int32), times.astype(np.int32)))], schema=out))
+            done.append(pa.RecordBatch.from_arrays([pa.array(c[more]) for c in columns], schema=out))
             i = j
         return pa.Table.from_batches(done, out)
 
@@ -67,13 +63,18 @@ def phrase_windows(blocks: DataFrame, numbers: DataFrame, longest: int) -> DataF
 
 
 def phrase_counts(windows: DataFrame, least: int) -> DataFrame:
-    """``grams`` and ``f``, how often those words follow one another, where that is
-    ``least`` times or more."""
-    *names, n = windows.columns
-    longest = land(windows.groupBy(*names).agg(F.sum(n).alias("f")), "windows")
-    shorter = longest.rollup(*names[:-1]).agg(F.sum("f").alias("f")).where(F.col(names[0]).isNotNull())
+    """``grams`` and ``f``, how often those words follow one another, for two words
+    or more, where that is ``least`` times or more."""
+    names = windows.columns
+    longest = land(windows.groupBy(*names).agg(F.count(F.lit(1)).alias("f")), "windows")
+    found = longest
+    if len(names) > 2:
+        shorter = names[2:-1]
+        keys = ", ".join(names[:2]) + (f", ROLLUP({', '.join(shorter)})" if shorter else "")
+        found = longest.unionByName(windows.sparkSession.sql(
+            f"SELECT {', '.join(names[:-1])}, sum(f) AS f FROM {{longest}} GROUP BY {keys}", longest=longest), allowMissingColumns=True)
     # columns that ROLLUP has summed over are null, padding is 0
-    return (longest.unionByName(shorter, allowMissingColumns=True).where(F.col("f") >= least)
+    return (found.where(F.col("f") >= least)
             .select(F.array_compact(F.array(*names)).alias("grams"), "f").where(~F.array_contains("grams", 0)))
 
 
@@ -114,21 +115,22 @@ def collocations(docs: DataFrame, least: int = LEAST, top: int = TOP, longest: i
     language as ``und``; each row counts, whatever its other columns hold. An empty
     table gives an empty one.
     """
-    lower = F.translate(F.coalesce("text", F.lit("")), UPPER, LOWER)
-    words = F.regexp_extract_all(lower, F.lit(rf"[{BREAKS}]|[^ \t{BREAKS}]++"), F.lit(0))
+    words = F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(rf"[{BREAKS}]|[^ \t{BREAKS}]++"), F.lit(0))
     blocks = word_blocks(docs.select(F.lit(None).cast("long").alias("doc_id"), F.coalesce("lang", F.lit("und")).alias("part"),
                                      words.alias("words")))
-    entries = dictionary(blocks).where(~F.col("word").rlike(f"^[{BREAKS}]")).withColumnRenamed("part", "lang")
+    entries = (dictionary(blocks).where(~F.col("word").rlike(f"^[{BREAKS}]")).withColumnRenamed("part", "lang")
+               .withColumn("word", F.translate("word", UPPER, LOWER)))
     total = entries.groupBy("lang").agg(F.sum("times").alias("n"))
     frequent = entries.groupBy("lang", "word").agg(F.sum("times").alias("f")).where(F.col("f") >= least)
     # equal words of two languages have numbers of their own
     known = land(global_row_number(frequent, [], [F.desc("f"), "lang", "word"], "number")
-                 .select("lang", "word", F.col("number").cast("int").alias("number")), "phrase-words")
+                 .select("lang", "word", F.col("number").cast("int").alias("number"), "f"), "phrase-words")
     numbers = land(entries.join(known, ["lang", "word"]).select("block", "code", "number"), "word-numbers")
 
-    phrases = land(phrase_counts(phrase_windows(blocks, numbers, longest), least), "phrases")
+    phrases = land(phrase_counts(phrase_windows(blocks, numbers, longest), least)
+                   .unionByName(known.select(F.array("number").alias("grams"), "f")), "phrases")
     kept = scored(phrases).join(absorbed(phrases, absorb_percent), "grams", "left_anti")
-    named = (kept.select("grams", F.posexplode("grams").alias("pos", "number")).join(known, "number")
+    named = (kept.select("grams", F.posexplode("grams").alias("pos", "number")).join(known.drop("f"), "number")
              .groupBy("grams").agg(F.any_value("lang").alias("lang"), F.array_sort(F.collect_list(F.struct("pos", "word"))).alias("words"))
              .select("grams", "lang", F.array_join("words.word", " ").alias("phrase")))
     ranked = top_k_per_group(kept.join(named, "grams"), ["lang"], [F.desc("score"), F.desc("a"), "phrase"], top)

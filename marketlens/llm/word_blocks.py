@@ -14,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -57,24 +58,28 @@ def word_blocks(split: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
                         ("sizes", pa.list_(pa.int32())), ("codes", pa.binary()), ("words", pa.list_(pa.string())),
                         ("times", pa.list_(pa.int64()))])
 
+    def row(block: int, part: str, own: pa.Table) -> pa.RecordBatch:
+        words = own.column("words").combine_chunks()
+        found = words.flatten().dictionary_encode()
+        codes = found.indices.to_numpy()
+        times = np.bincount(codes, minlength=len(found.dictionary))
+        order = np.argsort(-times, kind="stable")
+        rank = np.empty(len(order), np.uint32)
+        rank[order] = np.arange(len(order))
+        return pa.RecordBatch.from_pydict({
+            "block": [block], "part": [part], "doc_ids": [own.column("doc_id").combine_chunks()],
+            "sizes": [np.diff(words.offsets.to_numpy()).astype(np.int32)], "codes": [pack(rank[codes])],
+            "words": [found.dictionary.take(pa.array(order))], "times": [times[order]]}, schema=schema)
+
     def encode(batches):
         block = TaskContext.get().partitionId() << 32
         for table in _collected(batches, block_bytes):
-            parts = table.column("part").combine_chunks().dictionary_encode()
-            for i, part in enumerate(parts.dictionary.to_pylist()):
-                own = table.filter(pa.array(parts.indices.to_numpy() == i)) if len(parts.dictionary) > 1 else table
-                words = own.column("words").combine_chunks()
-                found = words.flatten().dictionary_encode()
-                codes = found.indices.to_numpy()
-                times = np.bincount(codes, minlength=len(found.dictionary))
-                order = np.argsort(-times, kind="stable")
-                rank = np.empty(len(order), np.uint32)
-                rank[order] = np.arange(len(order))
-                yield pa.RecordBatch.from_pydict({
-                    "block": [block], "part": [part], "doc_ids": [own.column("doc_id").combine_chunks()],
-                    "sizes": [np.diff(words.offsets.to_numpy()).astype(np.int32)], "codes": [pack(rank[codes])],
-                    "words": [found.dictionary.take(pa.array(order))], "times": [times[order]]}, schema=schema)
+            parts = pc.unique(table.column("part")).to_pylist()
+            for part in parts:
+                yield row(block, part, table if len(parts) == 1 else table.filter(pc.equal(table.column("part"), part)))
                 block += 1
+            del table
+        pa.default_memory_pool().release_unused()  # the worker goes on to other tasks
 
     blocks = split.select("doc_id", "part", "words").mapInArrow(
         encode, "block long, part string, doc_ids array<long>, sizes array<int>, codes binary, words array<string>, times array<long>")
