@@ -1,19 +1,19 @@
 """Quality rules: text statistics and an n-gram perplexity band per language.
 
-The language model predicts each character from the three before it, from how
-often every language's texts hold each n-gram of characters. An occurrence does
-not count towards its own prediction, so a text of random letters stays
-surprising however long it is and however rare its language. Documents that are
-far more or far less surprising than their language's usual text are rejected.
-
-The counts grow with the corpus, so they never leave the executors. Documents
-are dealt into blocks of bounded size. A block counts its distinct n-grams and
-sends them, cut into ranges of their hashes, to be summed over all blocks; what
-comes back are the sums alone, in the order of the block's own n-grams.
+Each language has a modified Kneser-Ney model of four characters, counted over
+all its texts. Documents that are far more or far less surprising than their
+language's usual text are rejected.
+
+The counts grow with the corpus, so they never leave the executors. Each
+language's documents are dealt into blocks of bounded size. A block counts its
+distinct n-grams and sends them, cut into ranges of their hashes, to be summed
+over all blocks. The model is kept in the same ranges as sorted arrays, in which
+every block's n-grams are looked up; what comes back are their probabilities.
 """
 
 from __future__ import annotations
 
+import zlib
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,14 +22,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.llm.common import documents, land
+from marketlens.llm.kneser_ney import model
 from marketlens.llm.lm_scores import pack, unpack
 from marketlens.llm.words import BYTE_VALUES, IS_SPACE, Words, line_ranges, mix, span_hashes, word_chunks
 
 ORDER = 4
 BLOCK_BYTES = 8 << 20
-SMOOTHING = 5.0
-# Share of a character that the language's other texts never hold.
-UNSEEN = 1 / (1 << 16)
 # The language of rows without one.
 NO_LANGUAGE = "*"
 SYMBOLS = np.isin(np.arange(256), np.frombuffer(b"#*$%&|<>", np.uint8))
@@ -45,110 +43,80 @@ STEADY_LETTERS = 1000
 # What a language's own deviation is averaged with, as if from so many documents:
 # a handful of them says little about how much texts of their language differ.
 USUAL_DEVIATION, USUAL_DOCUMENTS = 0.2, 5
-_STEP = np.uint64(0x9E3779B97F4A7C15)
+COUNTED = "language string, part long, block long, grams binary, times binary"
 
 
 def characters(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where each character of UTF-8 bytes starts, and its bytes as one number above 0."""
+    """Where each character of UTF-8 bytes starts, and the last 16 bits of its code point."""
     starts = np.flatnonzero((data & 0xC0) != 0x80)
-    values, sizes = data[starts].astype(np.uint64), np.diff(np.append(starts, len(data)))
+    sizes = np.diff(np.append(starts, len(data)))
+    codes = (data[starts] & np.array([0, 0x7F, 0x1F, 0x0F, 0x07], np.uint8)[sizes]).astype(np.uint64)
     for i in range(1, 4):
         longer = np.flatnonzero(sizes > i)
-        values[longer] = values[longer] << np.uint64(8) | data[starts[longer] + i]
-    return starts, values + np.uint64(1)
+        codes[longer] = codes[longer] << np.uint64(6) | (data[starts[longer] + i] & 0x3F)
+    return starts, codes & np.uint64(0xFFFF)
 
 
 @dataclass
 class Ngrams:
-    """The distinct n-grams of ``ORDER`` characters of some documents."""
+    """The distinct n-grams of ``ORDER`` characters of some documents, by their hashes."""
 
-    ending: np.ndarray   # row n: key of the last n characters of each, n from 0 to ORDER
-    before: np.ndarray   # row n: key of the n characters before the last, n below ORDER
+    hashes: np.ndarray
+    grams: np.ndarray    # their characters, 16 bits each
     times: np.ndarray    # how often each occurs
     place: np.ndarray    # which of them ends at each character
-    bounds: np.ndarray   # document i has the characters bounds[i]:bounds[i + 1]; the first is a mark of its start
-
-
-def ngrams(words: Words, languages: np.ndarray) -> Ngrams:
-    """N-grams of documents with these language numbers. Each text follows
-    ``ORDER`` marks, the last of which counts as a character."""
-    starts, values = characters(words.data)
-    first = np.searchsorted(starts, words.bounds)
-    sizes = np.diff(first)
-    padded = np.zeros(len(values) + ORDER * len(words), np.uint64)
-    of = np.repeat(np.arange(len(words)), sizes)
-    padded[np.arange(len(values)) + ORDER * (of + 1)] = values
-    bounds = first + np.arange(len(first))
-    at = np.arange(bounds[-1]) + (ORDER - 1) * (np.repeat(np.arange(len(words)), sizes + 1) + 1)
-    language = mix(languages.view(np.uint64))
-
-    def keys(last: np.ndarray, of: np.ndarray, size: int) -> np.ndarray:
-        key = language[of] + np.uint64(size)
-        for i in range(size - 1, -1, -1):
-            key = key * _STEP + padded[last - i]
-        return key
-
-    of = np.repeat(np.arange(len(words)), sizes + 1)
-    whole = keys(at, of, ORDER)
-    order = np.argsort(whole)
-    new = np.append(True, whole[order[1:]] != whole[order[:-1]])
-    place = np.empty(len(order), np.int32)
-    place[order] = np.cumsum(new) - 1
-    one, of = at[order[new]], of[order[new]]
-    return Ngrams(np.stack([mix(keys(one, of, n)) for n in range(ORDER + 1)]),
-                  np.stack([mix(keys(one - 1, of, n)) for n in range(ORDER)]),
-                  np.diff(np.append(np.flatnonzero(new), len(new))), place, bounds)
-
-
-def add_up(keys: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted distinct keys and the sums of their ``times``."""
-    order = np.argsort(keys)
-    keys = keys[order]
-    first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
-    return keys[first], np.add.reduceat(times[order], first)
+    bounds: np.ndarray   # document i has the characters bounds[i]:bounds[i + 1]
 
 
-def block_chunks(texts: pa.Table) -> list[tuple[Words, Ngrams]]:
-    languages = texts.column("model").to_numpy()
-    return [(words, ngrams(words, languages[words.row:words.row + len(words)])) for words in word_chunks(texts.column("text"))]
-
+def ngrams(words: Words) -> Ngrams:
+    """The n-gram that ends at each character. Each text follows zeros that mark its start."""
+    starts, codes = characters(words.data)
+    bounds = np.searchsorted(starts, words.bounds)
+    at = np.arange(len(codes)) + (ORDER - 1) * (np.repeat(np.arange(len(words)), np.diff(bounds)) + 1)
+    padded = np.zeros(len(codes) + (ORDER - 1) * len(words), np.uint64)
+    padded[at] = codes
+    gram = np.zeros(len(codes), np.uint64)
+    for i in range(ORDER - 1, -1, -1):
+        gram = gram << np.uint64(16) | padded[at - i]
+    hashes, first, place, times = np.unique(mix(gram), return_index=True, return_inverse=True, return_counts=True)
+    return Ngrams(hashes, gram[first], times, place.astype(np.int32), bounds)
 
-def block_counts(chunks: list[tuple[Words, Ngrams]]) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted keys of all n-grams up to ``ORDER`` characters in a block, and how often it holds each."""
-    sums = [add_up(found.ending.ravel(), np.tile(found.times, ORDER + 1)) for _, found in chunks]
-    return add_up(*(np.concatenate(x) for x in zip(*sums, strict=True)))
 
+def block_chunks(texts: pa.Table) -> list[tuple[Words, Ngrams]]:
+    return [(words, ngrams(words)) for words in word_chunks(texts.column("text"))]
 
-def count_block(ranges: int):
-    """A function that counts a block's n-grams: a row per range of their keys."""
-    def count(texts: pa.Table) -> pa.Table:
-        keys, times = block_counts(block_chunks(texts))
-        part, first = np.unique(((keys >> np.uint64(32)) * np.uint64(ranges)) >> np.uint64(32), return_index=True)
-        return pa.table({"part": part.astype(np.int64), "block": pa.repeat(texts.column("block")[0], len(part)),
-                         "keys": pa.array([x.tobytes() for x in np.split(keys.astype(np.uint32), first[1:])], pa.binary()),
-                         "times": pa.array([pack(x) for x in np.split(times.astype(np.uint32), first[1:])], pa.binary())})
 
-    return count
+def count_block(texts: pa.Table) -> pa.Table:
+    """Count a block's n-grams: a row per range of their hashes, in order."""
+    chunks = [found for _, found in block_chunks(texts)]
+    hashes, first, same = np.unique(np.concatenate([x.hashes for x in chunks]), return_index=True, return_inverse=True)
+    grams = np.concatenate([x.grams for x in chunks])[first]
+    times = np.bincount(same, np.concatenate([x.times for x in chunks]), len(hashes)).astype(np.uint32)
+    ranges = np.uint64(texts.column("blocks")[0].as_py())
+    part, first = np.unique(((hashes >> np.uint64(32)) * ranges) >> np.uint64(32), return_index=True)
+    return pa.table({"language": pa.repeat(texts.column("language")[0], len(part)), "part": part.astype(np.int64),
+                     "block": pa.repeat(texts.column("block")[0], len(part)),
+                     "grams": pa.array([pack(x) for x in np.split(grams, first[1:])][:len(part)], pa.binary()),
+                     "times": pa.array([pack(x) for x in np.split(times, first[1:])][:len(part)], pa.binary())})
 
 
 def sum_range(counted: pa.Table) -> pa.Table:
-    """For each block's n-grams of one range, their counts over all blocks."""
-    keys = np.frombuffer(b"".join(counted.column("keys").to_pylist()), np.uint32)
-    _, same = np.unique(keys, return_inverse=True)
-    sums = np.bincount(same, unpack(counted.column("times"), np.uint32)).astype(np.float32)[same]
-    ends = np.cumsum([len(x) // 4 for x in counted.column("keys").to_pylist()])[:-1]
-    return pa.table({"block": counted.column("block"), "part": counted.column("part"),
-                     "times": pa.array([pack(x) for x in np.split(sums, ends)], pa.binary())})
+    """The distinct n-grams of one range, and how often all blocks hold each."""
+    grams, same = np.unique(unpack(counted.column("grams"), np.uint64), return_inverse=True)
+    times = np.bincount(same, unpack(counted.column("times"), np.uint32)).astype(np.int64)
+    return pa.table({"language": pa.repeat(counted.column("language")[0], len(grams)),
+                     "part": pa.repeat(counted.column("part")[0], len(grams)), "gram": grams.view(np.int64), "n": times})
 
 
-def log_probabilities(ending: np.ndarray, before: np.ndarray) -> np.ndarray:
-    """Log probability of the last character of n-grams, from how often all texts
-    hold their ends and what stands before. One occurrence, the one that is
-    predicted, is left out; longer n-grams are smoothed towards shorter ones."""
-    share = np.full(ending.shape[1], UNSEEN)
-    for n in range(1, ORDER + 1):
-        share = (ending[n] - 1 + SMOOTHING * share) / (before[n - 1] - 1 + SMOOTHING)
-    return np.log(share)
+def look_up(counted: pa.Table, known: pa.Table) -> pa.Table:
+    """Log probabilities of each block's n-grams of one range, in the block's order."""
+    grams = known.column("gram").to_numpy().view(np.uint64)
+    order = np.argsort(grams)
+    grams, logs = grams[order], np.log(known.column("share").to_numpy()[order]).astype(np.float32)
+    found = [pack(logs[np.searchsorted(grams, np.frombuffer(zlib.decompress(x), np.uint64))])
+             for x in counted.column("grams").to_pylist()]
+    return pa.table({"language": counted.column("language"), "part": counted.column("part"), "block": counted.column("block"),
+                     "logs": pa.array(found, pa.binary())})
 
 
 def per_document(flags: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -195,17 +163,17 @@ SCORED = "doc_id long, language string, n_words long, word_chars long, n_symbols
          "n_repeat_words long, n_letters long, log_perplexity double"
 
 
-def score_block(texts: pa.Table, sums: pa.Table) -> pa.Table:
-    """Text statistics and log perplexity of a block's documents, from the counts of its n-grams."""
+def score_block(texts: pa.Table, told: pa.Table) -> pa.Table:
+    """Text statistics and log perplexity of a block's documents, from the log probabilities of its n-grams."""
     chunks = block_chunks(texts)
-    keys, _ = block_counts(chunks)
-    times = unpack(sums.sort_by("part").column("times"), np.float32).astype(np.float64)
+    hashes = np.unique(np.concatenate([found.hashes for _, found in chunks]))
+    # a block without any character has no n-grams, and a side without rows no columns
+    logs = unpack(told.sort_by("part").column("logs"), np.float32).astype(np.float64) if len(told) else np.zeros(0)
     scored = []
     for words, found in chunks:
-        logp = log_probabilities(*(times[np.searchsorted(keys, x)] for x in (found.ending, found.before)))
-        total = np.concatenate(([0.0], np.cumsum(logp[found.place])))
+        total = np.concatenate(([0.0], np.cumsum(logs[np.searchsorted(hashes, found.hashes)][found.place])))
         letters = per_document(IS_LETTER[words.data], words.bounds)
-        mean = (total[found.bounds[:-1] + 1] - total[found.bounds[1:]]) / np.maximum(letters, 1)
+        mean = (total[found.bounds[:-1]] - total[found.bounds[1:]]) / np.maximum(letters, 1)
         part = texts.slice(words.row, len(words))
         scored.append(pa.table({"doc_id": part.column("doc_id"), "language": part.column("language"), **text_statistics(words),
                                 "n_letters": letters, "log_perplexity": pa.array(mean, mask=np.diff(words.bounds) == 0)}))
@@ -215,14 +183,19 @@ def score_block(texts: pa.Table, sums: pa.Table) -> pa.Table:
 def score_documents(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Text statistics and log perplexity of every document under its
     language's model; null where a text is empty."""
-    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    blocks = size // block_bytes + 1
-    language = F.coalesce("lang", F.lit(NO_LANGUAGE))
-    texts = docs.select(F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).alias("block"), "doc_id", language.alias("language"),
-                        F.xxhash64(language).alias("model"), "text").groupBy("block")
-    counted = texts.applyInArrow(count_block(blocks), "part long, block long, keys binary, times binary")
-    sums = land(counted.groupBy("part").applyInArrow(sum_range, "block long, part long, times binary"), "characters")
-    return texts.cogroup(sums.groupBy("block")).applyInArrow(score_block, SCORED)
+    rows = docs.select("doc_id", F.coalesce("lang", F.lit(NO_LANGUAGE)).alias("language"), "text")
+    size = F.coalesce(F.sum(F.octet_length("text")), F.lit(0))
+    sizes = land(rows.groupBy("language").agg(F.floor(size / block_bytes + 1).alias("blocks")), "sizes")
+    texts = (rows.join(sizes, "language").withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), "blocks"))
+             .groupBy("language", "block"))
+    counted = land(texts.applyInArrow(count_block, COUNTED), "counted")
+    ranges = counted.groupBy("language", "part")
+    grams = ranges.applyInArrow(sum_range, "language string, part long, gram long, n long")
+    letters = {name: F.shiftrightunsigned("gram", 48 - 16 * i).bitwiseAND(0xFFFF).cast("int") for i, name in enumerate("abcd")}
+    known = model(grams.withColumns(letters)).select("language", "part", "gram", "share")
+    told = land(ranges.cogroup(known.groupBy("language", "part"))
+                .applyInArrow(look_up, "language string, part long, block long, logs binary"), "told")
+    return texts.cogroup(told.groupBy("language", "block")).applyInArrow(score_block, SCORED)
 
 
 def quality_verdicts(docs: DataFrame, band_width: float = BAND_WIDTH) -> DataFrame:

@@ -10,8 +10,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from marketlens.llm import (exact_dedup, licences, lm_scores, mixing, near_duplicates, pieces, quality, sharding,
-                            substring_dedup, suffixes)
+from marketlens.llm import (exact_dedup, kneser_ney, licences, lm_scores, mixing, near_duplicates, pieces, quality,
+                            sharding, substring_dedup, suffixes)
 from tests.llm.texts import SCHEMA, documents, words
 
 MODEL = os.path.join(os.environ.get("TOKENIZER_DIR", ""), pieces.MODEL_FILE)
@@ -139,23 +139,51 @@ def test_noise_is_rejected_in_any_script(spark, first, letters):
     assert len(kept & set(range(200))) >= 198 and not kept - set(range(200))
 
 
-def test_perplexity_matches_plain_counts(docs):
-    df, texts = docs
-    lang = {r.doc_id: r.lang for r in df.select("doc_id", "lang").collect()}
-    counts = collections.Counter()
-    padded = {i: ["^"] * 4 + list(t or "") for i, t in texts.items()}
-    for i, t in padded.items():
-        counts.update((lang[i], *t[j - n:j]) for j in range(4, len(t) + 1) for n in range(5))
-    for r in quality.score_documents(df, block_bytes=20_000).collect():
-        t, total = padded[r.doc_id], 0.0
-        for j in range(5, len(t) + 1):
-            share = quality.UNSEEN
-            for n in range(1, 5):
-                end, before = (lang[r.doc_id], *t[j - n:j]), (lang[r.doc_id], *t[j - n:j - 1])
-                share = (counts[end] - 1 + quality.SMOOTHING * share) / (counts[before] - 1 + quality.SMOOTHING)
-            total -= np.log(share)
-        letters = sum(x.isalnum() or x > "\x7f" for x in t[4:])
-        assert r.log_perplexity == (pytest.approx(total / max(letters, 1), rel=1e-4) if texts[r.doc_id] else None)
+def plain_share(counts, gram, taken):
+    """Modified Kneser-Ney by its definition: probability of the last character of
+    ``gram`` from ``counts`` of occurrences. ``taken``: the discounts of each length."""
+    if not gram:
+        return kneser_ney.UNSEEN
+    level = counts
+    for _ in range(4 - len(gram)):
+        level = collections.Counter(g[1:] for g in level)
+    follow = {g: n for g, n in level.items() if g[:-1] == gram[:-1]}
+    shorter = plain_share(counts, gram[1:], taken)
+    if not follow:
+        return shorter
+    off = {g: taken[len(gram)][min(n, 3) - 1] for g, n in follow.items()}
+    return (follow.get(gram, 0) - off.get(gram, 0) + sum(off.values()) * shorter) / sum(follow.values())
+
+
+def plain_discounts(counts):
+    taken, level = {}, counts
+    for length in (4, 3, 2, 1):
+        n = [sum(x == k for x in level.values()) for k in range(6)]
+        y = n[1] / max(n[1] + 2 * n[2], 1)
+        taken[length] = [max(kneser_ney.LEAST_DISCOUNT, k - (k + 1) * y * n[k + 1] / max(n[k], 1)) for k in (1, 2, 3)]
+        if not all(n[1:5]):
+            taken[length] = kneser_ney.USUAL_DISCOUNTS
+        level = collections.Counter(g[1:] for g in level)
+    return taken
+
+
+def test_perplexity_matches_plain_kneser_ney(spark):
+    """Each character is predicted from all texts of its language but this one occurrence."""
+    draw = random.Random(8)
+    rows = [(i, draw.choice(["en", None]), "".join(draw.choices("abcdeé文 ", weights=[9, 7, 5, 3, 2, 1, 1, 6], k=draw.randint(0, 60))))
+            for i in range(24)] + [(90, "en", None), (91, "empty", ""), (92, "one", "\U0001F600")]
+    counts = collections.defaultdict(collections.Counter)
+    grams = {i: ["\0\0\0" [j:] + t[max(0, j - 3):j + 1] for j in range(len(t or ""))] for i, _, t in rows}
+    for i, lang, _ in rows:
+        counts[lang].update(grams[i])
+    taken = {lang: plain_discounts(c) for lang, c in counts.items()}
+    want = {}
+    for i, lang, t in rows:
+        logs = [-np.log(plain_share(+(counts[lang] - collections.Counter([g])), g, taken[lang])) for g in grams[i]]
+        want[i] = sum(logs) / max(1, sum(x.isalnum() or x > "\x7f" for x in t)) if t else None
+    df = spark.createDataFrame(rows, "doc_id long, lang string, text string")
+    got = {r.doc_id: r.log_perplexity for r in quality.score_documents(df, block_bytes=150).collect()}
+    assert got == {i: None if x is None else pytest.approx(x, rel=1e-4) for i, x in want.items()}
 
 
 def test_rare_languages_have_their_own_band(spark):
