@@ -80,7 +80,7 @@ def mark_exact_duplicates(docs: DataFrame) -> DataFrame:
     keep = F.coalesce("_keep", "doc_id")
     return joined.join(best, "group", "left").select(
         "doc_id", keep.alias("keep_id"), F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size"),
-        (keep == F.col("doc_id")).alias("kept"), "text_sha256")
+        keep.eqNullSafe(F.col("doc_id")).alias("kept"), "text_sha256")
 
 
 def exact_duplicates(spark: SparkSession, root: str) -> DataFrame:

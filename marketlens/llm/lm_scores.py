@@ -2,8 +2,10 @@
 
 A target model (documents known to be good) and a background model (all
 documents) are word bigram models with one vocabulary, every word of the corpus,
-and the same smoothing. Their loss per word, target less background, is low for
-documents that resemble the target more than they resemble everything.
+the same size and the same smoothing. Their loss per word, target less background,
+is low for documents that resemble the target more than they resemble everything.
+A document's own words are left out of both models, so that being in the target
+is no merit in itself.
 
 The counts grow with the corpus, so they never leave the executors. Documents
 are dealt into blocks of bounded size. A block counts its distinct n-grams and
@@ -17,6 +19,7 @@ import zlib
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,6 +33,7 @@ EVERY_WORD, START = np.uint64(0), np.uint64(1)
 
 COUNTED = pa.schema([("part", pa.int64()), ("block", pa.int64()), ("grams", pa.binary()), ("in_all", pa.binary()),
                      ("in_target", pa.binary())])
+SCORED = pa.schema([("doc_id", pa.int64()), ("n_words", pa.int64()), ("target_loss", pa.float64()), ("background_loss", pa.float64())])
 
 
 def block_ngrams(texts: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -93,7 +97,7 @@ def sum_range(counted: pa.Table) -> pa.Table:
                      "in_target": pa.array([pack(x) for x in sums[1]], pa.binary())})
 
 
-def word_losses(word: np.ndarray, before: np.ndarray, pair: np.ndarray, total: int, usual: np.ndarray,
+def word_losses(word: np.ndarray, before: np.ndarray, pair: np.ndarray, total: np.ndarray, usual: np.ndarray,
                 smoothing: float = SMOOTHING) -> np.ndarray:
     """Negative log probability of each word after the one before it. Counts of
     pairs are smoothed towards those of words, and these towards ``usual``, the
@@ -102,15 +106,33 @@ def word_losses(word: np.ndarray, before: np.ndarray, pair: np.ndarray, total: i
     return -np.log((pair + smoothing * alone) / (before + smoothing))
 
 
-def score_block(texts: pa.Table, sums: pa.Table) -> pa.Table:
-    """Mean losses of the block's documents, from the counts of its n-grams."""
-    sums = sums.sort_by("part")
+def own_counts(places: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """For each word's n-grams, how often its own document holds them."""
+    of = np.repeat(np.arange(len(sizes)), sizes) * (places.max(initial=0) + 1)
+    own = np.empty_like(places)
+    for row, at in enumerate(places):
+        _, same, times = np.unique(of + at, return_inverse=True, return_counts=True)
+        own[row] = times[same]
+    return own
+
+
+def score_block(texts: pa.Table, told: pa.Table) -> pa.Table:
+    """Mean losses of the block's documents, from the counts of its n-grams and the ids of target documents."""
+    if not len(texts):  # a side without rows has no columns either
+        return SCORED.empty_table()
+    wanted = set(told.column("target_id").drop_null().to_pylist())
+    sums = told.filter(pc.is_valid(told.column("part"))).sort_by("part")
     in_all, in_target = (unpack(sums.column(c), np.float32).astype(np.float64) for c in ("in_all", "in_target"))
     _, sizes, places = block_ngrams(texts)
     usual = in_all[places[0]] / max(in_all[0], 1)
+    own, words = own_counts(places, sizes), np.repeat(sizes, sizes)
+    good = np.repeat(np.array([i in wanted for i in texts.column("doc_id").to_pylist()], bool), sizes)
+    target, target_words = in_target[places] - own * good, in_target[0] - words * good
+    # the background as if it had as many words as the target
+    scale = target_words / np.maximum(in_all[0] - words, 1)
     ends, losses = np.concatenate(([0], np.cumsum(sizes))), {}
-    for name, counts in (("target_loss", in_target), ("background_loss", in_all)):
-        total = np.concatenate(([0.0], np.cumsum(word_losses(*counts[places], counts[0], usual))))
+    for name, counts in (("target_loss", target), ("background_loss", (in_all[places] - own) * scale)):
+        total = np.concatenate(([0.0], np.cumsum(word_losses(*counts, target_words, usual))))
         losses[name] = pa.array(np.diff(total[ends]) / np.maximum(sizes, 1), mask=sizes == 0)
     return pa.table({"doc_id": texts.column("doc_id"), "n_words": sizes, **losses})
 
@@ -120,17 +142,20 @@ def cross_entropy_difference(docs: DataFrame, target: DataFrame, block_bytes: in
     mean loss per word under both models, and ``score``, their difference.
 
     ``target`` holds the ``doc_id`` of the target documents. Texts without words
-    have null losses. Without any target document all that its model knows are
-    the words' shares of the corpus. An empty table gives an empty table.
+    have null losses. Without any other target document both models know only the
+    words' shares of the corpus, and the score is 0. Rows that repeat a document
+    count as documents of their own. An empty table gives an empty table.
     """
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = size // block_bytes + 1
     block = F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).alias("block")
     texts = docs.select(block, "doc_id", "text").groupBy("block")
-    counted = texts.cogroup(target.select(block, F.col("doc_id").alias("target_id")).distinct().groupBy("block")).applyInArrow(
+    wanted = target.select(block, F.col("doc_id").alias("target_id")).distinct()
+    counted = texts.cogroup(wanted.groupBy("block")).applyInArrow(
         count_block(blocks), "part long, block long, grams binary, in_all binary, in_target binary")
     sums = land(counted.groupBy("part").applyInArrow(sum_range, "block long, part long, in_all binary, in_target binary"), "ngrams")
-    return (texts.cogroup(sums.groupBy("block"))
+    told = sums.unionByName(wanted, allowMissingColumns=True)
+    return (texts.cogroup(told.groupBy("block"))
             .applyInArrow(score_block, "doc_id long, n_words long, target_loss double, background_loss double")
             .withColumn("score", F.col("target_loss") - F.col("background_loss")))
 

@@ -272,32 +272,47 @@ def test_scores_prefer_target_like_text(docs):
     assert all((held[i] is None) == (not words(t)) for i, t in texts.items())
 
 
+def test_target_documents_score_like_others_of_their_kind(spark):
+    """Made-up texts of two kinds; half of one kind is the target."""
+    draw = random.Random(6)
+    vocabulary = [[f"{kind}{i}" for i in range(300)] for kind in "gb"]
+    rows = [(i, " ".join(draw.choices(vocabulary[i % 2], k=80))) for i in range(400)]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    scored = lm_scores.cross_entropy_difference(df, df.where("doc_id % 4 = 0")).collect()
+    target, held_out, other = (np.mean([r.score for r in scored if r.doc_id % 4 in kind]) for kind in ((0,), (2,), (1, 3)))
+    assert abs(target - held_out) < 0.05 * (other - held_out)
+
+
 def test_scores_match_plain_bigram_models(docs):
     df, texts = docs
     good = {i for i in texts if i % 3 == 0}
     lower = {i: words((t or "").translate({c: c + 32 for c in range(65, 91)})) for i, t in texts.items()}
-    models = []
-    for chosen in (good, set(texts)):
+
+    def counted(ids):
         word, before, pair = (collections.Counter() for _ in range(3))
-        for i in chosen:
+        for i in ids:
             word.update(lower[i])
             before.update([None, *lower[i]][:len(lower[i])])
             pair.update(zip([None, *lower[i]], lower[i]))
-        models.append((word, before, pair, sum(word.values())))
-    usual, every = models[1][0], models[1][3]
+        return word, before, pair
+
+    models = [counted(good), counted(texts)]
+    usual, every = models[1][0], sum(models[1][0].values())
 
-    def loss(model, w):
-        word, before, pair, total = model
-        alone = {x: (word[x] + 50 * usual[x] / every) / (total + 50) for x in set(w)}
-        return -sum(np.log((pair[v, x] + 50 * alone[x]) / (before[v] + 50)) for v, x in zip([None, *w], w)) / len(w)
+    def losses(i):
+        w, own = lower[i], counted([i])
+        sizes = [sum(models[0][0].values()) - len(w) * (i in good), every - len(w)]
+        for model, out, scale in ((models[0], i in good, 1), (models[1], True, sizes[0] / sizes[1])):
+            word, before, pair = ((lambda x, m=m, o=o: (m[x] - o[x] * out) * scale) for m, o in zip(model, own))
+            alone = {x: (word(x) + 50 * usual[x] / every) / (sizes[0] + 50) for x in set(w)}
+            yield -sum(np.log((pair((v, x)) + 50 * alone[x]) / (before(v) + 50)) for v, x in zip([None, *w], w)) / len(w)
 
     target = df.where("doc_id % 3 = 0").select("doc_id")
     got = lm_scores.cross_entropy_difference(df, target.union(target), block_bytes=20_000).collect()
     assert len(got) == len(texts)
     for r in got:
-        w = lower[r.doc_id]
-        assert r.n_words == len(w)
-        assert (r.target_loss, r.background_loss) == (pytest.approx((loss(models[0], w), loss(models[1], w))) if w else (None, None))
+        assert r.n_words == len(lower[r.doc_id])
+        assert (r.target_loss, r.background_loss) == (pytest.approx(tuple(losses(r.doc_id))) if lower[r.doc_id] else (None, None))
 
 
 def test_licences(spark):
