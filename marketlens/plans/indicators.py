@@ -51,7 +51,8 @@ def _keyed(file_name: str, parsed: DataFrame) -> DataFrame:
     keys = NATURAL_KEYS[file_name]
     natural = F.concat_ws("|", *[F.coalesce(F.col(k).cast("string"), F.lit("")) for k in keys])
     row = F.struct(*[F.col(c) for c in parsed.columns if c != "line_no"])
-    return parsed.select(F.lit(file_name).alias("file_name"), natural.alias("natural_key"), row.alias("row"))
+    exact = F.to_json(F.array(*[F.coalesce(F.col(k).cast("string"), F.lit("")) for k in keys]))  # a separator inside a value can't join two keys
+    return parsed.select(F.lit(file_name).alias("file_name"), natural.alias("natural_key"), exact.alias("key"), row.alias("row"))
 
 
 def keyed_rows(lines: DataFrame) -> DataFrame:
@@ -67,9 +68,9 @@ def indicator_key_conflicts(spark: SparkSession, root: str) -> DataFrame:
     """Natural keys carried by several data lines, with how many distinct rows
     they carry (1 means exact repeats, more means conflicting values)."""
     keyed = keyed_rows(_lines(spark, root))
-    return (keyed.groupBy("file_name", "natural_key")
+    return (keyed.groupBy("file_name", "natural_key", "key")
             .agg(F.count(F.lit(1)).alias("n_lines"), F.count_distinct("row").alias("n_distinct"))
-            .where(F.col("n_lines") > 1))
+            .where(F.col("n_lines") > 1).drop("key"))
 
 
 def indicator_load(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
@@ -86,7 +87,7 @@ def indicator_load(spark: SparkSession, root: str, target: str | None = None) ->
     stats = None
     for name in INDICATOR_FILES:
         keyed = _keyed(name, typed[name]).withColumn("row", F.to_json("row"))
-        per_key = keyed.groupBy("natural_key").agg(F.count_distinct("row").alias("_d"))
+        per_key = keyed.groupBy("key").agg(F.count_distinct("row").alias("_d"))
         one = per_key.agg(F.coalesce(F.sum("_d"), F.lit(0)).alias("n_rows"),
                           F.count(F.when(F.col("_d") > 1, 1)).alias("n_conflicts")) \
             .select(F.lit(name).alias("file_name"), "n_rows", "n_conflicts")

@@ -52,3 +52,10 @@ def test_csv_file_reader_matches_line_parser(spark, sf001, scratch):
         from_file = read_indicator_file(spark, "file://" + path, name)
         from_lines = PARSERS[name](lines).drop("line_no")
         assert norm_rows(spark_rows(from_file)) == norm_rows(spark_rows(from_lines))
+
+
+def test_a_separator_inside_a_value_joins_no_keys(spark):
+    # made up: two keys that read alike once their fields are joined
+    parsed = spark.createDataFrame([("a|b", "c", 2020, 1), ("a", "b|c", 2020, 2), ("a", "b|c", 2020, 2)], "indicator string, geo string, yr int, line_no int")
+    keyed = indicators._keyed("development_series.csv", parsed)
+    assert keyed.select("natural_key").distinct().count() == 1 and keyed.select("key").distinct().count() == 2
