@@ -4,7 +4,7 @@ import os
 import pytest
 
 from marketlens.plans import catalog
-from marketlens.sinks.export import export_csv, export_run
+from marketlens.sinks.export import export_csv, export_run, export_runs
 from marketlens.sources import landing
 
 
@@ -77,6 +77,21 @@ def test_catalog_csv_export_round_trip(spark, sf01, scratch):
     assert sorted(os.listdir(scratch + "/export")) == [f"{r}_output" for r in runs]
 
 
+def test_all_runs_are_exported_by_one_job(spark, scratch):
+    df = spark.range(60).selectExpr("concat('run ', id % 20) AS run_stamp", "concat('A', id) AS id", "'x, \"y\"' AS title")
+    spark.sparkContext.setJobGroup("export-runs", "all runs")
+    try:
+        paths = export_runs(df, f"file://{scratch}/out")
+        jobs = len(spark.sparkContext.statusTracker().getJobIdsForGroup("export-runs"))
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert jobs < 10 and len(paths) == 20
+    assert sorted(os.listdir(f"{scratch}/out")) == sorted(f"run {i}_output" for i in range(20))
+    again = export_runs(df.where("run_stamp = 'run 3'").limit(1), f"file://{scratch}/out")
+    back = spark.read.option("header", True).option("escape", '"').csv(again)
+    assert back.count() == 1 and back.first()[1] == 'x, "y"'
+
+
 def test_insert_select_appends_named_columns(spark, scratch):
     from marketlens.sinks.storage import insert_select
 
