@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +22,7 @@ from marketlens.plans.hierarchy import paths_of
 from marketlens.schema import (DEFAULTS, ENUMS, FOREIGN_KEYS, MARKETPLACE_TABLES, PRIMARY_KEYS, SCHEMAS,
                                STORED_COLUMNS, UNIQUE)
 from marketlens.session import cut_lineage, fresh_dir, remove_own_dir
-from marketlens.sinks.storage import replace_table
+from marketlens.sinks.storage import replace_table, write_bucketed
 from marketlens.sources.tables import read_table, table_path
 
 # Characters that a category's stored path may have.
@@ -136,11 +137,15 @@ VERSION_ORDER = {"posts": ["updated_at"], "item_history": ["recorded_at"]}
 
 
 def _reduced(df: DataFrame, table: str) -> DataFrame:
+    """One row per version group or set of copies, dealt out by ``_part``: the key,
+    or a hash where there is none."""
     keys = PRIMARY_KEYS[table]
     if table in VERSION_ORDER:
         cols = [c for c in df.columns if c not in keys]
-        return latest_by(df, keys, VERSION_ORDER[table], cols).select(*df.columns)
-    return df.dropDuplicates()
+        latest = latest_by(df, keys, VERSION_ORDER[table], cols).select(*df.columns)
+        return latest.withColumn("_part", F.xxhash64(*keys)).repartition("_part")
+    # copies share a key, so that one shuffle serves this and the joins by key
+    return df.withColumn("_part", F.coalesce(F.col(keys[0]), F.xxhash64(*df.columns))).repartition("_part").dropDuplicates()
 
 
 def _normalized(df: DataFrame, table: str, now: dt.datetime) -> DataFrame:
@@ -169,6 +174,40 @@ def _flag_orphans(rows: DataFrame, column: str, parents: DataFrame, pkey: str) -
             .drop("_ref", "_orphan"))
 
 
+def _flag_values(rows: DataFrame, table: str, parents: dict[str, DataFrame], path: str) -> DataFrame:
+    """Add the rules that take other rows to check: keys that repeat, unique texts that
+    are shared, and references that name no row of ``parents``.
+
+    Only the column in question travels to each check. Its finds are a rule and the
+    value that breaks it; they are written under ``path`` and meet the whole rows by
+    ``_part``, which files both, so that the whole rows stay in place.
+    """
+    key = PRIMARY_KEYS[table][0]
+    found, checks = [], []
+    if table not in VERSION_ORDER:
+        checks.append(("primary_key", key))
+        found.append(rows.where(F.col(key).isNotNull()).groupBy("_part", F.col(key).alias("value"))
+                     .agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("_part", F.lit("primary_key").alias("rule"), "value"))
+    if table in UNIQUE:
+        checks += [(f"unique:{c}", key) for c in UNIQUE[table]]
+        value = F.col("row_key").cast("long")
+        found.append(quality.unique_violations_of({table: rows}).select(value.alias("_part"), "rule", value.alias("value")))
+    for child, column, parent, pkey in FOREIGN_KEYS:
+        if child == table and parent != table:
+            checks.append((f"foreign_key:{column}", column))
+            found.append(rows.select("_part", F.col(column).alias("value")).where(F.col("value").isNotNull())
+                         .join(parents[parent].select(F.col(pkey).alias("value")), "value", "left_anti")
+                         .select("_part", F.lit(f"foreign_key:{column}").alias("rule"), "value"))
+    if not found:
+        return rows.drop("_part")
+    faults = reduce(DataFrame.unionByName, found).groupBy("_part").agg(F.collect_set(F.struct("rule", "value")).alias("_found"))
+    broken = [F.when(F.array_contains("_found", F.struct(F.lit(rule).alias("rule"), F.col(column).alias("value"))), F.lit(rule))
+              for rule, column in checks]
+    # hashing the finds leaves the whole rows unsorted
+    return (rows.join(write_bucketed(faults, path, ["_part"]).hint("shuffle_hash"), "_part", "left")
+            .withColumn("_rules", F.concat("_rules", F.array_compact(F.array(*broken)))).drop("_part", "_found"))
+
+
 def _settle_categories(rows: DataFrame) -> DataFrame:
     """Flag categories under a flagged parent, or with a path too long to
     store, until no further one is found."""
@@ -207,38 +246,20 @@ def marketplace_load(spark: SparkSession, root: str, target: str | None = None,
     rule_sets = [quality.not_null_rules, quality.positive_rules, quality.enum_rules, quality.bound_rules]
     flagged = {}
     for t, df in prepared.items():
-        rules = [r for rs in rule_sets for r in rs(t)]
-        broken = F.array_compact(F.array(*[F.when(F.coalesce(cond, F.lit(False)), F.lit(name))
-                                           for name, cond in rules])) if rules else F.array().cast("array<string>")
-        keyed = df.withColumn("_key", quality.row_key(t)).withColumn("_rules", broken)
-        repeated = (keyed.groupBy("_key").agg(F.count(F.lit(1)).alias("_n"))
-                    .where(F.col("_key").isNotNull() & (F.col("_n") > 1)).select("_key", F.lit(True).alias("_dup")))
-        keyed = keyed.join(repeated, "_key", "left")
-        flagged[t] = keyed.withColumn(
-            "_rules", F.when(F.col("_key").isNull() | F.coalesce(F.col("_dup"), F.lit(False)),
-                             F.array_append("_rules", F.lit("primary_key"))).otherwise(F.col("_rules"))) \
-            .drop("_key", "_dup")
-    shared = quality.unique_violations_of({t: prepared[t] for t in UNIQUE})
-    for t in UNIQUE:
-        repeats = (shared.where(F.col("table_name") == t).groupBy(F.col("row_key").alias("_key"))
-                   .agg(F.collect_set("rule").alias("_shared")))
-        flagged[t] = (flagged[t].join(repeats, quality.row_key(t) == F.col("_key"), "left")
-                      .withColumn("_rules", F.concat("_rules", F.coalesce("_shared", F.array().cast("array<string>"))))
-                      .drop("_key", "_shared"))
-
-    # Each table's flagged rows are computed once and landed, then split into
+        rules = [r for rs in rule_sets for r in rs(t)] + [("primary_key", quality.row_key(t).isNull())]
+        flagged[t] = df.withColumn("_rules", F.array_compact(F.array(*[
+            F.when(F.coalesce(cond, F.lit(False)), F.lit(name)) for name, cond in rules])))
+
+    # Each table's reduced rows are landed once; flagged, they are split into
     # the loaded table and its quarantined rows. Parents load first, so a row
     # whose parent was quarantined is quarantined as well.
     quarantine_path = f"{target}/_quarantine"
     flagged_root = fresh_dir(spark, "load-flagged")
     counts, rejected = [], []
     for t in load_order():
-        checked = flagged[t]
-        for child, column, parent, pkey in FOREIGN_KEYS:
-            if child == t and parent != t:
-                checked = _flag_orphans(checked, column, spark.read.parquet(f"{target}/{parent}"), pkey)
-        checked.write.mode("overwrite").parquet(f"{flagged_root}/{t}")
-        f = spark.read.parquet(f"{flagged_root}/{t}")
+        parents = {parent: spark.read.parquet(f"{target}/{parent}")
+                   for child, _, parent, _ in FOREIGN_KEYS if child == t and parent != t}
+        f = _flag_values(write_bucketed(flagged[t], f"{flagged_root}/{t}", ["_part"]), t, parents, f"{flagged_root}/{t}-faults")
         if t == "categories":
             f = _settle_categories(f)
         good = f.where(F.size("_rules") == 0).drop("_rules")
@@ -251,14 +272,14 @@ def marketplace_load(spark: SparkSession, root: str, target: str | None = None,
         good.select(*[x.name for x in schema.fields]).write.mode("overwrite").parquet(f"{target}/{t}")
         rejected.append(f.where(F.size("_rules") > 0).select(
             F.lit(t).alias("table_name"), quality.row_key(t).alias("row_key"), F.col("_rules").alias("rules"),
-            F.to_json(F.struct(*[F.col(c) for c in prepared[t].columns])).alias("row")))
+            F.to_json(F.struct(*[F.col(c) for c in raw[t].columns])).alias("row")))
         counts.append(raw[t].select(F.lit(t).alias("table_name"), F.lit(1).alias("i"), F.lit(0).alias("l")))
         counts.append(spark.read.parquet(f"{target}/{t}")
                       .select(F.lit(t).alias("table_name"), F.lit(0).alias("i"), F.lit(1).alias("l")))
     quarantine = rejected[0]
     for r in rejected[1:]:
         quarantine = quarantine.unionByName(r)
-    quarantine.write.mode("overwrite").parquet(quarantine_path)
+    quarantine.write.mode("overwrite").option("compression", "zstd").parquet(quarantine_path)
     remove_own_dir(spark, flagged_root)
     out = counts[0]
     for c in counts[1:]:

@@ -3,6 +3,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from marketlens.plans import load
+from marketlens.sinks.storage import write_bucketed
 from marketlens.sources.tables import read_table
 
 
@@ -55,6 +56,19 @@ def test_marketplace_load_accounts_for_every_key(spark, sf0001, scratch):
     assert not {str(k) for k in loaded_keys} & quarantined_keys
 
 
+def test_checks_leave_whole_rows_in_place(spark, scratch):
+    sales = spark.createDataFrame([(1, 7, 5), (1, 8, 5), (2, 7, 6), (None, 7, 6), (3, None, 5)], "sale_id long, buyer_id long, post_id long")
+    rows = sales.selectExpr("coalesce(sale_id, -1L) AS _part", "*", "repeat('x', 9) AS note", "array() :: array<string> AS _rules")
+    parents = {"members": spark.sql("SELECT 7L AS customer_id"), "posts": spark.sql("SELECT 5L AS post_id")}
+    landed = write_bucketed(rows.repartition("_part"), f"file://{scratch}/rows", ["_part"])
+    checked = load._flag_values(landed, "purchases", parents, f"file://{scratch}/faults")
+    got = {(r.sale_id, r.buyer_id): r._rules for r in checked.collect()}
+    assert got == {(1, 7): ["primary_key"], (1, 8): ["primary_key", "foreign_key:buyer_id"], (2, 7): ["foreign_key:post_id"],
+                   (None, 7): ["foreign_key:post_id"], (3, None): []}
+    plan = checked._jdf.queryExecution().executedPlan().toString()
+    assert "LeftOuter" in plan and "Exchange" not in plan
+
+
 def test_surrogate_keys_continue_above_maximum(spark):
     existing = spark.createDataFrame([(5,), (9,)], "product_id long")
     new = spark.createDataFrame([(100, dt.datetime(2021, 1, 2)), (50, dt.datetime(2021, 1, 2)),
