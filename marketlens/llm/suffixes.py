@@ -6,7 +6,8 @@ fifty words choose the same positions inside them. The suffixes are sorted by
 the words that follow, so of the other documents' suffixes the one that shares
 most is the nearest on either side; matches are then extended to the left as
 well. Sorting is spread over ranges, and the ends of neighbouring ranges are
-compared afterwards.
+compared afterwards. Places of a document with the same words around them are one
+suffix: a document that repeats itself adds few.
 """
 
 from __future__ import annotations
@@ -23,8 +24,8 @@ from marketlens.llm.words import Words, gather, mix, span_hashes, word_chunks
 
 PASSAGE = 50
 SEED_WORDS = 8
-SUFFIX = "doc_id long, position int, after binary, before binary"
-MATCH = "edge int, doc_id long, position int, after binary, before binary, other long, first int, last int"
+SUFFIX = "doc_id long, positions array<int>, after binary, before binary"
+MATCH = "edge int, doc_id long, positions array<int>, after binary, before binary, other long, left int, right int"
 
 
 def _own(hashes: np.ndarray, of: np.ndarray) -> np.ndarray:
@@ -58,6 +59,13 @@ def _common(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.where(differ.any(1), differ.argmax(1), a.shape[1])
 
 
+def joined_places(suffixes: pa.Table) -> pa.Table:
+    """One row for the suffixes (``doc_id``, ``after``, ``before``, ``position``) of a
+    document that have the same words around them, with all their ``positions``."""
+    return (suffixes.group_by(["doc_id", "after", "before"], use_threads=False).aggregate([("position", "list")])
+            .rename_columns({"position_list": "positions"}).select(["doc_id", "positions", "after", "before"]))
+
+
 def compare_neighbours(passage: int, seed: int):
     """A task function over sorted suffixes: a row for each that shares a passage
     with the nearest one of another document on either side, and (with ``edge``)
@@ -66,12 +74,12 @@ def compare_neighbours(passage: int, seed: int):
         task = TaskContext.get().partitionId() + 1
         held, done, opened = None, 0, False  # the last document's suffixes, after the one before them
         for batch in batches:
-            batch = batch.select(["doc_id", "position", "after", "before"])
+            batch = batch.select(["doc_id", "positions", "after", "before"])
             if not batch.num_rows:
                 continue
             known = 0 if held is None else len(held)
             rows = pa.Table.from_batches([batch] if held is None else [*held.to_batches(), batch]).combine_chunks()
-            ids, at = rows.column("doc_id").to_numpy(), rows.column("position").to_numpy()
+            ids = rows.column("doc_id").to_numpy()
             after, before = (np.frombuffer(b"".join(rows.column(c).to_pylist()), ">u4").reshape(len(rows), -1)
                              for c in ("after", "before"))
             starts = np.flatnonzero(np.append(True, ids[1:] != ids[:-1]))
@@ -84,7 +92,8 @@ def compare_neighbours(passage: int, seed: int):
             hit = (right >= seed) & (left + right >= passage)
             if hit.any():
                 own, other, right, left = own[hit], other[hit], right[hit], left[hit]
-                yield _rows(len(own), doc_id=ids[own], other=ids[other], first=at[own] - left, last=at[own] + right)
+                yield _rows(len(own), doc_id=ids[own], other=ids[other], left=left, right=right,
+                            positions=rows.column("positions").take(pa.array(own)).to_pylist())
             if not opened and len(starts) > 1:
                 yield _edge(rows.slice(0, ends[0] + 1), task)
                 opened = True
@@ -97,8 +106,8 @@ def compare_neighbours(passage: int, seed: int):
 
 
 def _rows(n: int, **columns) -> pa.RecordBatch:
-    kinds = {"edge": pa.int32(), "doc_id": pa.int64(), "position": pa.int32(), "after": pa.binary(), "before": pa.binary(),
-             "other": pa.int64(), "first": pa.int32(), "last": pa.int32()}
+    kinds = {"edge": pa.int32(), "doc_id": pa.int64(), "positions": pa.list_(pa.int32()), "after": pa.binary(), "before": pa.binary(),
+             "other": pa.int64(), "left": pa.int32(), "right": pa.int32()}
     return pa.RecordBatch.from_arrays([pa.array(columns[k], t) if k in columns else pa.nulls(n, t) for k, t in kinds.items()],
                                       list(kinds))
 
@@ -141,11 +150,11 @@ def shared_passages(docs: DataFrame, passage: int = PASSAGE, seed: int = SEED_WO
                 keep = np.isin(_own(hashes, of), _own(flat, np.repeat(np.arange(len(words)), np.diff(sizes))))
                 of, at = of[keep], at[keep]
                 after, before = _context(words, at, of, passage, 1), _context(words, at, of, passage - seed, -1)
-                yield pa.RecordBatch.from_pydict({
+                yield from joined_places(pa.table({
                     "doc_id": batch.column("doc_id").to_numpy()[words.row + of],
                     "position": (at - words.docs[of]).astype(np.int32),
                     "after": pa.array([r.tobytes() for r in after], pa.binary()),
-                    "before": pa.array([r.tobytes() for r in before], pa.binary())})
+                    "before": pa.array([r.tobytes() for r in before], pa.binary())})).to_batches()
 
     rows = land(texts.join(alive, "doc_id").mapInArrow(suffixes, SUFFIX), "suffixes")
     ranges = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -156,11 +165,12 @@ def shared_passages(docs: DataFrame, passage: int = PASSAGE, seed: int = SEED_WO
     for order in (["after", "before", "doc_id"], ["before", "after", "doc_id"]):
         compared = land(rows.repartitionByRange(ranges, *order).sortWithinPartitions(*order).mapInArrow(compare, MATCH),
                         "neighbours")
-        # per range a few rows, or as many as one document repeats there
+        # a few rows per range
         edges = compared.where("edge is not null").repartition(1).sortWithinPartitions("edge", *order)
         parts += [compared, edges.mapInArrow(compare, MATCH)]
     matches = (parts[0].unionByName(parts[1]).unionByName(parts[2]).unionByName(parts[3])
-               .where("edge is null and doc_id != other").select("doc_id", "other", "first", "last").distinct())
+               .where("edge is null and doc_id != other").select("doc_id", "other", "left", "right", F.explode("positions").alias("at"))
+               .selectExpr("doc_id", "other", "at - left AS first", "at + right AS last").distinct())
 
     by_start = Window.partitionBy("doc_id").orderBy("first", "last", "other")
     reached = F.max("last").over(by_start.rowsBetween(Window.unboundedPreceding, -1))

@@ -7,6 +7,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -103,6 +104,13 @@ def test_shared_passages_are_found_at_each_place(spark):
     assert {(r.doc_id, r.first_word, r.last_word) for r in suffixes.shared_passages(df).collect()} == want
 
 
+def test_equal_places_of_a_document_are_one_suffix():
+    rows = pa.table({"doc_id": [1] * 500 + [2], "after": [b"a"] * 501, "before": [b"b"] * 499 + [b"c", b"b"],
+                     "position": pa.array(range(501), pa.int32())})
+    got = suffixes.joined_places(rows).to_pylist()
+    assert [(r["doc_id"], r["before"], r["positions"]) for r in got] == [(1, b"b", list(range(499))), (1, b"c", [499]), (2, b"b", [500])]
+
+
 def test_text_statistics(docs):
     df, texts = docs
     for r in quality.quality_verdicts(df).collect():
