@@ -2,8 +2,8 @@
 
 Every word starts one window: itself and the words that follow it in its clause,
 up to the longest phrase, padded where the clause ends. Only these longest windows
-are counted; ROLLUP adds up the counts of all windows that begin alike, which
-gives how often each shorter phrase occurs. Single words are counted before, to know
+are counted; the counts of all windows that begin alike are added up, one word
+shorter at a time, which gives how often each shorter phrase occurs. Single words are counted before, to know
 the frequent ones.
 
 A phrase is no more frequent than its rarest word. So a window ends before a word
@@ -66,16 +66,13 @@ def phrase_counts(windows: DataFrame, least: int) -> DataFrame:
     """``grams`` and ``f``, how often those words follow one another, for two words
     or more, where that is ``least`` times or more."""
     names = windows.columns
-    longest = land(windows.groupBy(*names).agg(F.count(F.lit(1)).alias("f")), "windows")
-    found = longest
-    if len(names) > 2:
-        shorter = names[2:-1]
-        keys = ", ".join(names[:2]) + (f", ROLLUP({', '.join(shorter)})" if shorter else "")
-        found = longest.unionByName(windows.sparkSession.sql(
-            f"SELECT {', '.join(names[:-1])}, sum(f) AS f FROM {{longest}} GROUP BY {keys}", longest=longest), allowMissingColumns=True)
-    # columns that ROLLUP has summed over are null, padding is 0
-    return (found.where(F.col("f") >= least)
-            .select(F.array_compact(F.array(*names)).alias("grams"), "f").where(~F.array_contains("grams", 0)))
+    counts = land(windows.groupBy(*names).agg(F.count(F.lit(1)).alias("f")), "windows")
+    found = counts.where(F.col("f") >= least)
+    for size in range(len(names) - 1, 1, -1):
+        counts = land(counts.groupBy(*names[:size]).agg(F.sum("f").alias("f")), "shorter-windows")
+        found = found.unionByName(counts.where(F.col("f") >= least), allowMissingColumns=True)
+    # a shorter phrase has no last columns, padding is 0
+    return found.select(F.array_compact(F.array(*names)).alias("grams"), "f").where(~F.array_contains("grams", 0))
 
 
 def scored(phrases: DataFrame) -> DataFrame:

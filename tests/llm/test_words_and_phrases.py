@@ -143,5 +143,12 @@ def test_phrases(spark, least, top):
     assert len(got) == len({tuple(r) for r in got})
 
 
+def test_shorter_phrases_add_up_without_copies_of_the_windows(spark):
+    windows = spark.createDataFrame([(1, 2, 3, 4), (1, 2, 3, 5), (1, 2, 3, 5), (1, 2, 0, 0), (6, 7, 0, 0)], "w1 int, w2 int, w3 int, w4 int")
+    counts = phrases.phrase_counts(windows, 2)
+    assert {(tuple(r.grams), r.f) for r in counts.collect()} == {((1, 2, 3, 5), 2), ((1, 2, 3), 3), ((1, 2), 4)}
+    assert "Expand" not in counts._jdf.queryExecution().executedPlan().toString()
+
+
 def test_no_phrases(spark):
     assert phrases.collocations(spark.createDataFrame([], SCHEMA)).count() == 0
